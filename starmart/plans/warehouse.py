@@ -362,23 +362,23 @@ def stay_measures(staged_stays: DataFrame) -> DataFrame:
     )
 
 
-def daily_summary(flights: DataFrame, stays: DataFrame) -> DataFrame:
-    """Daily count and amount per service from (date_key, booking_count, booking_amount) rows.
+def service_totals(measures: DataFrame, service_key: str) -> DataFrame:
+    """Daily count and amount of one service from (date_key, booking_count, booking_amount).
 
-    Each fact is aggregated on its own before the union, so the shuffle carries one
-    partial row per date and partition, not one row per booking; a NULL date forms
-    its own group.
+    The aggregate is combined map-side, so the shuffle carries one partial row per
+    date and task, not one row per booking; a NULL date forms its own group.
     """
+    return measures.groupBy("date_key").agg(
+        F.sum("booking_count").cast("int").alias("total_bookings"),
+        F.sum("booking_amount").cast(MONEY).alias("total_booking_amount"),
+    ).select(
+        "date_key",
+        F.lit(service_key).alias("service_type_key"),
+        "total_bookings",
+        "total_booking_amount",
+    )
 
-    def totals(df: DataFrame, service_key: str) -> DataFrame:
-        return df.groupBy("date_key").agg(
-            F.sum("booking_count").cast("int").alias("total_bookings"),
-            F.sum("booking_amount").cast(MONEY).alias("total_booking_amount"),
-        ).select(
-            "date_key",
-            F.lit(service_key).alias("service_type_key"),
-            "total_bookings",
-            "total_booking_amount",
-        )
 
-    return totals(flights, FLIGHT_SERVICE_KEY).unionByName(totals(stays, HOTEL_SERVICE_KEY))
+def daily_summary(flights: DataFrame, stays: DataFrame) -> DataFrame:
+    """Daily count and amount per service: flights by departure, stays by check-in."""
+    return service_totals(flights, FLIGHT_SERVICE_KEY).unionByName(service_totals(stays, HOTEL_SERVICE_KEY))
