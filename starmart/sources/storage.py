@@ -141,6 +141,11 @@ def cut_lineage(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     ever-growing plan; a lost executor recomputes from the stored files, not from the
     first round.
     """
+    return stored_copy(spark, df, name)[0]
+
+
+def stored_copy(spark: SparkSession, df: DataFrame, name: str) -> tuple[DataFrame, str]:
+    """Like ``cut_lineage``, also returning the folder so the caller can remove it later."""
     path = state_dir(spark, "lineage", f"{name}-{uuid.uuid4().hex}")
     df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.parquet(path), path
