@@ -88,9 +88,18 @@ def source_fingerprint(*parts: str) -> str:
     return digest[:16]
 
 
+# Session setting that separates independent sets of state under one storage root.
+NAMESPACE_CONF = "spark.starmart.stateNamespace"
+
+
 def state_dir(spark: SparkSession, *names: str) -> str:
-    """A folder under the shared storage root for one kind of durable state."""
-    return "/".join([storage_root(spark), "starmart-v1", *names])
+    """A folder under the shared storage root for one kind of durable state.
+
+    ``spark.starmart.stateNamespace`` (default ``default``) keeps separate sets of
+    history, marts and stream progress apart, e.g. for a clean rebuild.
+    """
+    namespace = spark.conf.get(NAMESPACE_CONF, "default")
+    return "/".join([storage_root(spark), "starmart-v1", namespace, *names])
 
 
 def new_run_id() -> str:
