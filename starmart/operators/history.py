@@ -26,11 +26,11 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starmart.sources.storage import is_complete, list_children
+from starmart.sources.storage import is_complete, list_children, remove_own
 
 _EPOCH = datetime(1970, 1, 1)
 
@@ -121,19 +121,21 @@ class SnapshotHistory:
         return self._stored().where(keep).select(*self.columns, "valid_from", "valid_to")
 
     # -- runs ------------------------------------------------------------------
-    def _check_keys(self, extract: DataFrame) -> None:
-        bad = (
-            extract.groupBy(self.key)
-            .count()
-            .where(F.col(self.key).isNull() | (F.col("count") > 1))
-            .limit(1)
-            .collect()
+    def _one_row_per_key(self, extract: DataFrame) -> DataFrame:
+        """Collapse identical copies with one grouped aggregate per id.
+
+        ``__conflict`` is true for an id whose rows differ (or a NULL id); the run
+        fails on it after the write, so checking costs no extra pass.  The
+        aggregate's hash partitioning on the id is reused by the join that follows.
+        """
+        k = self.key
+        row = F.struct(*[F.col(c) for c in self.columns if c != k])
+        agg = extract.groupBy(k).agg(F.min(row).alias("__lo"), F.max(row).alias("__hi"))
+        return agg.select(
+            k,
+            "__lo.*",
+            (F.col(k).isNull() | ~F.col("__lo").eqNullSafe(F.col("__hi"))).alias("__conflict"),
         )
-        if bad:
-            raise ValueError(
-                f"extract has a NULL or repeated {self.key} after removing identical copies: "
-                f"{bad[0][self.key]!r}"
-            )
 
     def step(self, open_versions: DataFrame, extract: DataFrame, t: datetime) -> DataFrame:
         """Rows one run writes: ``kind`` 'closed' (closed at ``t``) or 'open'."""
@@ -145,6 +147,7 @@ class SnapshotHistory:
         n = extract.select(
             k, *[F.col(c).alias(f"n__{c}") for c in self.columns if c != k],
             F.lit(True).alias("n__present"),
+            *([F.col("__conflict").alias("n__conflict")] if "__conflict" in extract.columns else []),
         )
         j = o.join(n, on=k, how="full_outer")
 
@@ -176,10 +179,11 @@ class SnapshotHistory:
         opened = F.when(
             n_present & (~o_present | changed), version("n", t_lit, null_ts, "open")
         ).when(o_present & n_present & same, version("o", F.col("o__valid_from"), null_ts, "open"))
+        conflict = F.coalesce(F.col("n__conflict"), F.lit(False)) if "n__conflict" in j.columns else F.lit(False)
         return (
-            j.select(F.explode(F.array(closed, opened)).alias("v"))
+            j.select(F.explode(F.array(closed, opened)).alias("v"), conflict.alias("__conflict"))
             .where(F.col("v").isNotNull())
-            .select("v.*")
+            .select("v.*", "__conflict")
         )
 
     def apply(self, extract: DataFrame, t: datetime) -> None:
@@ -191,11 +195,17 @@ class SnapshotHistory:
         last = self.last_applied()
         if last is not None and t <= last:
             raise ValueError(f"extract at {t} is not later than the last applied run {last}")
-        rows = extract.select(*self.columns).distinct()
-        if self.validate:
-            self._check_keys(rows)
+        rows = self._one_row_per_key(extract.select(*self.columns))
         out = self.step(self._open_at(last), rows, t)
-        out.write.mode("overwrite").partitionBy("kind").parquet(f"{self.root}/run={_micros(t)}")
+        obs = Observation()
+        out = out.observe(obs, F.count_if(F.col("__conflict")).alias("conflicts")).drop("__conflict")
+        target = f"{self.root}/run={_micros(t)}"
+        out.write.mode("overwrite").partitionBy("kind").parquet(target)
+        if self.validate and obs.get["conflicts"]:
+            remove_own(self.spark, target)
+            raise ValueError(
+                f"extract at {t} has a NULL {self.key} or one {self.key} with differing rows"
+            )
 
     def replay(self, extracts: DataFrame, ts_col: str = "extract_ts") -> list[datetime]:
         """Apply, in time order, every extract later than the last applied run.

@@ -59,6 +59,50 @@ def orphans(
     return counted.join(keys, "value", "left_anti")
 
 
+def _tagged_values(df: DataFrame, columns: list[str]) -> DataFrame:
+    """(column_name, value) for every non-NULL value of ``columns``, values as text."""
+    pairs = F.array(
+        *[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns]
+    )
+    return df.select(F.inline(pairs)).where(F.col("value").isNotNull())
+
+
+def repeated_values_by_column(df: DataFrame, columns: list[str]) -> DataFrame:
+    """(column_name, value, occurrences) of values held more than once, all columns in one pass.
+
+    Values compare as their text, which is exact for integers and strings.
+    """
+    return (
+        _tagged_values(df, columns)
+        .groupBy("column_name", "value")
+        .agg(F.count(F.lit(1)).alias("occurrences"))
+        .where(F.col("occurrences") > 1)
+    )
+
+
+def orphans_by_column(
+    child: DataFrame, references: list[tuple[str, DataFrame, str]]
+) -> DataFrame:
+    """(column_name, value, occurrences) of child values with no parent, in one pass.
+
+    ``references`` lists (child column, parent frame, parent key column).  The child
+    is read once: its values are tagged with their column and counted per
+    (column, value) before one anti-join with the tagged parent keys, so a wide fact
+    with several references is scanned and shuffled once, not once per reference.
+    """
+    counted = (
+        _tagged_values(child, [c for c, _, _ in references])
+        .groupBy("column_name", "value")
+        .agg(F.count(F.lit(1)).alias("occurrences"))
+    )
+    parents = None
+    for col, parent, key in references:
+        keys = parent.select(F.lit(col).alias("column_name"), F.col(key).cast("string").alias("value"))
+        parents = keys if parents is None else parents.unionByName(keys)
+    parents = parents.where(F.col("value").isNotNull()).distinct()
+    return counted.join(parents, ["column_name", "value"], "left_anti")
+
+
 def repeated_groups(df: DataFrame, keys: list[str]) -> DataFrame:
     """keys + row_count for each key combination held by more than one row (NULLs group)."""
     return (

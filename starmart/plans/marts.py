@@ -8,6 +8,8 @@ summary from the stored facts, then the quality report over the stored marts.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +36,8 @@ MART_NAMES = [
 ]
 # Calendar days are bounded by the booking date span, so dim_date may be broadcast.
 CALENDAR_MAX_ROWS = 100_000
+# Independent mart writes submitted to Spark at once.
+WRITE_THREADS = 8
 
 
 def write_counted(df: DataFrame, path: str) -> int:
@@ -149,11 +153,22 @@ def monthly_booking_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # -- full build -----------------------------------------------------------------------
+def _write_all(spark: SparkSession, jobs: dict[str, DataFrame], base: str, counts: dict[str, int]) -> dict[str, DataFrame]:
+    """Write independent tables concurrently; Spark runs the jobs side by side."""
+    with ThreadPoolExecutor(max_workers=max(1, min(len(jobs), WRITE_THREADS))) as pool:
+        futures = {name: pool.submit(write_counted, df, f"{base}/{name}") for name, df in jobs.items()}
+        for name, fut in futures.items():
+            counts[name] = fut.result()
+    return {name: spark.read.parquet(f"{base}/{name}") for name in jobs}
+
+
 def build_warehouse(spark: SparkSession, source_dir: str, run_quality: bool = True) -> tuple[str, dict[str, int]]:
     """Write the ten marts as one committed run; return the run id and row counts.
 
-    The run becomes visible only after every mart (and the quality report) is
-    written, so a failed build leaves the previous run readable.
+    Dimensions are written first (side by side), then both facts from the stored
+    dimensions, then the summary from the stored facts.  The run becomes visible
+    only after every mart (and the quality report) is written, so a failed build
+    leaves the previous run readable.
     """
     from starmart.plans.quality import quality_report_for
 
@@ -162,25 +177,24 @@ def build_warehouse(spark: SparkSession, source_dir: str, run_quality: bool = Tr
     run_id = new_run_id()
     base = f"{root}/runs/{run_id}"
     counts: dict[str, int] = {}
-    stored: dict[str, DataFrame] = {}
-
-    def put(name: str, df: DataFrame) -> None:
-        counts[name] = write_counted(df, f"{base}/{name}")
-        stored[name] = spark.read.parquet(f"{base}/{name}")
-
-    for name in MART_NAMES[:7]:
-        put(name, getattr(w, name))
-    w.overrides.update({k: stored[k] for k in MART_NAMES[:7]})
-    put("fct_flight_booking", w.fct_flight_booking)
-    put("fct_hotel_booking", w.fct_hotel_booking)
+    # History is replayed before the concurrent writes, one extract at a time.
+    w.snap_customer, w.snap_hotel
+    stored = _write_all(spark, {name: getattr(w, name) for name in MART_NAMES[:7]}, base, counts)
+    w.overrides.update(stored)
+    stored.update(
+        _write_all(
+            spark,
+            {"fct_flight_booking": w.fct_flight_booking, "fct_hotel_booking": w.fct_hotel_booking},
+            base,
+            counts,
+        )
+    )
     f, h = stored["fct_flight_booking"], stored["fct_hotel_booking"]
-    put(
-        "fct_daily_booking_summary",
-        daily_summary(
-            f.select(F.col("departure_date_key").alias("date_key"), "booking_count", "booking_amount"),
-            h.select(F.col("check_in_date_key").alias("date_key"), "booking_count", "booking_amount"),
-        ),
+    summary = daily_summary(
+        f.select(F.col("departure_date_key").alias("date_key"), "booking_count", "booking_amount"),
+        h.select(F.col("check_in_date_key").alias("date_key"), "booking_count", "booking_amount"),
     )
+    stored.update(_write_all(spark, {"fct_daily_booking_summary": summary}, base, counts))
     if run_quality:
         w.overrides.update(stored)
         quality_report_for(w).write.mode("overwrite").parquet(f"{base}/quality_report")

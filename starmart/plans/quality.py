@@ -127,18 +127,18 @@ def check_relationships(spark: SparkSession, source_dir: str) -> DataFrame:
         "airports": w.stg_airports,
         "hotel": w.stg_hotel,
     }
-    parts = []
+    by_child: dict[str, list[tuple[str, DataFrame, str]]] = {}
     for child, col, parent, key in REFERENCES:
-        bound = None if parent in GROWING_TABLES else REFERENCE_MAX_ROWS
-        found = q.orphans(staged[child], col, staged[parent], key, bound)
-        parts.append(
-            found.select(
-                F.lit(child).alias("child_table"),
-                F.lit(col).alias("child_column"),
-                F.col("value").cast("string").alias("value"),
-                "occurrences",
-            )
+        by_child.setdefault(child, []).append((col, staged[parent], key))
+    parts = [
+        q.orphans_by_column(staged[child], refs).select(
+            F.lit(child).alias("child_table"),
+            F.col("column_name").alias("child_column"),
+            "value",
+            "occurrences",
         )
+        for child, refs in by_child.items()
+    ]
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -226,10 +226,17 @@ def constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
     for table, cols in PRIMARY_KEYS:
         dup = q.repeated_groups(tables[table], cols).agg(F.sum("row_count").alias("violations"))
         parts.append(row(table, "primary_key", cols, dup))
+    by_child: dict[str, list[tuple[str, DataFrame, str]]] = {}
     for child, col, parent, key in REFERENCES:
-        bound = None if parent in GROWING_TABLES else REFERENCE_MAX_ROWS
-        missing = q.orphans(tables[child], col, tables[parent], key, bound)
-        parts.append(row(child, "foreign_key", [col], missing.agg(F.sum("occurrences").alias("violations"))))
+        by_child.setdefault(child, []).append((col, tables[parent], key))
+    for child, refs in by_child.items():
+        missing = q.orphans_by_column(tables[child], refs)
+        per_col = missing.groupBy("column_name").agg(F.sum("occurrences").alias("violations"))
+        for col, _, _ in refs:
+            parts.append(
+                row(child, "foreign_key", [col], per_col.where(F.col("column_name") == col).agg(
+                    F.sum("violations").alias("violations")))
+            )
     nulls = {}
     for table, cols in PRIMARY_KEYS:
         nulls.setdefault(table, []).extend(cols)
@@ -270,6 +277,7 @@ def _layer_tests(
     not_null: list[tuple[str, str]],
     unique: list[tuple[str, str]],
 ) -> list[DataFrame]:
+    """NULL counts (one aggregate per table) and unique tests (one grouping per table)."""
     parts = []
     counts = _grouped_null_counts(tables, not_null)
     parts.append(
@@ -281,11 +289,29 @@ def _layer_tests(
             "failures",
         )
     )
+    by_table: dict[str, list[str]] = {}
     for table, col in unique:
-        parts.append(_test_rows(layer, table, "unique", col, q.count_rows(q.repeated_values(tables[table], col))))
+        by_table.setdefault(table, []).append(col)
+    for table, cols in by_table.items():
+        repeated = q.repeated_values_by_column(tables[table], cols)
+        parts.append(_per_column_failures(layer, table, "unique", cols, repeated.groupBy("column_name").agg(
+            F.count(F.lit(1)).alias("failures"))))
     return parts
 
 
+def _per_column_failures(layer: str, table: str, test: str, cols: list[str], failures: DataFrame) -> DataFrame:
+    """One row per column, with 0 where ``failures`` (column_name, failures) has none."""
+    spark = failures.sparkSession
+    names = spark.createDataFrame([(c,) for c in cols], "column_name string")
+    return names.join(F.broadcast(failures), "column_name", "left").select(
+        F.lit(layer).alias("layer"),
+        F.lit(table).alias("table_name"),
+        F.lit(test).alias("test_name"),
+        "column_name",
+        F.coalesce(F.col("failures"), F.lit(0)).cast("bigint").alias("failures"),
+    )
+
+
 # Mart tests: (table, column) pairs with not_null, unique, and relationships (to table, field).
 MART_NOT_NULL = [
     ("dim_customer", "customer_key"), ("dim_customer", "customer_id"), ("dim_customer", "valid_from"),
@@ -365,12 +391,13 @@ def quality_report_for(w: TravelWarehouse) -> DataFrame:
             q.count_rows(q.values_outside(services, "service_type_name", SERVICE_TYPE_NAMES)),
         )
     )
+    by_child: dict[str, list[tuple[str, DataFrame, str]]] = {}
     for child, col, parent, field in MART_RELATIONSHIPS:
-        bound = REFERENCE_MAX_ROWS if parent in {"dim_airline", "dim_aircraft", "dim_airport", "dim_date", "dim_service_type"} else None
-        missing = q.orphans(marts[child], col, marts[parent], field, bound)
-        parts.append(
-            _test_rows("marts", child, "relationships", col, missing.agg(F.sum("occurrences").alias("failures")))
-        )
+        by_child.setdefault(child, []).append((col, marts[parent], field))
+    for child, refs in by_child.items():
+        missing = q.orphans_by_column(marts[child], refs)
+        failures = missing.groupBy("column_name").agg(F.sum("occurrences").alias("failures"))
+        parts.append(_per_column_failures("marts", child, "relationships", [c for c, _, _ in refs], failures))
     custom = [
         ("fct_flight_booking", "unique_grain", q.repeated_groups(marts["fct_flight_booking"], ["trip_id", "flight_number", "seat_number"])),
         ("fct_hotel_booking", "unique_trip_id", q.repeated_groups(marts["fct_hotel_booking"], ["trip_id"])),

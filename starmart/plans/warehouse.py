@@ -92,13 +92,16 @@ class TravelWarehouse:
         self.raw = RawTables(spark, source_dir)
         # Stored marts that replace the lazily built models (used by the full build).
         self.overrides: dict[str, DataFrame] = {}
+        self._staged: dict[str, DataFrame] = {}
         self.state_root = state_root or state_dir(
             spark, "warehouse", source_fingerprint(self.raw.source_dir)
         )
 
     # -- staging -------------------------------------------------------------------
     def staged(self, table: str) -> DataFrame:
-        return stage(self.raw.table(table), table)
+        if table not in self._staged:
+            self._staged[table] = stage(self.raw.table(table), table)
+        return self._staged[table]
 
     @property
     def stg_customers(self) -> DataFrame:

@@ -19,12 +19,16 @@ class RawTables:
     def __init__(self, spark: SparkSession, source_dir: str):
         self.spark = spark
         self.source_dir = source_dir.rstrip("/")
+        self._frames: dict[str, DataFrame] = {}
 
     def path(self, name: str) -> str:
         return f"{self.source_dir}/{name}.parquet"
 
     def table(self, name: str) -> DataFrame:
-        return read_declared(self.spark, self.path(name), name)
+        """The table as a DataFrame; the same (immutable) frame is reused on every call."""
+        if name not in self._frames:
+            self._frames[name] = read_declared(self.spark, self.path(name), name)
+        return self._frames[name]
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in RAW_SCHEMAS:
