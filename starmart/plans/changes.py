@@ -87,10 +87,16 @@ def touched_dates(base: DataFrame, winners: DataFrame) -> DataFrame:
     return before.unionByName(after).distinct()
 
 
-def _write_partitioned(summary: DataFrame, path: str) -> None:
-    """Write the summary with one file per (service, year) partition."""
+def _write_partitioned(summary: DataFrame, path: str, dynamic: bool = False) -> None:
+    """Write the summary with one file per (service, year) partition.
+
+    With ``dynamic``, only the partitions present in ``summary`` are replaced.
+    """
     parts = ["service_type_key", "year_key"]
-    summary.repartition(*parts).write.mode("overwrite").partitionBy(*parts).parquet(path)
+    writer = summary.repartition(*parts).write.mode("overwrite").partitionBy(*parts)
+    if dynamic:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path)
 
 
 def _with_year(summary: DataFrame) -> DataFrame:
@@ -121,11 +127,7 @@ def refresh_daily_summary(
     lines = lines.join(touched, lines["date_key"].eqNullSafe(touched["date_key"]), "left_semi")
     fresh = _with_year(service_totals(lines, FLIGHT_SERVICE_KEY))
     kept.unionByName(fresh).write.mode("overwrite").parquet(staging_path)
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        _write_partitioned(spark.read.parquet(staging_path), table_path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
+    _write_partitioned(spark.read.parquet(staging_path), table_path, dynamic=True)
     remove_own(spark, staging_path)
 
 
