@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import bounded_broadcast
-from starmart.sources.storage import cut_lineage, remove_own, stored_copy
+from starmart.sources.storage import cut_lineage, state_dir
 
 # Edge lists up to this many rows are broadcast to every task.
 EDGE_BROADCAST_MAX_ROWS = 2_000_000
@@ -15,40 +17,44 @@ EDGE_BROADCAST_MAX_ROWS = 2_000_000
 def hop_distances(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 10_000) -> DataFrame:
     """(origin, destination, min_legs) for every pair joined by a directed path.
 
-    Breadth-first search from all origins at once: each round extends the newest
-    frontier by one edge and keeps pairs not reached before.  Each round's frontier
-    and reached set are stored in the shared folder, so the plan never grows with
-    the number of rounds and a lost executor recomputes one round only.  Pairs of
-    a node with itself are left out.
+    Breadth-first search from all origins at once: round ``n`` extends the pairs
+    first reached in round ``n - 1`` by one edge and keeps those not reached before.
+    Each round's new pairs are written once to the shared folder (counted while
+    writing) and every later round reads them back, so the plan never grows with the
+    number of rounds and a lost executor recomputes one round only.  Pairs of a node
+    with itself are left out.
     """
     spark = edges.sparkSession
-    e = edges.select(F.col(src).alias("e_src"), F.col(dst).alias("e_dst")).where(
-        F.col("e_src").isNotNull() & F.col("e_dst").isNotNull() & (F.col("e_src") != F.col("e_dst"))
-    ).distinct()
-    e = cut_lineage(spark, e, "graph-edges")
-    e = bounded_broadcast(e, EDGE_BROADCAST_MAX_ROWS)
-    frontier = e.select(
-        F.col("e_src").alias("origin"), F.col("e_dst").alias("destination"), F.lit(1).alias("min_legs")
+    e = (
+        edges.select(F.col(src).alias("e_src"), F.col(dst).alias("e_dst"))
+        .where(F.col("e_src").isNotNull() & F.col("e_dst").isNotNull() & (F.col("e_src") != F.col("e_dst")))
+        .distinct()
     )
-    frontier, frontier_path = stored_copy(spark, frontier, "graph-frontier")
-    reached, reached_path = frontier, frontier_path
+    e = bounded_broadcast(cut_lineage(spark, e, "graph-edges"), EDGE_BROADCAST_MAX_ROWS)
+    root = state_dir(spark, "lineage", f"graph-rounds-{uuid.uuid4().hex}")
+
+    def write_round(df: DataFrame, legs: int) -> int:
+        obs = Observation()
+        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(
+            f"{root}/min_legs={legs}"
+        )
+        return int(obs.get["rows"])
+
+    first = e.select(F.col("e_src").alias("origin"), F.col("e_dst").alias("destination"))
+    found = write_round(first, 1)
     legs = 1
-    while legs < max_rounds:
-        legs += 1
+    while found and legs < max_rounds:
+        reached = spark.read.parquet(root)
+        frontier = reached.where(F.col("min_legs") == legs).select("origin", "destination")
         step = (
             frontier.join(e, frontier["destination"] == e["e_src"])
             .select("origin", F.col("e_dst").alias("destination"))
             .where(F.col("origin") != F.col("destination"))
             .distinct()
             .join(reached.select("origin", "destination"), ["origin", "destination"], "left_anti")
-            .withColumn("min_legs", F.lit(legs))
         )
-        old_frontier = frontier_path
-        frontier, frontier_path = stored_copy(spark, step, "graph-frontier")
-        if frontier.isEmpty():
-            break
-        old_reached = reached_path
-        reached, reached_path = stored_copy(spark, reached.unionByName(frontier), "graph-reached")
-        for path in {old_frontier, old_reached} - {reached_path, frontier_path}:
-            remove_own(spark, path)
-    return reached.select("origin", "destination", F.col("min_legs").cast("int").alias("min_legs"))
+        legs += 1
+        found = write_round(step, legs)
+    return spark.read.parquet(root).select(
+        "origin", "destination", F.col("min_legs").cast("int").alias("min_legs")
+    )
