@@ -13,6 +13,21 @@ from pyspark.sql import functions as F
 from starmart.operators.joins import bounded_broadcast
 
 
+def union_all(parts: list[DataFrame]) -> DataFrame:
+    """Union many frames with the same columns, pairing them up level by level.
+
+    A left-deep chain re-analyses the growing plan at every step; pairing keeps the
+    work proportional to n log n plan nodes.
+    """
+    level = list(parts)
+    while len(level) > 1:
+        level = [
+            level[i].unionByName(level[i + 1]) if i + 1 < len(level) else level[i]
+            for i in range(0, len(level), 2)
+        ]
+    return level[0]
+
+
 def null_counts(df: DataFrame, table: str, columns: list[str]) -> DataFrame:
     """(table_name, column_name, failures): NULL rows per column, one shared scan."""
     agg = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns])

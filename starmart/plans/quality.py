@@ -7,7 +7,6 @@ over stored marts and returns one row per test with its failure count.
 
 from __future__ import annotations
 
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,7 +76,7 @@ def _grouped_null_counts(tables: dict[str, DataFrame], pairs: list[tuple[str, st
     for table, col in pairs:
         by_table.setdefault(table, []).append(col)
     parts = [q.null_counts(tables[t], t, cols) for t, cols in by_table.items()]
-    return reduce(DataFrame.unionByName, parts)
+    return q.union_all(parts)
 
 
 def _raw_tables(w: TravelWarehouse) -> dict[str, DataFrame]:
@@ -104,7 +103,7 @@ def source_unique(spark: SparkSession, source_dir: str) -> DataFrame:
         )
         for t, c in SOURCE_UNIQUE
     ]
-    return reduce(DataFrame.unionByName, parts)
+    return q.union_all(parts)
 
 
 def check_accepted_values(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -139,7 +138,7 @@ def check_relationships(spark: SparkSession, source_dir: str) -> DataFrame:
         )
         for child, refs in by_child.items()
     ]
-    return reduce(DataFrame.unionByName, parts)
+    return q.union_all(parts)
 
 
 def check_flight_grain(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -204,7 +203,7 @@ def duplicate_open_versions(spark: SparkSession, source_dir: str) -> DataFrame:
             ("dim_hotel", w.dim_hotel, "hotel_id"),
         ]
     ]
-    return reduce(DataFrame.unionByName, parts)
+    return q.union_all(parts)
 
 
 def constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
@@ -252,7 +251,7 @@ def constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
     )
     for c in FLIGHT_TEXT_COLUMNS:
         parts.append(row("flight_bookings", "max_length", [c], lengths.select(F.col(c).alias("violations"))))
-    return reduce(DataFrame.unionByName, parts)
+    return q.union_all(parts)
 
 
 def raw_constraint_violations(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -408,7 +407,7 @@ def quality_report_for(w: TravelWarehouse) -> DataFrame:
     ]
     for table, test, rows in custom:
         parts.append(_test_rows("custom", table, test, "", q.count_rows(rows)))
-    report = reduce(DataFrame.unionByName, parts)
+    report = q.union_all(parts)
     return report.withColumn("status", q.status())
 
 
