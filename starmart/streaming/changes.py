@@ -6,8 +6,8 @@ rejected ones to ``quarantine/batch_id=<n>``; reading the table resolves, per li
 key, the winning change (latest ``changed_at``, then larger ``change_id``) over all
 logged batches.  A batch therefore writes only its own changes, never the whole
 table; a redelivered copy of a change resolves to the same winner, so it applies
-once; and a late change never overrides a later one.  ``compact`` folds the log
-into a new base when the log grows long.
+once; and a late change never overrides a later one.  Compaction folds the log
+into a winners table when it grows long.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from starmart.operators.changes import VALID_OPS, apply_winners, latest_per_key,
 from starmart.operators.joins import bounded_broadcast
 from starmart.plans.warehouse import MONEY
 from starmart.sources.schemas import FLIGHT_BOOKING_CHANGES, FLIGHT_BOOKINGS, FLIGHT_LINE_KEY
-from starmart.sources.storage import path_exists
+from starmart.sources.storage import is_complete, list_children, path_exists
 from starmart.streaming.feed import read_change_stream
 
 # Keys of one micro-batch are broadcast when at most this many.
@@ -49,15 +49,25 @@ def _run(query_builder, checkpoint: str, available_now: bool = True) -> Streamin
 
 
 class StreamedFlightTable:
-    """The flight booking table kept upserted from a change stream under ``root``."""
+    """The flight booking table kept upserted from a change stream under ``root``.
+
+    ``compact_every`` batches, the logged changes are folded into a *winners* table
+    (``compacted/upto=<batch>``): one row per line key holding its winning change,
+    deletes included, with ``changed_at`` and ``change_id`` kept so that a change
+    arriving later with an older time still loses.  Reads then resolve the newest
+    compaction plus the batches after it, so read cost follows the number of changed
+    keys, not the length of the feed.
+    """
 
-    def __init__(self, spark: SparkSession, base: DataFrame, root: str):
+    def __init__(self, spark: SparkSession, base: DataFrame, root: str, compact_every: int | None = None):
         self.spark = spark
         self.base = base
         self.root = root.rstrip("/")
         self.log_path = f"{self.root}/log"
         self.quarantine_path = f"{self.root}/quarantine"
+        self.compacted_path = f"{self.root}/compacted"
         self.checkpoint = f"{self.root}/_checkpoint"
+        self.compact_every = compact_every
 
     # -- writing ---------------------------------------------------------------------
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -66,10 +76,17 @@ class StreamedFlightTable:
         rejected.select("change_id", "changed_at", "reason").write.mode("overwrite").parquet(
             f"{self.quarantine_path}/batch_id={batch_id}"
         )
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            self.compact(batch_id)
 
     def start(self, stream: DataFrame, available_now: bool = True) -> StreamingQuery:
         return _run(stream.writeStream.foreachBatch(self.write_batch), self.checkpoint, available_now)
 
+    def compact(self, upto_batch: int) -> None:
+        """Fold every logged batch up to ``upto_batch`` into one winners table."""
+        winners = self.winners(upto_batch)
+        winners.write.mode("overwrite").parquet(f"{self.compacted_path}/upto={upto_batch}")
+
     # -- reading ---------------------------------------------------------------------
     def log(self) -> DataFrame:
         schema = T.StructType([*FLIGHT_BOOKING_CHANGES.fields, T.StructField("batch_id", T.LongType())])
@@ -83,21 +100,34 @@ class StreamedFlightTable:
         )
         return one_per_change(rows).select("change_id", "changed_at", "reason")
 
-    def winners(self, upto_batch: int | None = None) -> DataFrame:
+    def _compaction_before(self, batch_id: int | None) -> int | None:
+        """The newest committed compaction covering only batches below ``batch_id``."""
+        done = [
+            int(name[len("upto="):])
+            for name in list_children(self.spark, self.compacted_path)
+            if name.startswith("upto=") and is_complete(self.spark, f"{self.compacted_path}/{name}")
+        ]
+        done = [u for u in done if batch_id is None or u < batch_id]
+        return max(done) if done else None
+
+    def winners(self, upto_batch: int | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """Winning change per key over batches up to ``upto_batch`` (default: all)."""
         log = self.log()
         if upto_batch is not None:
             log = log.where(F.col("batch_id") <= upto_batch)
-        return latest_per_key(log.drop("batch_id"), FLIGHT_LINE_KEY)
+        compacted = self._compaction_before(None if upto_batch is None else upto_batch + 1)
+        changes = log.drop("batch_id")
+        if compacted is not None:
+            folded = self.spark.read.parquet(f"{self.compacted_path}/upto={compacted}")
+            changes = log.where(F.col("batch_id") > compacted).drop("batch_id").unionByName(folded)
+        if keys is not None:
+            changes = changes.join(keys, FLIGHT_LINE_KEY, "left_semi")
+        return latest_per_key(changes, FLIGHT_LINE_KEY)
 
     def table(self) -> DataFrame:
         """The upserted flight table: base lines resolved against every logged change."""
         return apply_winners(self.base, self.winners(), FLIGHT_LINE_KEY).select(*FLIGHT_BOOKINGS.fieldNames())
 
-    def compact(self, target: str) -> DataFrame:
-        """Write the resolved table to ``target`` (a new folder) as the next base."""
-        self.table().write.mode("overwrite").parquet(target)
-        return self.spark.read.parquet(target)
-
 
 def _measures(lines: DataFrame, sign: int) -> DataFrame:
     return lines.select(
@@ -116,8 +146,8 @@ class StreamedDailyTotals:
     stored difference, so a batch never rescans the whole table's totals.
     """
 
-    def __init__(self, spark: SparkSession, base: DataFrame, root: str):
-        self.flights = StreamedFlightTable(spark, base, root)
+    def __init__(self, spark: SparkSession, base: DataFrame, root: str, compact_every: int | None = None):
+        self.flights = StreamedFlightTable(spark, base, root, compact_every)
         self.spark = spark
         self.base = base
         self.root = root.rstrip("/")
@@ -134,9 +164,8 @@ class StreamedDailyTotals:
         self.flights.write_batch(batch, batch_id)
         keys = self.spark.read.parquet(f"{self.flights.log_path}/batch_id={batch_id}").select(*FLIGHT_LINE_KEY).distinct()
         keys = bounded_broadcast(keys, BATCH_KEYS_MAX_ROWS)
-        log = self.flights.log().join(keys, FLIGHT_LINE_KEY, "left_semi")
-        before_w = latest_per_key(log.where(F.col("batch_id") < batch_id).drop("batch_id"), FLIGHT_LINE_KEY)
-        after_w = latest_per_key(log.drop("batch_id"), FLIGHT_LINE_KEY)
+        before_w = self.flights.winners(batch_id - 1, keys)
+        after_w = self.flights.winners(batch_id, keys)
         base_k = self.base.join(keys, FLIGHT_LINE_KEY, "left_semi")
         before = apply_winners(base_k, before_w, FLIGHT_LINE_KEY)
         after = apply_winners(base_k, after_w, FLIGHT_LINE_KEY)

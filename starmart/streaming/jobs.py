@@ -18,6 +18,9 @@ from starmart.streaming.changes import (
 )
 from starmart.streaming.feed import read_change_stream
 
+# Micro-batches between foldings of the change log into the winners table.
+COMPACT_EVERY = 50
+
 
 def _setup(spark: SparkSession, source_dir: str, name: str) -> tuple[TravelWarehouse, str, DataFrame]:
     w = TravelWarehouse(spark, source_dir)
@@ -28,7 +31,7 @@ def _setup(spark: SparkSession, source_dir: str, name: str) -> tuple[TravelWareh
 def stream_merge_flight_booking_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream the feed into the upserted flight table and return the stored table."""
     w, root, feed = _setup(spark, source_dir, "merge")
-    table = StreamedFlightTable(spark, w.raw.flight_bookings, root)
+    table = StreamedFlightTable(spark, w.raw.flight_bookings, root, COMPACT_EVERY)
     table.start(feed)
     return table.table()
 
@@ -36,7 +39,7 @@ def stream_merge_flight_booking_changes(spark: SparkSession, source_dir: str) ->
 def stream_daily_flight_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily flight totals of the merged lines, maintained while the feed streams in."""
     w, root, feed = _setup(spark, source_dir, "daily_totals")
-    totals = StreamedDailyTotals(spark, w.raw.flight_bookings, root)
+    totals = StreamedDailyTotals(spark, w.raw.flight_bookings, root, COMPACT_EVERY)
     totals.start(feed)
     return totals.totals()
 

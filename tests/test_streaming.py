@@ -114,3 +114,15 @@ def test_feed_split_keeps_every_row(sf_small):
     assert sum(pq.read_metadata(p).num_rows for p in paths) == total
     ids = pa.concat_tables([pq.read_table(p) for p in paths]).column("change_id")
     assert pc.count_distinct(ids).as_py() <= total
+
+
+def test_compaction_keeps_results(spark, sf_small, feed_parts):
+    paths, live = feed_parts
+    root = tempfile.mkdtemp(prefix="compacted-")
+    base = read_declared(spark, os.path.join(sf_small, "flight_bookings.parquet"), "flight_bookings")
+    totals = StreamedDailyTotals(spark, base, root, compact_every=2)
+    _run_in_two_sessions(spark, totals, paths, live)
+    assert os.path.isdir(os.path.join(root, "compacted", "upto=1"))
+    assert os.path.isdir(os.path.join(root, "compacted", "upto=3"))
+    assert_same(totals.flights.table(), sf_small, reference_sql("stream_merge_flight_booking_changes", "starmart.streaming"))
+    assert_same(totals.totals(), sf_small, reference_sql("stream_daily_flight_totals", "starmart.streaming"))
