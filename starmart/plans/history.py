@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from starmart.functions.keys import UNKNOWN_VERSION_KEY, composite_key, md5_key
 from starmart.operators.history import current_versions, ts_literal, valid_at
 from starmart.operators.joins import lookup_as_of
-from starmart.plans.warehouse import CUSTOMER_COLUMNS, TravelWarehouse
+from starmart.plans.warehouse import CUSTOMER_COLUMNS, HOTEL_COLUMNS, TravelWarehouse
 
-# Default point in time for reconstructing the customer table.
+# Default point in time for reconstructing the customer and hotel tables.
 CUSTOMERS_AS_OF_DEFAULT = datetime(2023, 6, 30)
 
 
@@ -39,6 +39,14 @@ def customers_as_of(
     return valid_at(history, ts_literal(at)).select(*CUSTOMER_COLUMNS, "valid_from")
 
 
+def hotels_as_of(
+    spark: SparkSession, source_dir: str, at: datetime = CUSTOMERS_AS_OF_DEFAULT
+) -> DataFrame:
+    """The hotel table as it stood at ``at``, rebuilt from stored history."""
+    history = TravelWarehouse(spark, source_dir).snap_hotel
+    return valid_at(history, ts_literal(at)).select(*HOTEL_COLUMNS, "valid_from")
+
+
 def as_of_flight_facts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Flight lines attributed to the customer version valid on the departure date."""
     w = TravelWarehouse(spark, source_dir)

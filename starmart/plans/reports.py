@@ -251,3 +251,74 @@ def customer_cross_service(spark: SparkSession, source_dir: str) -> DataFrame:
         F.coalesce("hotel_bookings", F.lit(0)).cast("bigint").alias("hotel_bookings"),
         F.coalesce("hotel_amount", zero).alias("hotel_amount"),
     )
+
+
+def route_monthly_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Line count and value per directed pair of airport names and departure month."""
+    w = TravelWarehouse(spark, source_dir)
+    keys = w.airport_keys
+    lines = w.stg_flight_bookings.where(F.col("departure_date").isNotNull())
+    lines = lookup_key(lines, keys, "airport_src", "airport_source_key", UNKNOWN_ID_KEY)
+    lines = lookup_key(lines, keys, "airport_dst", "airport_destination_key", UNKNOWN_ID_KEY)
+    names = w.dim_airport
+    lines = lines.join(_named(names, "airport_key", "airport_name", "airport_source_key", "airport_source"), "airport_source_key")
+    lines = lines.join(
+        _named(names, "airport_key", "airport_name", "airport_destination_key", "airport_destination"),
+        "airport_destination_key",
+    )
+    return lines.groupBy(
+        "airport_source", "airport_destination", year_month("departure_date").alias("year_month")
+    ).agg(*_totals())
+
+
+def trip_overview(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per trip id across flight lines and hotel stays.
+
+    The source has no trip header, so the trip is rebuilt from both booking tables:
+    the trip's customer (smallest non-NULL id), flight lines, distinct flights and
+    seats, stays, amounts per service and the first and last service dates.  Each
+    side is aggregated by trip id before a full outer join on it.
+    """
+    w = TravelWarehouse(spark, source_dir)
+    zero = F.lit(0).cast(MONEY)
+    flights = (
+        w.stg_flight_bookings.where(F.col("trip_id").isNotNull())
+        .groupBy("trip_id")
+        .agg(
+            F.min("customer_id").alias("f_customer"),
+            F.count(F.lit(1)).alias("flight_lines"),
+            F.count_distinct("flight_number").alias("flights"),
+            F.count_distinct("seat_number").alias("seats"),
+            F.sum(F.coalesce(F.col("price"), zero)).cast(MONEY).alias("flight_amount"),
+            F.min("departure_date").alias("first_departure_date"),
+            F.max("departure_date").alias("last_departure_date"),
+        )
+    )
+    stays = (
+        w.stg_hotel_bookings.where(F.col("trip_id").isNotNull())
+        .groupBy("trip_id")
+        .agg(
+            F.min("customer_id").alias("h_customer"),
+            F.count(F.lit(1)).alias("stays"),
+            F.sum(F.coalesce(F.col("price"), zero)).cast(MONEY).alias("hotel_amount"),
+            F.min("check_in_date").alias("first_check_in_date"),
+            F.max("check_out_date").alias("last_check_out_date"),
+        )
+    )
+    j = flights.join(stays, "trip_id", "full_outer")
+    flight_amount = F.coalesce("flight_amount", zero)
+    hotel_amount = F.coalesce("hotel_amount", zero)
+    return j.select(
+        "trip_id",
+        F.least("f_customer", "h_customer").alias("customer_id"),
+        F.coalesce("flight_lines", F.lit(0)).cast("bigint").alias("flight_lines"),
+        F.coalesce("flights", F.lit(0)).cast("bigint").alias("flights"),
+        F.coalesce("seats", F.lit(0)).cast("bigint").alias("seats"),
+        F.coalesce("stays", F.lit(0)).cast("bigint").alias("stays"),
+        flight_amount.alias("flight_amount"),
+        hotel_amount.alias("hotel_amount"),
+        (flight_amount + hotel_amount).cast(MONEY).alias("total_amount"),
+        F.least("first_departure_date", "first_check_in_date").alias("first_service_date"),
+        F.greatest("last_departure_date", "last_check_out_date").alias("last_service_date"),
+        ((F.coalesce("flight_lines", F.lit(0)) > 0) & (F.coalesce("stays", F.lit(0)) > 0)).alias("has_flights_and_stays"),
+    )
