@@ -12,7 +12,7 @@ import sys
 from pyspark.sql import DataFrame
 
 from starmart.plans import analytics, changes, history, loads, marts, quality, reports, staging
-from starmart.session import build_session
+from starmart.session import build_session, tune_for_input
 from starmart.streaming import jobs as stream_jobs
 
 MODULES = [staging, history, marts, reports, quality, loads, changes, analytics, stream_jobs]
@@ -44,6 +44,7 @@ def main(argv: list[str]) -> int:
         return 2
     rows = int(argv[2]) if len(argv) > 2 else 20
     spark = build_session("starmart-cli")
+    tune_for_input(spark, [argv[1]])
     available[argv[0]](spark, argv[1]).show(rows, truncate=False)
     return 0
 

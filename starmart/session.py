@@ -58,3 +58,34 @@ def storage_root(spark: SparkSession) -> str:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
+
+
+# Target bytes of input per shuffle partition when sizing shuffles from the input.
+PARTITION_BYTES = 128 * 1024 * 1024
+
+
+def input_bytes(spark: SparkSession, paths: list[str]) -> int:
+    """Total size of the files under ``paths`` (Hadoop content summary, no data read)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for path in paths:
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hpath.getFileSystem(conf)
+        if fs.exists(hpath):
+            total += fs.getContentSummary(hpath).getLength()
+    return total
+
+
+def shuffle_partitions_for(size: int, cores: int, partition_bytes: int = PARTITION_BYTES, maximum: int = 100_000) -> int:
+    """Shuffle partitions so each holds about ``partition_bytes`` of input, at least one per core."""
+    return max(cores, min(maximum, -(-size // partition_bytes)))
+
+
+def tune_for_input(spark: SparkSession, paths: list[str]) -> int:
+    """Set ``spark.sql.shuffle.partitions`` from the input size; adaptive execution then
+    coalesces small partitions and splits skewed ones.  Returns the number set."""
+    n = shuffle_partitions_for(input_bytes(spark, paths), spark.sparkContext.defaultParallelism)
+    spark.conf.set("spark.sql.shuffle.partitions", str(n))
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(PARTITION_BYTES))
+    return n

@@ -20,11 +20,13 @@ from starmart.streaming.feed import read_change_stream
 
 # Micro-batches between foldings of the change log into the winners table.
 COMPACT_EVERY = 50
+# Feed files per micro-batch, so a large backlog is taken in batches of bounded size.
+MAX_FILES_PER_TRIGGER = 64
 
 
 def _setup(spark: SparkSession, source_dir: str, name: str) -> tuple[TravelWarehouse, str, DataFrame]:
     w = TravelWarehouse(spark, source_dir)
-    feed = read_change_stream(spark, w.raw.path("flight_booking_changes"))
+    feed = read_change_stream(spark, w.raw.path("flight_booking_changes"), MAX_FILES_PER_TRIGGER)
     return w, f"{w.state_root}/streams/{name}", feed
 
 

@@ -271,3 +271,11 @@ def test_customers_as_of_reads_history(spark):
     assert current == {-1, 1, 2}
     w = TravelWarehouse(spark, src)
     assert w.dim_customer.where("customer_id = -1").first().customer_key == md5("-1|unknown")
+
+
+def test_shuffle_partitions_follow_input_size():
+    from starmart.session import PARTITION_BYTES, shuffle_partitions_for
+
+    assert shuffle_partitions_for(0, 8) == 8
+    assert shuffle_partitions_for(100 * PARTITION_BYTES + 1, 8) == 101
+    assert shuffle_partitions_for(10**15, 8) == 100_000
