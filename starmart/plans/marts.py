@@ -178,7 +178,7 @@ def build_warehouse(spark: SparkSession, source_dir: str, run_quality: bool = Tr
     base = f"{root}/runs/{run_id}"
     counts: dict[str, int] = {}
     # History is replayed before the concurrent writes, one extract at a time.
-    w.snap_customer, w.snap_hotel
+    w.replay_history()
     stored = _write_all(spark, {name: getattr(w, name) for name in MART_NAMES[:7]}, base, counts)
     w.overrides.update(stored)
     stored.update(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators import quality as q
 from starmart.operators.history import current_versions
-from starmart.plans.warehouse import TravelWarehouse
+from starmart.plans.warehouse import TravelWarehouse, staged_column
 
 # Accepted travel classes (exact, case-sensitive).
 TRAVEL_CLASSES = ["economy", "business", "first"]
@@ -364,24 +364,49 @@ STAGING_NAMES = {
 }
 
 
-def _staging_pairs(pairs: list[tuple[str, str]]) -> list[tuple[str, str]]:
-    return [(STAGING_NAMES[t], c) for t, c in pairs]
+def _source_and_staging_tests(w: TravelWarehouse) -> list[DataFrame]:
+    """Source and staging tests of each raw table from one projection of one scan.
+
+    Staging columns are expressions over the raw columns, so each table yields one
+    NULL-count aggregate and one tagged uniqueness grouping for both layers.
+    """
+    parts = []
+    for table in STAGING_NAMES:
+        nn = [c for t, c in SOURCE_NOT_NULL if t == table]
+        uq = [c for t, c in SOURCE_UNIQUE if t == table]
+        cols = sorted(set(nn) | set(uq))
+        both = w.raw.table(table).select(
+            *[F.col(c).alias(f"source__{c}") for c in cols],
+            *[staged_column(table, c).alias(f"staging__{c}") for c in cols],
+        )
+        tested = [f"{layer}__{c}" for layer in ("source", "staging") for c in nn]
+        parts.append(
+            q.null_counts(both, table, tested).select(
+                F.split("column_name", "__")[0].alias("layer"),
+                F.when(F.split("column_name", "__")[0] == "source", F.lit(table))
+                .otherwise(F.lit(STAGING_NAMES[table]))
+                .alias("table_name"),
+                F.lit("not_null").alias("test_name"),
+                F.split("column_name", "__")[1].alias("column_name"),
+                "failures",
+            )
+        )
+        if uq:
+            tagged = [f"{layer}__{c}" for layer in ("source", "staging") for c in uq]
+            repeated = q.repeated_values_by_column(both, tagged)
+            failures = repeated.groupBy("column_name").agg(F.count(F.lit(1)).alias("failures"))
+            for layer, name in (("source", table), ("staging", STAGING_NAMES[table])):
+                per_col = failures.where(F.col("column_name").startswith(f"{layer}__")).select(
+                    F.split("column_name", "__")[1].alias("column_name"), "failures"
+                )
+                parts.append(_per_column_failures(layer, name, "unique", uq, per_col))
+    return parts
 
 
 def quality_report_for(w: TravelWarehouse) -> DataFrame:
     """All 110 tests over ``w``'s models: (layer, table_name, test_name, column_name, failures, status)."""
-    raw = _raw_tables(w)
-    parts = _layer_tests("source", raw, SOURCE_NOT_NULL, SOURCE_UNIQUE)
-
-    staged = {STAGING_NAMES[t]: w.staged(t) for t in raw}
-    parts += _layer_tests(
-        "staging", staged, _staging_pairs(SOURCE_NOT_NULL), _staging_pairs(SOURCE_UNIQUE)
-    )
-
-    marts = {
-        name: getattr(w, name)
-        for name in {t for t, _ in MART_NOT_NULL}
-    }
+    parts = _source_and_staging_tests(w)
+    marts = {name: getattr(w, name) for name in {t for t, _ in MART_NOT_NULL}}
     parts += _layer_tests("marts", marts, MART_NOT_NULL, MART_UNIQUE)
     services = marts["dim_service_type"]
     parts.append(

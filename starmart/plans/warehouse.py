@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.calendar import date_key
@@ -20,6 +20,7 @@ from starmart.functions.keys import (
     composite_key,
     md5_key,
 )
+from starmart.functions.text import clean_text
 from starmart.operators.cleaning import clean_project
 from starmart.operators.dimensions import (
     calendar_dimension,
@@ -84,6 +85,13 @@ def stage(df: DataFrame, table: str) -> DataFrame:
     return clean_project(df, STAGING_COLUMNS[table], STAGING_TEXT[table], STAGING_TYPES.get(table))
 
 
+def staged_column(table: str, name: str) -> Column:
+    """The staging expression of one raw column (as ``stage`` computes it), unaliased."""
+    col = clean_text(name) if name in STAGING_TEXT[table] else F.col(name)
+    cast = STAGING_TYPES.get(table, {}).get(name)
+    return col.cast(cast) if cast else col
+
+
 class TravelWarehouse:
     """All staging, history, dimension and fact models over one raw source folder."""
 
@@ -166,6 +174,13 @@ class TravelWarehouse:
         store.replay(extracts)
         return store.versions()
 
+    def replay_history(self) -> tuple[DataFrame, DataFrame]:
+        """Bring the stored customer and hotel history up to the latest extracts.
+
+        Returns both histories (customer, hotel).
+        """
+        return self.snap_customer, self.snap_hotel
+
     # -- dimensions ----------------------------------------------------------------
     @property
     def dim_customer(self) -> DataFrame:
