@@ -59,17 +59,6 @@ def touch(spark: SparkSession, path: str, text: str = "") -> None:
         out.close()
 
 
-def read_text(spark: SparkSession, path: str) -> str:
-    fs, hpath = _fs(spark, path)
-    stream = fs.open(hpath)
-    try:
-        jvm = spark.sparkContext._jvm
-        data = jvm.org.apache.commons.io.IOUtils.toByteArray(stream)
-    finally:
-        stream.close()
-    return bytes(data).decode("utf-8")
-
-
 def remove_own(spark: SparkSession, path: str) -> None:
     """Delete a folder this process created earlier in the same run (staging only)."""
     fs, hpath = _fs(spark, path)
@@ -146,20 +135,3 @@ def read_current(spark: SparkSession, root: str, name: str) -> DataFrame:
     if run_id is None:
         raise FileNotFoundError(f"no committed run under {root}")
     return spark.read.parquet(f"{root}/runs/{run_id}/{name}")
-
-
-def cut_lineage(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """Materialise ``df`` in the shared storage folder and read it back.
-
-    Used by iterative jobs so that each round starts from stored data rather than an
-    ever-growing plan; a lost executor recomputes from the stored files, not from the
-    first round.
-    """
-    return stored_copy(spark, df, name)[0]
-
-
-def stored_copy(spark: SparkSession, df: DataFrame, name: str) -> tuple[DataFrame, str]:
-    """Like ``cut_lineage``, also returning the folder so the caller can remove it later."""
-    path = state_dir(spark, "lineage", f"{name}-{uuid.uuid4().hex}")
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path), path

@@ -23,7 +23,6 @@ from starmart.operators.joins import bounded_broadcast
 from starmart.plans.warehouse import MONEY
 from starmart.sources.schemas import FLIGHT_BOOKING_CHANGES, FLIGHT_BOOKINGS, FLIGHT_LINE_KEY
 from starmart.sources.storage import is_complete, list_children, path_exists
-from starmart.streaming.feed import read_change_stream
 
 # Keys of one micro-batch are broadcast when at most this many.
 BATCH_KEYS_MAX_ROWS = 1_000_000
