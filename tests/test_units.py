@@ -279,3 +279,43 @@ def test_shuffle_partitions_follow_input_size():
     assert shuffle_partitions_for(0, 8) == 8
     assert shuffle_partitions_for(100 * PARTITION_BYTES + 1, 8) == 101
     assert shuffle_partitions_for(10**15, 8) == 100_000
+
+
+def test_quality_report_source_and_staging_counts(spark, sf_small):
+    from starmart.plans.quality import SOURCE_NOT_NULL, SOURCE_UNIQUE, STAGING_NAMES, quality_report
+    from tests.oracle import duck
+
+    report = {
+        (r.layer, r.table_name, r.test_name, r.column_name): r.failures
+        for r in quality_report(spark, sf_small).collect()
+    }
+    con = duck(sf_small)
+
+    def staged(col: str, table: str) -> str:
+        text_cols = {"aircraft_id", "flight_number", "seat_number"}
+        return f"nullif(trim({col}, ' '), '')" if col in text_cols and table in ("aircrafts", "flight_bookings") else col
+
+    for table, col in SOURCE_NOT_NULL:
+        raw = con.execute(f"select count(*) from {table} where {col} is null").fetchone()[0]
+        stg = con.execute(f"select count(*) from {table} where {staged(col, table)} is null").fetchone()[0]
+        assert report[("source", table, "not_null", col)] == raw
+        assert report[("staging", STAGING_NAMES[table], "not_null", col)] == stg
+    for table, col in SOURCE_UNIQUE:
+        raw = con.execute(
+            f"select count(*) from (select {col} from {table} where {col} is not null group by 1 having count(*) > 1)"
+        ).fetchone()[0]
+        expr = staged(col, table)
+        stg = con.execute(
+            f"select count(*) from (select {expr} v from {table} where {expr} is not null group by 1 having count(*) > 1)"
+        ).fetchone()[0]
+        assert report[("source", table, "unique", col)] == raw
+        assert report[("staging", STAGING_NAMES[table], "unique", col)] == stg
+    relationships = {k: v for k, v in report.items() if k[2] == "relationships"}
+    assert len(relationships) == 12 and all(v == 0 for v in relationships.values())
+    grain = con.execute(
+        """select count(*) from (select trip_id, nullif(trim(flight_number, ' '), ''), nullif(trim(seat_number, ' '), '')
+           from flight_bookings group by 1, 2, 3 having count(*) > 1)"""
+    ).fetchone()[0]
+    assert report[("custom", "fct_flight_booking", "unique_grain", "")] == grain
+    assert report[("custom", "dim_customer", "no_overlapping_ranges", "")] == 0
+    assert sum(1 for k in report if k[0] in ("source", "staging")) == 36
