@@ -300,8 +300,9 @@ def _layer_tests(
 
 def _per_column_failures(layer: str, table: str, test: str, cols: list[str], failures: DataFrame) -> DataFrame:
     """One row per column, with 0 where ``failures`` (column_name, failures) has none."""
-    spark = failures.sparkSession
-    names = spark.createDataFrame([(c,) for c in cols], "column_name string")
+    names = failures.sparkSession.range(1).select(
+        F.explode(F.array(*[F.lit(c) for c in cols])).alias("column_name")
+    )
     return names.join(F.broadcast(failures), "column_name", "left").select(
         F.lit(layer).alias("layer"),
         F.lit(table).alias("table_name"),
