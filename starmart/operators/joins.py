@@ -32,13 +32,16 @@ def _null_salt(id_col: Column) -> Column:
     return F.when(id_col.isNull(), F.pmod(F.spark_partition_id(), F.lit(NULL_SPREAD))).otherwise(F.lit(0))
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def bounded_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     """Hint a broadcast only if ``df`` holds at most ``max_rows`` rows.
 
     The check reads at most ``max_rows + 1`` rows per partition, so it is cheap for
     small tables and bounded for large ones; beyond the bound the plain DataFrame is
-    returned and Spark shuffles instead.
+    returned and Spark shuffles instead.  ``max_rows`` defaults to
+    ``BROADCAST_MAX_ROWS``.
     """
+    if max_rows is None:
+        max_rows = BROADCAST_MAX_ROWS
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
 
