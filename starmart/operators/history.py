@@ -86,7 +86,17 @@ class SnapshotHistory:
         return runs[-1] if runs else None
 
     def _stored(self) -> DataFrame:
-        return self.spark.read.parquet(self.root)
+        """Every stored run, read with a declared schema (so runs without rows are fine)."""
+        schema = T.StructType(
+            [
+                *self.schema.fields,
+                T.StructField("valid_from", T.TimestampNTZType(), True),
+                T.StructField("valid_to", T.TimestampNTZType(), True),
+                T.StructField("run", T.LongType(), True),
+                T.StructField("kind", T.StringType(), True),
+            ]
+        )
+        return self.spark.read.schema(schema).parquet(self.root)
 
     def _open_at(self, run: datetime | None) -> DataFrame:
         out_schema = T.StructType(

@@ -319,3 +319,12 @@ def test_quality_report_source_and_staging_counts(spark, sf_small):
     assert report[("custom", "fct_flight_booking", "unique_grain", "")] == grain
     assert report[("custom", "dim_customer", "no_overlapping_ranges", "")] == 0
     assert sum(1 for k in report if k[0] in ("source", "staging")) == 36
+
+
+def test_history_accepts_an_empty_first_extract(spark, tmp_path):
+    store = _store(spark, tmp_path)
+    store.apply(_extract(spark, []), dt.datetime(2022, 1, 1))
+    assert store.versions().count() == 0
+    store.apply(_extract(spark, [{"customer_id": 1, "customer_country": "A"}]), dt.datetime(2023, 1, 1))
+    got = [(r.customer_id, r.valid_from, r.valid_to) for r in store.versions().collect()]
+    assert got == [(1, dt.datetime(2023, 1, 1), None)]
