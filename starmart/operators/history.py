@@ -7,7 +7,8 @@ Each applied extract is one *run* at time ``t``:
   a value) is closed at ``t`` and a new version ``[t, open)`` holds the extract's row;
 * an open version whose tracked columns are equal stays as it is, so untracked
   columns keep the values first seen;
-* an open version whose id is missing from the extract is closed at ``t``.
+* an open version whose id is missing from the extract is closed at ``t`` (unless
+  the store is told that extracts are partial, ``close_missing=False``).
 
 Closed versions never change, so a run writes only what it produced: the versions
 it closed and the complete set of open versions.  The layout is
@@ -63,6 +64,7 @@ class SnapshotHistory:
         tracked: list[str],
         schema: T.StructType,
         validate: bool = True,
+        close_missing: bool = True,
     ):
         self.spark = spark
         self.root = root.rstrip("/")
@@ -71,6 +73,9 @@ class SnapshotHistory:
         self.schema = schema
         self.columns = schema.fieldNames()
         self.validate = validate
+        # A missing id closes its open version (full extracts); with False, a partial
+        # extract leaves ids it does not mention untouched.
+        self.close_missing = close_missing
 
     # -- state -----------------------------------------------------------------
     def applied_runs(self) -> list[datetime]:
@@ -182,13 +187,15 @@ class SnapshotHistory:
                 F.lit(kind).alias("kind"),
             )
 
+        gone = ~n_present if self.close_missing else F.lit(False)
+        kept = (n_present & same) if self.close_missing else (~n_present | same)
         closed = F.when(
-            o_present & (~n_present | changed),
+            o_present & (gone | (n_present & changed)),
             version("o", F.col("o__valid_from"), t_lit, "closed"),
         )
         opened = F.when(
             n_present & (~o_present | changed), version("n", t_lit, null_ts, "open")
-        ).when(o_present & n_present & same, version("o", F.col("o__valid_from"), null_ts, "open"))
+        ).when(o_present & kept, version("o", F.col("o__valid_from"), null_ts, "open"))
         conflict = F.coalesce(F.col("n__conflict"), F.lit(False)) if "n__conflict" in j.columns else F.lit(False)
         return (
             j.select(F.explode(F.array(closed, opened)).alias("v"), conflict.alias("__conflict"))

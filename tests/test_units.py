@@ -328,3 +328,16 @@ def test_history_accepts_an_empty_first_extract(spark, tmp_path):
     store.apply(_extract(spark, [{"customer_id": 1, "customer_country": "A"}]), dt.datetime(2023, 1, 1))
     got = [(r.customer_id, r.valid_from, r.valid_to) for r in store.versions().collect()]
     assert got == [(1, dt.datetime(2023, 1, 1), None)]
+
+
+def test_partial_extracts_leave_missing_ids_open(spark, tmp_path):
+    store = SnapshotHistory(
+        spark, str(tmp_path / "partial"), "customer_id", ["customer_country", "customer_phone_number"],
+        CUSTOMERS, close_missing=False,
+    )
+    t1, t2 = dt.datetime(2022, 1, 1), dt.datetime(2023, 1, 1)
+    store.apply(_extract(spark, [{"customer_id": 1, "customer_country": "A"},
+                                 {"customer_id": 2, "customer_country": "B"}]), t1)
+    store.apply(_extract(spark, [{"customer_id": 2, "customer_country": "C"}]), t2)
+    got = sorted((r.customer_id, r.valid_from, r.valid_to, r.customer_country) for r in store.versions().collect())
+    assert got == [(1, t1, None, "A"), (2, t1, t2, "B"), (2, t2, None, "C")]
