@@ -143,15 +143,43 @@ class StreamedDailyTotals:
     departure date, the difference its changes make: the touched keys' lines after
     the batch minus their lines before it.  Totals are the base totals plus every
     stored difference, so a batch never rescans the whole table's totals.
+
+    The base lines a batch needs are found through an index written once per
+    stream: the base's key, date and price columns in ``index_buckets`` folders by
+    hash of the line key.  A batch reads only the folders its keys hash to.
     """
 
-    def __init__(self, spark: SparkSession, base: DataFrame, root: str, compact_every: int | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        base: DataFrame,
+        root: str,
+        compact_every: int | None = None,
+        index_buckets: int = 64,
+    ):
         self.flights = StreamedFlightTable(spark, base, root, compact_every)
         self.spark = spark
         self.base = base
         self.root = root.rstrip("/")
         self.delta_path = f"{self.root}/deltas"
         self.base_totals_path = f"{self.root}/base_totals"
+        self.index_path = f"{self.root}/base_index"
+        self.index_buckets = index_buckets
+
+    def _bucket(self) -> F.Column:
+        return F.pmod(F.xxhash64(*FLIGHT_LINE_KEY), F.lit(self.index_buckets)).cast("int")
+
+    def _ensure_index(self) -> None:
+        if not path_exists(self.spark, f"{self.index_path}/_SUCCESS"):
+            cols = [*FLIGHT_LINE_KEY, "departure_date", "price"]
+            indexed = self.base.select(*cols).withColumn("bucket", self._bucket())
+            indexed.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(self.index_path)
+
+    def _base_lines(self, keys: DataFrame) -> DataFrame:
+        """Base lines (key, date, price) of ``keys``, read from the buckets they hash to."""
+        buckets = [r[0] for r in keys.select(self._bucket().alias("b")).distinct().collect()]
+        index = self.spark.read.parquet(self.index_path).where(F.col("bucket").isin(buckets))
+        return index.drop("bucket").join(keys, FLIGHT_LINE_KEY, "left_semi")
 
     def _ensure_base_totals(self) -> None:
         if not path_exists(self.spark, f"{self.base_totals_path}/_SUCCESS"):
@@ -165,7 +193,7 @@ class StreamedDailyTotals:
         keys = bounded_broadcast(keys, BATCH_KEYS_MAX_ROWS)
         before_w = self.flights.winners(batch_id - 1, keys)
         after_w = self.flights.winners(batch_id, keys)
-        base_k = self.base.join(keys, FLIGHT_LINE_KEY, "left_semi")
+        base_k = self._base_lines(keys)
         before = apply_winners(base_k, before_w, FLIGHT_LINE_KEY)
         after = apply_winners(base_k, after_w, FLIGHT_LINE_KEY)
         delta = (
@@ -178,6 +206,7 @@ class StreamedDailyTotals:
 
     def start(self, stream: DataFrame, available_now: bool = True) -> StreamingQuery:
         self._ensure_base_totals()
+        self._ensure_index()
         return _run(stream.writeStream.foreachBatch(self.write_batch), f"{self.root}/_checkpoint", available_now)
 
     def totals(self) -> DataFrame:
