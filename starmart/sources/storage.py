@@ -77,6 +77,8 @@ def source_fingerprint(*parts: str) -> str:
     return digest[:16]
 
 
+# Version of the on-disk state layout; state written under another version is never read.
+STATE_LAYOUT = "starmart-v2"
 # Session setting that separates independent sets of state under one storage root.
 NAMESPACE_CONF = "spark.starmart.stateNamespace"
 
@@ -88,7 +90,7 @@ def state_dir(spark: SparkSession, *names: str) -> str:
     history, marts and stream progress apart, e.g. for a clean rebuild.
     """
     namespace = spark.conf.get(NAMESPACE_CONF, "default")
-    return "/".join([storage_root(spark), "starmart-v1", namespace, *names])
+    return "/".join([storage_root(spark), STATE_LAYOUT, namespace, *names])
 
 
 def new_run_id() -> str:

@@ -241,9 +241,7 @@ class StreamedHourlyCounts:
         self.updates_path = f"{self.root}/updates"
 
     def _write(self, batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
-            f"{self.updates_path}/batch={batch_id}"
-        )
+        batch.write.mode("overwrite").parquet(f"{self.updates_path}/batch_id={batch_id}")
 
     def start(self, stream: DataFrame, available_now: bool = True) -> StreamingQuery:
         counts = (
