@@ -322,3 +322,44 @@ def trip_overview(spark: SparkSession, source_dir: str) -> DataFrame:
         F.greatest("last_departure_date", "last_check_out_date").alias("last_service_date"),
         ((F.coalesce("flight_lines", F.lit(0)) > 0) & (F.coalesce("stays", F.lit(0)) > 0)).alias("has_flights_and_stays"),
     )
+
+
+def hotel_stay_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stay length and breakfast uptake per open-version hotel name.
+
+    Nights are the fact's floored stay nights.  Stays are aggregated by hotel id
+    before the join with the open hotel versions, as in ``hotel_performance``.
+    """
+    w = TravelWarehouse(spark, source_dir)
+    nights = F.coalesce(
+        F.greatest(F.datediff("check_out_date", "check_in_date"), F.lit(0)), F.lit(0)
+    )
+    per_hotel = w.stg_hotel_bookings.groupBy("hotel_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(nights).alias("nights"),
+        F.count_if(F.col("breakfast_included")).alias("breakfast"),
+        F.sum(F.coalesce(F.col("price"), F.lit(0))).cast(MONEY).alias("amount"),
+    )
+    hotels = _open_attributes(w.dim_hotel, "hotel_id", ["hotel_name"])
+    named = per_hotel.join(hotels.withColumn("matched", F.lit(True)), "hotel_id", "left").select(
+        F.when(F.col("matched"), F.col("hotel_name")).otherwise(F.lit("Unknown Hotel")).alias("hotel_name"),
+        "n",
+        "nights",
+        "breakfast",
+        "amount",
+    )
+    totals = named.groupBy("hotel_name").agg(
+        F.sum("n").cast("bigint").alias("stays"),
+        F.sum("nights").cast("bigint").alias("total_nights"),
+        F.sum("breakfast").cast("bigint").alias("breakfast_stays"),
+        F.sum("amount").cast(MONEY).alias("total_booking_amount"),
+    )
+    return totals.select(
+        "hotel_name",
+        "stays",
+        "total_nights",
+        (F.col("total_nights") / F.col("stays")).alias("avg_nights"),
+        "breakfast_stays",
+        (F.col("breakfast_stays") / F.col("stays")).alias("breakfast_share"),
+        "total_booking_amount",
+    )
