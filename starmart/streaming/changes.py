@@ -12,6 +12,9 @@ into a winners table when it grows long.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -38,6 +41,20 @@ def _read_or_empty(spark: SparkSession, path: str, schema: str | T.StructType) -
     return spark.createDataFrame([], schema)
 
 
+@contextmanager
+def _session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Set a session setting while a stream starts; the stream keeps its own copy."""
+    old = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if old is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, old)
+
+
 def _run(query_builder, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     writer = query_builder.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -235,10 +252,12 @@ class StreamedHourlyCounts:
     batch stores the rows it updated; the newest value per (hour, op) wins.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, state_partitions: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.updates_path = f"{self.root}/updates"
+        # State partitions of the de-duplication and aggregate, fixed at the first start.
+        self.state_partitions = state_partitions or max(8, spark.sparkContext.defaultParallelism)
 
     def _write(self, batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{self.updates_path}/batch_id={batch_id}")
@@ -251,7 +270,8 @@ class StreamedHourlyCounts:
             .agg(F.count(F.lit(1)).alias("changes"))
         )
         writer = counts.writeStream.outputMode("update").foreachBatch(self._write)
-        return _run(writer, f"{self.root}/_checkpoint", available_now)
+        with _session_setting(self.spark, "spark.sql.shuffle.partitions", str(self.state_partitions)):
+            return _run(writer, f"{self.root}/_checkpoint", available_now)
 
     def counts(self) -> DataFrame:
         rows = _read_or_empty(
