@@ -6,10 +6,11 @@ import tempfile
 
 from pyspark.sql import SparkSession
 
-# Settings starmart recommends: UTC session time, ANSI casts, adaptive execution
+# Settings starmart recommends: no web UI, UTC session time, ANSI casts, adaptive execution
 # with skew-join splitting, Arrow for the few pandas batch paths, and RocksDB for
 # streaming state.  The jobs give the same results without them.
 DEFAULT_CONF = {
+    "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
