@@ -114,3 +114,13 @@ def test_incremental_refresh_leaves_untouched_partitions(spark, sf_small, fresh_
     assert untouched, "partitions of other years must keep their files"
     assert all(files_before[p] == files_after[p] for p in untouched)
     assert spark.read.parquet(table).count() == rows_before
+
+
+def test_second_build_gives_the_same_marts(spark, sf_small, fresh_state):
+    marts.build_warehouse(spark, sf_small, run_quality=False)
+    first = {name: df.collect() for name, df in marts.stored_marts(spark, sf_small).items()}
+    marts.build_warehouse(spark, sf_small, run_quality=False)
+    second = marts.stored_marts(spark, sf_small)
+    for name, rows in first.items():
+        again = second[name].collect()
+        assert sorted(map(repr, rows)) == sorted(map(repr, again)), name
