@@ -38,3 +38,32 @@ def test_age_is_whole_years_completed(spark, pairs):
     df = spark.createDataFrame(pairs, "b date, o date").select("b", "o", age_in_years("b", "o").alias("age"))
     for r in df.collect():
         assert r.age == _age(r.b, r.o)
+
+
+TEXT = st.one_of(st.none(), st.text(alphabet=st.sampled_from(list("ab Z\t é")), max_size=8))
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(TEXT, min_size=1, max_size=200))
+def test_clean_text_trims_ascii_spaces_only(spark, values):
+    from starmart.functions.text import clean_text
+
+    df = spark.createDataFrame([(v,) for v in values], "v string").select("v", clean_text("v").alias("c"))
+    for r in df.collect():
+        expected = None if r.v is None else (r.v.strip(" ") or None)
+        assert r.c == expected
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.tuples(st.one_of(st.none(), st.integers(-10**12, 10**12)), TEXT, TEXT), min_size=1, max_size=100))
+def test_composite_key_is_md5_of_joined_parts(spark, rows):
+    import hashlib
+
+    from starmart.functions.keys import composite_key
+
+    df = spark.createDataFrame(rows, "a bigint, b string, c string").select(
+        "a", "b", "c", composite_key("a", "b", "c").alias("k")
+    )
+    for r in df.collect():
+        text = "|".join("" if p is None else str(p) for p in (r.a, r.b, r.c))
+        assert r.k == hashlib.md5(text.encode("utf-8")).hexdigest()
