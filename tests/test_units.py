@@ -341,3 +341,16 @@ def test_partial_extracts_leave_missing_ids_open(spark, tmp_path):
     store.apply(_extract(spark, [{"customer_id": 2, "customer_country": "C"}]), t2)
     got = sorted((r.customer_id, r.valid_from, r.valid_to, r.customer_country) for r in store.versions().collect())
     assert got == [(1, t1, None, "A"), (2, t1, t2, "B"), (2, t2, None, "C")]
+
+
+def test_input_sizing_reads_file_sizes(spark, sf_small):
+    import os
+
+    from starmart.session import input_bytes
+
+    expected = sum(
+        os.path.getsize(os.path.join(root, f))
+        for root, _, files in os.walk(sf_small)
+        for f in files
+    )
+    assert input_bytes(spark, [sf_small]) == expected
