@@ -354,3 +354,18 @@ def test_input_sizing_reads_file_sizes(spark, sf_small):
         for f in files
     )
     assert input_bytes(spark, [sf_small]) == expected
+
+
+def test_same_extract_at_a_later_time_changes_nothing(spark, tmp_path):
+    store = _store(spark, tmp_path)
+    rows = [
+        {"customer_id": 1, "customer_country": "A", "customer_phone_number": None},
+        {"customer_id": 2, "customer_country": None, "customer_phone_number": 5},
+        {"customer_id": 3, "customer_country": " padded ", "customer_phone_number": 7},
+    ]
+    t1, t2 = dt.datetime(2022, 1, 1), dt.datetime(2023, 1, 1)
+    store.apply(_extract(spark, rows), t1)
+    first = sorted(map(repr, store.versions().collect()))
+    store.apply(_extract(spark, rows), t2)
+    assert sorted(map(repr, store.versions().collect())) == first
+    assert store.applied_runs() == [t1, t2]
