@@ -203,11 +203,13 @@ class SnapshotHistory:
             .select("v.*", "__conflict")
         )
 
-    def apply(self, extract: DataFrame, t: datetime) -> None:
+    def apply(self, extract: DataFrame, t: datetime) -> dict[str, int]:
         """Apply one complete extract as the run at time ``t`` and store it durably.
 
         Identical repeated rows count once.  An extract not later than the last applied
         run is rejected, since two versions starting at one time would share a key.
+        Returns the run's counts of versions ``opened``, ``closed`` and ``kept`` open,
+        measured during the write.
         """
         last = self.last_applied()
         if last is not None and t <= last:
@@ -215,7 +217,14 @@ class SnapshotHistory:
         rows = self._one_row_per_key(extract.select(*self.columns))
         out = self.step(self._open_at(last), rows, t)
         obs = Observation()
-        out = out.observe(obs, F.count_if(F.col("__conflict")).alias("conflicts")).drop("__conflict")
+        is_open = F.col("kind") == "open"
+        out = out.observe(
+            obs,
+            F.count_if(F.col("__conflict")).alias("conflicts"),
+            F.count_if(is_open & (F.col("valid_from") == ts_literal(t))).alias("opened"),
+            F.count_if(F.col("kind") == "closed").alias("closed"),
+            F.count_if(is_open & (F.col("valid_from") < ts_literal(t))).alias("kept"),
+        ).drop("__conflict")
         target = f"{self.root}/run={_micros(t)}"
         out.write.mode("overwrite").partitionBy("kind").parquet(target)
         if self.validate and obs.get["conflicts"]:
@@ -223,6 +232,8 @@ class SnapshotHistory:
             raise ValueError(
                 f"extract at {t} has a NULL {self.key} or one {self.key} with differing rows"
             )
+        metrics = obs.get
+        return {name: int(metrics[name]) for name in ("opened", "closed", "kept")}
 
     def replay(self, extracts: DataFrame, ts_col: str = "extract_ts") -> list[datetime]:
         """Apply, in time order, every extract later than the last applied run.

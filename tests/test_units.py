@@ -135,19 +135,22 @@ def _extract(spark, rows):
 def test_history_versions_follow_the_rules(spark, tmp_path):
     store = _store(spark, tmp_path)
     t1, t2, t3 = dt.datetime(2022, 1, 1), dt.datetime(2023, 1, 1), dt.datetime(2024, 1, 1)
-    store.apply(_extract(spark, [
+    first_run = store.apply(_extract(spark, [
         {"customer_id": 1, "customer_country": "A"},
         {"customer_id": 2, "customer_family_name": "Old", "customer_country": "B"},
         {"customer_id": 3, "customer_country": "C"},
         {"customer_id": 4, "customer_phone_number": None},
         {"customer_id": 4, "customer_phone_number": None},
     ]), t1)
-    store.apply(_extract(spark, [
+    assert first_run == {"opened": 4, "closed": 0, "kept": 0}
+    second_run = store.apply(_extract(spark, [
         {"customer_id": 1, "customer_country": "MOVED"},
         {"customer_id": 2, "customer_family_name": "New", "customer_country": "B"},
         {"customer_id": 4, "customer_phone_number": 1},
         {"customer_id": 9, "customer_country": "Z"},
     ]), t2)
+    # 1 moved, 3 left, 4 got a phone, 9 is new; 2 changed an untracked column only.
+    assert second_run == {"opened": 3, "closed": 3, "kept": 1}
     store.apply(_extract(spark, [
         {"customer_id": 1, "customer_country": "MOVED"},
         {"customer_id": 2, "customer_family_name": "Newer", "customer_country": "B"},
