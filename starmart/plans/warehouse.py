@@ -8,6 +8,7 @@ history is stored, because it cannot be rebuilt from the latest tables alone.
 
 from __future__ import annotations
 
+from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -174,6 +175,16 @@ class TravelWarehouse:
         store.replay(extracts)
         return store.versions()
 
+    def apply_customer_extract(self, extract: DataFrame, t: datetime) -> dict[str, int]:
+        """Apply one newly arrived full customer extract (raw columns) as the run at ``t``."""
+        rows = clean_project(extract, CUSTOMER_COLUMNS, STAGING_TEXT["customers"])
+        return self.customer_store().apply(rows, t)
+
+    def apply_hotel_extract(self, extract: DataFrame, t: datetime) -> dict[str, int]:
+        """Apply one newly arrived full hotel extract (raw columns) as the run at ``t``."""
+        rows = clean_project(extract, HOTEL_COLUMNS, STAGING_TEXT["hotel"])
+        return self.hotel_store().apply(rows, t)
+
     def replay_history(self) -> tuple[DataFrame, DataFrame]:
         """Bring the stored customer and hotel history up to the latest extracts.
 

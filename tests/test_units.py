@@ -372,3 +372,21 @@ def test_same_extract_at_a_later_time_changes_nothing(spark, tmp_path):
     store.apply(_extract(spark, rows), t2)
     assert sorted(map(repr, store.versions().collect())) == first
     assert store.applied_runs() == [t1, t2]
+
+
+def test_new_extract_extends_stored_history(spark):
+    src = write_source(
+        {"customer_extracts": [{"extract_ts": T(2022, 1, 1), "customer_id": 1, "customer_country": "A"}]}
+    )
+    w = TravelWarehouse(spark, src)
+    w.replay_history()
+    # A made-up extract arriving after the stored ones.
+    extract = spark.createDataFrame(
+        [(1, None, None, None, None, " B ", None), (2, None, None, None, None, "C", None)], CUSTOMERS
+    )
+    counts = w.apply_customer_extract(extract, T(2023, 1, 1))
+    assert counts == {"opened": 2, "closed": 1, "kept": 0}
+    current = {r.customer_id: r.customer_country for r in history.current_customers(spark, src).collect()}
+    assert current == {-1: None, 1: "B", 2: "C"}
+    with pytest.raises(ValueError):
+        w.apply_customer_extract(extract, T(2022, 6, 1))
