@@ -15,6 +15,7 @@ of its texts, and Spark averages them, each feature by how often a task saw it.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -82,7 +83,11 @@ def _sums(feature: np.ndarray, gradient: np.ndarray) -> tuple[np.ndarray, np.nda
 def _start(counts: DataFrame) -> _Model:
     """The model before training, from the corpus counts."""
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toPandas()
+    # Words are taken by steps of frequency, as long as all words of a step still fit.
+    step = F.floor(16 * F.log2("n"))
+    sizes = sorted(counts.groupBy(step.alias("step")).count().collect(), reverse=True)
+    fitting = [r["step"] for r, words in zip(sizes, accumulate(r["count"] for r in sizes)) if words <= FREQUENT_WORDS]
+    top = counts.where(step >= min(fitting, default=1 << 20)).toPandas().sort_values(["n", "word"], ascending=[False, True])
     n, mass = top["n"].to_numpy(np.int64), total["n"] + 0.5 * (total["v"] + 1)
     # Frequent words fill the classes in order, each class with about as many tokens.
     share = (n + 0.5) / mass
