@@ -91,6 +91,11 @@ def measures(text: Column) -> dict[str, Column]:
     }
 
 
+def _highest(sketch: Column, slack: float) -> Column:
+    low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
+    return high + WIDTHS * (high - low) + slack
+
+
 def thresholds(docs: DataFrame, text_col: str = "text", group_cols: tuple[str, str] = ("lang", "source")) -> DataFrame:
     """The highest accepted value of each measure per pair of ``group_cols`` (null is a group).
 
@@ -102,24 +107,18 @@ def thresholds(docs: DataFrame, text_col: str = "text", group_cols: tuple[str, s
     groups = measured.groupBy("g0", "g1").agg(F.count("*").alias("n"), *(F.kll_sketch_agg_double(m).alias(m) for m in MEASURES))
     merged = [F.sum("n").alias("n"), *(F.kll_merge_agg_double(m).alias(m) for m in MEASURES)]
 
-    def packed(suffix: str) -> Column:
-        return F.struct("n", *MEASURES).alias(suffix)
-
     groups = groups.checkpoint()
-    languages = groups.groupBy("g0").agg(*merged).select(F.col("g0").alias("language"), packed("wider"))
-    corpus = groups.groupBy(F.lit(0).alias("all")).agg(*merged).select("all", packed("widest"))
-    joined = (
-        groups.select("g0", "g1", F.lit(0).alias("all"), packed("own"))
-        .join(languages, F.col("g0").eqNullSafe(F.col("language")), "left")
-        .join(corpus, "all")
-    )
-    sketch = F.when(F.col("own.n") >= MIN_GROUP, F.col("own")).when(F.col("wider.n") >= MIN_GROUP, F.col("wider")).otherwise(F.col("widest"))
+    # One row for the whole corpus, as literals for the groups that need it.
+    corpus = {} if groups.isEmpty() else groups.agg(*merged).select(*(_highest(F.col(n), s).alias(n) for n, s in MEASURES.items())).first().asDict()
+    languages = groups.groupBy("g0").agg(*merged).select(F.col("g0").alias("language"), F.struct("n", *MEASURES).alias("wider"))
+    joined = groups.join(languages, F.col("g0").eqNullSafe(F.col("language")), "left")
 
     def highest(name: str, slack: float) -> Column:
-        low, high = (F.kll_sketch_get_quantile_double(F.col("sketch")[name], F.lit(q)) for q in (0.25, 0.75))
-        return (high + WIDTHS * (high - low) + slack).alias(name)
+        own = F.when(F.col("n") >= MIN_GROUP, _highest(F.col(name), slack))
+        wider = own.when(F.col("wider.n") >= MIN_GROUP, _highest(F.col("wider")[name], slack))
+        return wider.otherwise(F.lit(corpus.get(name)).cast("double")).alias(name)
 
-    return joined.select("g0", "g1", sketch.alias("sketch")).select("g0", "g1", *(highest(n, s) for n, s in MEASURES.items()))
+    return joined.select("g0", "g1", *(highest(n, s) for n, s in MEASURES.items()))
 
 
 def _within(docs: DataFrame, limits: DataFrame, text: Column, group_cols: tuple[str, str]) -> tuple[DataFrame, Column]:
