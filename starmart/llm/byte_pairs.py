@@ -75,7 +75,8 @@ def encoded(text: Column, vocabulary: str | None = None) -> Column:
         np.cumsum([len(i) // 4 for i in ids], out=ends[1:])
         return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), np.int32)))
 
-    return F.arrow_udf(encode, "array<int>")(F.coalesce(text, F.lit("")))
+    # Left deterministic, Spark would encode anew for every use of the ids.
+    return F.arrow_udf(encode, "array<int>").asNondeterministic()(F.coalesce(text, F.lit("")))
 
 
 def decoded(ids: Column, vocabulary: str | None = None) -> Column:
