@@ -87,7 +87,10 @@ def decoded(ids: Column, vocabulary: str | None = None) -> Column:
 
     def decode(lists: pa.Array) -> pa.Array:
         codec = _codec(vocabulary_path(vocabulary, VOCABULARY))
-        return pa.array([None if i is None else codec.decode(i) for i in lists.to_pylist()], pa.string())
+        ids = lists.flatten().to_numpy(zero_copy_only=False)
+        ends = np.cumsum(lists.value_lengths().fill_null(0).to_numpy())
+        texts = [codec.decode(part.tolist()) for part in np.split(ids, ends[:-1])] if len(lists) else []
+        return pa.array([t if known else None for t, known in zip(texts, lists.is_valid().to_pylist())], pa.string())
 
     return F.arrow_udf(decode, "string")(ids)
 

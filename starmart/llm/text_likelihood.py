@@ -31,7 +31,7 @@ FREQUENT_WORDS = 65_536
 CLASSES = 24
 FEATURES = 8192
 ROUNDS = 3
-RATE = 0.2
+RATE = 0.1
 # Sum of squared gradients that every feature starts with; rare features then move little.
 CAUTION = 10.0
 BATCH = 4096
