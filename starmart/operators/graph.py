@@ -20,7 +20,6 @@ def hop_distances(
     edges: DataFrame,
     src: str = "src",
     dst: str = "dst",
-    max_rounds: int = 10_000,
     partitions: int | None = None,
 ) -> DataFrame:
     """(origin, destination, min_legs) for every pair joined by a directed path.
@@ -53,7 +52,7 @@ def hop_distances(
     reached_rows = frontier.count()
     found = reached_rows
     legs = 1
-    while found and legs < max_rounds:
+    while found:
         reached = reduce(DataFrame.unionByName, [f for _, f in rounds])
         if reached_rows <= REACHED_BROADCAST_MAX_ROWS:
             reached = F.broadcast(reached)

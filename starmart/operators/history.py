@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starmart.sources.storage import is_complete, list_children, remove_own
+from starmart.sources.storage import is_complete, list_children, move_own, new_run_id, remove_own
 
 _EPOCH = datetime(1970, 1, 1)
 
@@ -130,7 +130,8 @@ class SnapshotHistory:
             return self.spark.createDataFrame([], schema)
         us = _micros(run)
         run_col, kind = F.col("run"), F.col("kind")
-        keep = ((run_col <= F.lit(us)) & (kind == "closed")) | (
+        committed = [_micros(t) for t in self.applied_runs() if t <= run]
+        keep = (run_col.isin(committed) & (kind == "closed")) | (
             (run_col == F.lit(us)) & (kind == "open")
         )
         return self._stored().where(keep).select(*self.columns, "valid_from", "valid_to")
@@ -225,35 +226,33 @@ class SnapshotHistory:
             F.count_if(F.col("kind") == "closed").alias("closed"),
             F.count_if(is_open & (F.col("valid_from") < ts_literal(t))).alias("kept"),
         ).drop("__conflict")
-        target = f"{self.root}/run={_micros(t)}"
-        out.write.mode("overwrite").partitionBy("kind").parquet(target)
+        # Readers see the run only after its check: names that start with _ are not read.
+        pending = f"{self.root}/_pending-{new_run_id()}"
+        out.write.partitionBy("kind").parquet(pending)
         if self.validate and obs.get["conflicts"]:
-            remove_own(self.spark, target)
+            remove_own(self.spark, pending)
             raise ValueError(
                 f"extract at {t} has a NULL {self.key} or one {self.key} with differing rows"
             )
+        move_own(self.spark, pending, f"{self.root}/run={_micros(t)}")
         metrics = obs.get
         return {name: int(metrics[name]) for name in ("opened", "closed", "kept")}
 
     def replay(self, extracts: DataFrame, ts_col: str = "extract_ts") -> list[datetime]:
-        """Apply, in time order, every extract later than the last applied run.
+        """Apply, in time order, every extract that is not applied yet.
 
         ``extracts`` holds many full extracts told apart by ``ts_col``.  Returns the run
         times applied now; already applied extracts are skipped, so a rerun or a resume
-        after a stop gives the same history.
+        after a stop gives the same history.  An extract that arrives after a later one was
+        applied is an error, since its changes can no longer take their place in time.
         """
+        known = set(self.applied_runs())
         times = sorted(
-            r[0] for r in extracts.select(ts_col).distinct().collect() if r[0] is not None
+            r[0] for r in extracts.select(ts_col).distinct().collect() if r[0] is not None and r[0] not in known
         )
-        last = self.last_applied()
-        applied = []
         for t in times:
-            if last is not None and t <= last:
-                continue
             self.apply(extracts.where(F.col(ts_col) == ts_literal(t)).drop(ts_col), t)
-            applied.append(t)
-            last = t
-        return applied
+        return times
 
 
 def valid_at(versions: DataFrame, t: Column) -> DataFrame:

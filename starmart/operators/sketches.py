@@ -3,28 +3,17 @@
 Distinct counts use Spark's HyperLogLog sketches and quantiles its Greenwald-Khanna
 summaries; both aggregate map-side, so a hot group costs one sketch per task.
 
-Frequent items use mergeable Misra-Gries summaries: each task keeps at most ``k``
-counters for its rows (pandas over Arrow batches), the summaries are merged with
-a small grouped sum, and the ``k`` best candidates are then counted exactly with a
-broadcast semi-join.  Every item more frequent than N/(k+1) is a candidate, so the
-top items are found without grouping the whole input by item.
+Frequent items use Spark's mergeable frequent-items sketch, so the input is never grouped
+by item as a whole.
 """
 
 from __future__ import annotations
 
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-# Misra-Gries counters kept per task and after merging.
-DEFAULT_COUNTERS = 2000
 
-# Ship this module's task functions by value, so executors need no starmart install.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+# Items a sketch tracks; the error of a count is about N / (0.75 * TRACKED_ITEMS).
+TRACKED_ITEMS = 20_000
 
 
 def approx_distinct(col: Column | str, lg_config_k: int = 14) -> Column:
@@ -42,52 +31,21 @@ def approx_quantiles(col: Column | str, probabilities: list[float], accuracy: in
     return F.percentile_approx(c, probabilities, accuracy)
 
 
-def _reduce(counts: pd.Series, k: int) -> pd.Series:
-    """Misra-Gries reduction to at most ``k`` counters."""
-    if len(counts) <= k:
-        return counts
-    cut = counts.nlargest(k + 1).iloc[-1]
-    reduced = counts - cut
-    return reduced[reduced > 0]
-
-
-def _summaries(cols: list[str], k: int):
-    def summarise(batches):
-        acc = None
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            counts = pdf.groupby(cols, dropna=False).size()
-            acc = counts if acc is None else acc.add(counts, fill_value=0)
-            if len(acc) > 4 * k:
-                acc = _reduce(acc, k)
-        if acc is not None:
-            acc = _reduce(acc, k)
-            yield acc.rename("mg_count").reset_index()
-
-    return summarise
-
-
-def frequent_items(df: DataFrame, cols: list[str], top: int, counters: int = DEFAULT_COUNTERS) -> DataFrame:
-    """The ``top`` most frequent combinations of ``cols`` with their exact counts.
+def frequent_items(df: DataFrame, cols: list[str], top: int, tracked: int = TRACKED_ITEMS) -> DataFrame:
+    """The ``top`` most frequent combinations of ``cols``, with estimated counts in ``count``.
 
-    Items with a frequency above N/(counters+1) are always candidates, so any item
-    that ranks in the true top ``top`` with such a frequency is found.
+    Counts come from a mergeable sketch of ``tracked`` items per task.  Where many items are
+    about equally frequent the sketch can drop them all; other items of ``df`` then fill the
+    places, with exact counts.  Fewer rows than ``top`` mean that no more items exist.
     """
-    schema = T.StructType(
-        [df.schema[c] for c in cols] + [T.StructField("mg_count", T.LongType(), False)]
-    )
-    summaries = df.select(*cols).mapInPandas(_summaries(cols, counters), schema)
-    candidates = (
-        summaries.groupBy(*cols)
-        .agg(F.sum("mg_count").alias("mg_count"))
-        .orderBy(F.col("mg_count").desc())
-        .limit(counters)
-        .select(*cols)
-    )
-    exact = (
-        df.join(F.broadcast(candidates), cols, "left_semi")
-        .groupBy(*cols)
-        .agg(F.count(F.lit(1)).alias("count"))
-    )
-    return exact.orderBy(F.col("count").desc(), *[F.col(c).asc() for c in cols]).limit(top)
+    key = F.to_json(F.struct(*cols), {"ignoreNullFields": "false"})
+    schema = ", ".join(f"`{c}` {df.schema[c].dataType.simpleString()}" for c in cols)
+    sketch = df.select(key.alias("item")).agg(F.expr(f"approx_top_k(item, {top}, {tracked})").alias("top"))
+    found = sketch.select(F.explode("top").alias("t")).select(F.from_json("t.item", schema).alias("item"), F.col("t.count").alias("count"))
+    found = found.select("item.*", "count").checkpoint()
+    short = top - found.count()
+    if short > 0:
+        others = df.select(*cols).join(F.broadcast(found), cols, "left_anti").distinct().limit(short).checkpoint()
+        counted = df.join(F.broadcast(others), cols, "left_semi").groupBy(*cols).agg(F.count(F.lit(1)).alias("count"))
+        found = found.unionByName(counted)
+    return found.orderBy(F.col("count").desc(), *[F.col(c).asc() for c in cols])

@@ -11,14 +11,14 @@ from starmart.functions.calendar import year_month
 from starmart.operators.graph import hop_distances
 from starmart.operators.sketches import approx_distinct, approx_quantiles, frequent_items
 from starmart.plans.warehouse import MONEY, TravelWarehouse
+from starmart.session import storage_root
 
 # Routes reported by the approximate top-routes job.
 TOP_ROUTES = 100
 # Quantile cut points of the segment scores (quintiles).
 SCORE_CUTS = [0.2, 0.4, 0.6, 0.8]
-# Days forecast after the last booked date, and weeks of history the forecast uses.
+# Days forecast after the last booked date.
 FORECAST_DAYS = 28
-FORECAST_HISTORY_WEEKS = 8
 
 
 def approx_distinct_customers_by_airline_month(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -51,10 +51,11 @@ def approx_price_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def approx_top_routes(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The hundred most booked directed airport pairs, found from Misra-Gries summaries."""
+    """The hundred most booked directed airport pairs, with counts from a frequent-items sketch."""
     lines = TravelWarehouse(spark, source_dir).raw.flight_bookings.where(
         F.col("airport_src").isNotNull() & F.col("airport_dst").isNotNull()
     )
+    storage_root(spark)
     top = frequent_items(lines, ["airport_src", "airport_dst"], TOP_ROUTES)
     return top.select("airport_src", "airport_dst", F.col("count").cast("bigint").alias("bookings"))
 
@@ -172,17 +173,18 @@ def daily_service_counts(w: TravelWarehouse) -> DataFrame:
 
 
 def forecast_daily_bookings(
-    daily: DataFrame, cutoff: date, horizon: int = FORECAST_DAYS, history_weeks: int = FORECAST_HISTORY_WEEKS
+    daily: DataFrame, cutoff: date, horizon: int = FORECAST_DAYS
 ) -> DataFrame:
     """Seasonal forecast of daily bookings per service for the ``horizon`` days after ``cutoff``.
 
-    Each weekday's forecast is its mean over the last ``history_weeks`` weeks up to
-    ``cutoff`` (days without bookings count as 0), scaled by the ratio of the most
-    recent four weeks to the history's mean (clipped to [0.5, 2]).  The interval is
-    the mean plus or minus 1.96 standard deviations of that weekday's history.
+    Each weekday's forecast is its mean over all days up to ``cutoff`` (days without
+    bookings count as 0), scaled by the ratio of the most recent four weeks to the
+    history's mean.  The interval is the forecast plus or minus 1.96 standard deviations of
+    that weekday's history, scaled alike.
     """
-    days = history_weeks * 7
-    start = F.date_sub(F.lit(cutoff), days - 1)
+    daily = daily.where(F.col("service_date") <= F.lit(cutoff))
+    first = daily.agg(F.min("service_date")).first()[0] or cutoff
+    start = F.lit(first)
     services = daily.select("service_type_name").distinct()
     spine = services.select(
         "service_type_name",
@@ -206,7 +208,7 @@ def forecast_daily_bookings(
     ).select(
         "service_type_name",
         "amount_per_booking",
-        F.when(F.col("mean_all") > 0, F.least(F.greatest(F.col("mean_recent") / F.col("mean_all"), F.lit(0.5)), F.lit(2.0)))
+        F.when(F.col("mean_all") > 0, F.col("mean_recent") / F.col("mean_all"))
         .otherwise(F.lit(1.0))
         .alias("trend"),
     )
@@ -219,7 +221,7 @@ def forecast_daily_bookings(
     ).withColumn("dow", F.dayofweek("forecast_date"))
     f = future.join(profile, ["service_type_name", "dow"], "left").join(level, "service_type_name", "left")
     point = F.coalesce(F.col("mean"), F.lit(0.0)) * F.coalesce(F.col("trend"), F.lit(1.0))
-    spread = 1.96 * F.coalesce(F.col("sd"), F.lit(0.0))
+    spread = 1.96 * F.coalesce(F.col("sd"), F.lit(0.0)) * F.coalesce(F.col("trend"), F.lit(1.0))
     return f.select(
         "service_type_name",
         "forecast_date",
@@ -234,7 +236,8 @@ def forecast_daily_bookings(
 def booking_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily flight and hotel booking forecast for the days after the last booked date."""
     w = TravelWarehouse(spark, source_dir)
-    daily = daily_service_counts(w)
+    storage_root(spark)
+    daily = daily_service_counts(w).checkpoint()
     last = daily.agg(F.max("service_date")).first()[0]
     if last is None:
         last = date(1970, 1, 1)

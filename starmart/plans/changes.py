@@ -2,12 +2,14 @@
 
 The merged table is computed as (base lines without changed keys) + (winning
 inserts and updates), and written as a new committed run, so rerunning with the
-same feed writes the same table.  The incremental summary rewrites only the year
-partitions holding dates that changed lines touched, before or after the change.
+same feed writes the same table.  The incremental summary stores new rows only for dates
+that changed lines touched, before or after the change; readers take the newest row.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +24,7 @@ from starmart.plans.warehouse import (
     stage,
 )
 from starmart.sources.schemas import FLIGHT_BOOKINGS, FLIGHT_LINE_KEY
-from starmart.sources.storage import new_run_id, publish, read_current, remove_own
+from starmart.sources.storage import list_children, new_run_id, publish, read_current
 
 # Distinct dates are bounded by the calendar span of the bookings.
 TOUCHED_DATES_MAX_ROWS = 100_000
@@ -87,61 +89,63 @@ def touched_dates(base: DataFrame, winners: DataFrame) -> DataFrame:
     return before.unionByName(after).distinct()
 
 
-def _write_partitioned(summary: DataFrame, path: str, dynamic: bool = False) -> None:
-    """Write the summary with one file per (service, year) partition.
+SUMMARY_COLUMNS = ["date_key", "service_type_key", "total_bookings", "total_booking_amount"]
+SUMMARY_SCHEMA = "date_key int, service_type_key string, total_bookings int, total_booking_amount decimal(18,2)"
 
-    With ``dynamic``, only the partitions present in ``summary`` are replaced.
-    """
-    parts = ["service_type_key", "year_key"]
-    writer = summary.repartition(*parts).write.mode("overwrite").partitionBy(*parts)
-    if dynamic:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path)
 
+def append_summary(summary: DataFrame, table_path: str, version: int) -> None:
+    """Add the rows of one refresh to the stored summary; earlier rows keep their files."""
+    summary.select(*SUMMARY_COLUMNS).write.parquet(f"{table_path}/version={version}")
 
-def _with_year(summary: DataFrame) -> DataFrame:
-    return summary.withColumn("year_key", F.floor(F.col("date_key") / 10000).cast("int"))
+
+def current_summary(spark: SparkSession, table_path: str) -> DataFrame:
+    """The newest row per date and service; a date left without bookings has no row."""
+    # Each version folder has its own schema, so a version without rows is fine too.
+    versions = sorted(int(n[8:]) for n in list_children(spark, table_path) if n.startswith("version="))
+    rows = reduce(
+        DataFrame.unionByName,
+        [
+            spark.read.schema(SUMMARY_SCHEMA).parquet(f"{table_path}/version={v}").withColumn("version", F.lit(v))
+            for v in versions
+        ],
+    )
+    newest = F.max_by(F.struct("total_bookings", "total_booking_amount"), "version").alias("newest")
+    return (
+        rows.groupBy("date_key", "service_type_key").agg(newest)
+        .select("date_key", "service_type_key", "newest.*")
+        .where(F.col("total_bookings") > 0)
+    )
 
 
 def refresh_daily_summary(
-    spark: SparkSession, table_path: str, merged: DataFrame, dates: DataFrame, staging_path: str
+    spark: SparkSession, table_path: str, merged: DataFrame, dates: DataFrame, version: int
 ) -> None:
-    """Rewrite the flight rows of ``dates`` in the stored summary at ``table_path``.
+    """Store new flight rows of ``dates``, recomputed from the ``merged`` lines, as ``version``.
 
-    The new rows of every touched year (other dates copied, touched dates
-    recomputed from ``merged``) are first written to ``staging_path``; then only
-    those year partitions of the table are replaced (dynamic partition overwrite).
-    Untouched years keep their files.  NULL dates are matched null-safely.
+    A date that lost all its flight lines gets a row of zero bookings, which hides its
+    earlier row.  Rows of other dates and of hotel stays are neither read nor written.
+    NULL dates are matched null-safely.
     """
-    stored = spark.read.parquet(table_path)
     touched = bounded_broadcast(dates, TOUCHED_DATES_MAX_ROWS)
-    years = touched.select(F.floor(F.col("date_key") / 10000).cast("int").alias("year_key")).distinct()
-    in_years = stored.join(years, stored["year_key"].eqNullSafe(years["year_key"]), "left_semi")
-    kept = in_years.join(
-        touched,
-        in_years["date_key"].eqNullSafe(touched["date_key"])
-        & (in_years["service_type_key"] == F.lit(FLIGHT_SERVICE_KEY)),
-        "left_anti",
-    )
     lines = flight_measures(stage(merged, "flight_bookings"))
     lines = lines.join(touched, lines["date_key"].eqNullSafe(touched["date_key"]), "left_semi")
-    fresh = _with_year(service_totals(lines, FLIGHT_SERVICE_KEY))
-    kept.unionByName(fresh).write.mode("overwrite").parquet(staging_path)
-    _write_partitioned(spark.read.parquet(staging_path), table_path, dynamic=True)
-    remove_own(spark, staging_path)
+    fresh = service_totals(lines, FLIGHT_SERVICE_KEY)
+    emptied = dates.join(fresh, dates["date_key"].eqNullSafe(fresh["date_key"]), "left_anti").select(
+        "date_key",
+        F.lit(FLIGHT_SERVICE_KEY).alias("service_type_key"),
+        F.lit(0).alias("total_bookings"),
+        F.lit(0).cast(fresh.schema["total_booking_amount"].dataType).alias("total_booking_amount"),
+    )
+    append_summary(fresh.select(*SUMMARY_COLUMNS).unionByName(emptied), table_path, version)
 
 
 def incremental_daily_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily summary refreshed after the merge, recomputing only dates the changes touch."""
     feed = ChangeFeed(spark, source_dir)
-    w = feed.w
-    run = f"{feed.root}/incremental/{new_run_id()}"
-    table = f"{run}/fct_daily_booking_summary"
-    _write_partitioned(_with_year(w.fct_daily_booking_summary), table)
+    table = f"{feed.root}/incremental/{new_run_id()}/fct_daily_booking_summary"
+    append_summary(feed.w.fct_daily_booking_summary, table, 0)
     winners = feed.winners()
-    dates = touched_dates(feed.base, winners)
+    dates = touched_dates(feed.base, winners).checkpoint()
     merged = apply_winners(feed.base, winners, FLIGHT_LINE_KEY)
-    refresh_daily_summary(spark, table, merged, dates, f"{run}/_staging")
-    return spark.read.parquet(table).select(
-        "date_key", "service_type_key", "total_bookings", "total_booking_amount"
-    )
+    refresh_daily_summary(spark, table, merged, dates, 1)
+    return current_summary(spark, table)

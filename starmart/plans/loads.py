@@ -53,11 +53,11 @@ def append_load(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def replace_booking_tables(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rewrite both raw booking tables with the input's own schema."""
+    """Rewrite both raw booking tables with the columns and types that the input has."""
     w = TravelWarehouse(spark, source_dir)
     rows = replace_tables(
         spark,
         f"{w.state_root}/raw_replace",
-        {"flight_bookings": w.raw.flight_bookings, "hotel_bookings": w.raw.hotel_bookings},
+        {name: spark.read.parquet(w.raw.path(name)) for name in ("flight_bookings", "hotel_bookings")},
     )
     return spark.createDataFrame(rows, "table_name string, row_count bigint, column_count int")

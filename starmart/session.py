@@ -78,9 +78,9 @@ def input_bytes(spark: SparkSession, paths: list[str]) -> int:
     return total
 
 
-def shuffle_partitions_for(size: int, cores: int, partition_bytes: int = PARTITION_BYTES, maximum: int = 100_000) -> int:
+def shuffle_partitions_for(size: int, cores: int, partition_bytes: int = PARTITION_BYTES) -> int:
     """Shuffle partitions so each holds about ``partition_bytes`` of input, at least one per core."""
-    return max(cores, min(maximum, -(-size // partition_bytes)))
+    return max(cores, -(-size // partition_bytes))
 
 
 def tune_for_input(spark: SparkSession, paths: list[str]) -> int:

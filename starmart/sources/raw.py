@@ -37,8 +37,14 @@ class RawTables:
 
 
 def read_declared(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read one raw Parquet table with the schema declared for ``name``."""
+    """Read one raw Parquet table with the schema declared for ``name``.
+
+    A declared column that the files lack is an error; it would otherwise read as NULL.
+    """
     schema = RAW_SCHEMAS[name]
+    missing = sorted(set(schema.fieldNames()) - set(spark.read.parquet(path).columns))
+    if missing:
+        raise ValueError(f"{name} lacks the columns {', '.join(missing)}")
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 

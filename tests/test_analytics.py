@@ -8,6 +8,7 @@ from datetime import timedelta
 
 from pyspark.sql import functions as F
 
+from starmart.operators.sketches import frequent_items
 from starmart.plans import analytics
 from starmart.plans.warehouse import TravelWarehouse
 from tests.oracle import duck
@@ -58,6 +59,14 @@ def test_price_percentiles_rank_bounds(spark, sf_medium):
             assert distance <= 0.01 * n
 
 
+def test_equally_frequent_items_fill_all_places(spark):
+    pairs = spark.range(60_000).select((F.col("id") % 300).alias("a"), F.floor(F.col("id") / 300).alias("b"))
+    got = frequent_items(pairs, ["a", "b"], 100, tracked=1000).collect()
+    assert len({(r.a, r.b) for r in got}) == 100
+    assert all(abs(r["count"] - 1) <= 60 for r in got)
+    assert len(frequent_items(pairs.limit(7), ["a", "b"], 100).collect()) == 7
+
+
 def test_top_routes_bounds(spark, sf_medium):
     got = analytics.approx_top_routes(spark, sf_medium).collect()
     exact = {

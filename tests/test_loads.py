@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import os
 import shutil
 import tempfile
@@ -10,9 +11,11 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
+from starmart.functions.calendar import date_key
 from starmart.plans import changes, loads, marts
 from starmart.plans.warehouse import TravelWarehouse
 from starmart.sources.loads import append_by_name
+from starmart.sources.raw import read_declared
 from starmart.sources.storage import NAMESPACE_CONF
 
 
@@ -93,27 +96,45 @@ def test_merge_rerun_changes_nothing(spark, sf_small, fresh_state):
     assert first.exceptAll(second).count() == 0 and second.exceptAll(first).count() == 0
 
 
-def test_incremental_refresh_leaves_untouched_partitions(spark, sf_small, fresh_state):
+def test_incremental_refresh_handles_emptied_dates(spark, sf_small, fresh_state):
     feed = changes.ChangeFeed(spark, sf_small)
     table = tempfile.mkdtemp(prefix="summary-") + "/summary"
-    changes._write_partitioned(changes._with_year(feed.w.fct_daily_booking_summary), table)
-    stored = spark.read.parquet(table)
-    rows_before = stored.count()
-    year = stored.where(F.col("year_key").isNotNull()).agg(F.min("year_key")).first()[0]
-    one_date = stored.where(F.col("year_key") == year).select("date_key").limit(1)
-    files_before = {
-        p: os.path.getmtime(os.path.join(root, p))
-        for root, _, names in os.walk(table) for p in names if p.endswith(".parquet")
-    }
-    changes.refresh_daily_summary(spark, table, feed.base, one_date, table + "_staging")
-    files_after = {
-        p: os.path.getmtime(os.path.join(root, p))
-        for root, _, names in os.walk(table) for p in names if p.endswith(".parquet")
-    }
-    untouched = [p for p in files_before if p in files_after]
-    assert untouched, "partitions of other years must keep their files"
-    assert all(files_before[p] == files_after[p] for p in untouched)
-    assert spark.read.parquet(table).count() == rows_before
+    changes.append_summary(feed.w.fct_daily_booking_summary, table, 0)
+    files = {f: os.path.getmtime(f) for f in glob.glob(f"{table}/**/*.parquet", recursive=True)}
+    # Every line of 2024 and every line without a date goes.
+    gone = F.col("departure_date").isNull() | (F.year("departure_date") == 2024)
+    dates = feed.base.where(gone).select(date_key("departure_date").alias("date_key")).distinct()
+    merged = feed.base.where(~gone)
+    changes.refresh_daily_summary(spark, table, merged, dates, 1)
+    got = changes.current_summary(spark, table)
+    before = feed.w.fct_daily_booking_summary.select(*got.columns)
+    flight = F.col("service_type_key") == changes.FLIGHT_SERVICE_KEY
+    lost = flight & (F.col("date_key").isNull() | F.floor(F.col("date_key") / 10000).eqNullSafe(2024))
+    expected = before.where(~lost)
+    assert before.where(lost).count() > 0
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+    assert all(os.path.getmtime(f) == t for f, t in files.items())
+
+
+def test_incremental_summary_of_empty_tables(spark, sf_small, fresh_state):
+    feed = changes.ChangeFeed(spark, sf_small)
+    table = tempfile.mkdtemp(prefix="summary-") + "/summary"
+    changes.append_summary(feed.w.fct_daily_booking_summary.limit(0), table, 0)
+    assert changes.current_summary(spark, table).count() == 0
+
+
+def test_missing_column_fails_by_name(spark, sf_small, tmp_path):
+    spark.read.parquet(f"{sf_small}/airlines.parquet").drop("alias").write.parquet(f"{tmp_path}/airlines.parquet")
+    with pytest.raises(ValueError, match="airlines lacks the columns alias"):
+        read_declared(spark, f"{tmp_path}/airlines.parquet", "airlines")
+
+
+def test_replace_keeps_the_schema_of_the_input(spark, sf_small, tmp_path, fresh_state):
+    for name in ("flight_bookings", "hotel_bookings"):
+        rows = spark.read.parquet(f"{sf_small}/{name}.parquet")
+        rows.withColumn("price", F.col("price").cast("string")).withColumn("extra", F.lit(1)).write.parquet(f"{tmp_path}/{name}.parquet")
+    counts = {r.table_name: r.column_count for r in loads.replace_booking_tables(spark, str(tmp_path)).collect()}
+    assert counts == {"flight_bookings": 14, "hotel_bookings": 8}
 
 
 def test_second_build_gives_the_same_marts(spark, sf_small, fresh_state):

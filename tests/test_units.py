@@ -198,6 +198,9 @@ def test_replay_skips_applied_extracts(spark, tmp_path):
     first = sorted(map(repr, store.versions().collect()))
     assert store.replay(extracts) == []
     assert sorted(map(repr, store.versions().collect())) == first
+    late = extracts.limit(1).withColumn("extract_ts", F.lit(dt.datetime(2022, 6, 1)).cast("timestamp_ntz"))
+    with pytest.raises(ValueError, match="not later than the last applied run"):
+        store.replay(extracts.unionByName(late))
 
 
 def test_overlap_and_duplicate_checks_catch_planted_defects(spark):
@@ -281,7 +284,7 @@ def test_shuffle_partitions_follow_input_size():
 
     assert shuffle_partitions_for(0, 8) == 8
     assert shuffle_partitions_for(100 * PARTITION_BYTES + 1, 8) == 101
-    assert shuffle_partitions_for(10**15, 8) == 100_000
+    assert shuffle_partitions_for(10**15, 8) == 7_450_581
 
 
 def test_quality_report_source_and_staging_counts(spark, sf_small):
