@@ -23,7 +23,7 @@ from starmart.llm.splitting import SPACED_WORDS, split_words
 
 VOCABULARY = "byte_bpe_50k.json"
 # Distinct words a worker remembers, the latest used; it encodes others again.
-MAX_WORDS = 400_000
+MAX_WORDS = 200_000
 
 
 def vocabulary_path(path: str | None, name: str) -> str:
@@ -52,15 +52,17 @@ class _Codec:
     def _plain(self, text: str) -> bytes:
         return b"".join(map(self.word, split_words(text, SPACED_WORDS)))
 
-    def decode(self, ids: list[int]) -> str:
-        return b"".join(map(self.automaton.labels.__getitem__, ids)).decode("utf-8", "replace")
-
 
 @lru_cache(maxsize=2)
 def _codec(path: str) -> _Codec:
     return _Codec(path)
 
 
+@lru_cache(maxsize=2)
+def _labels(path: str) -> list[bytes]:
+    return MergeAutomaton.load(path).labels
+
+
 def encoded(text: Column, vocabulary: str | None = None) -> Column:
     """Token ids of ``text`` as an array of integers; a null text counts as empty.
 
@@ -70,10 +72,12 @@ def encoded(text: Column, vocabulary: str | None = None) -> Column:
 
     def encode(texts: pa.Array) -> pa.Array:
         codec = _codec(vocabulary_path(vocabulary, VOCABULARY))
-        ids = [codec.encode(t) for t in texts.to_pylist()]
-        ends = np.zeros(len(ids) + 1, np.int32)
-        np.cumsum([len(i) // 4 for i in ids], out=ends[1:])
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), np.int32)))
+        # One text at a time goes into one buffer, so a batch is held only once.
+        ids, ends = bytearray(), [0]
+        for text in texts:
+            ids += codec.encode(text.as_py())
+            ends.append(len(ids) // 4)
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(ids, np.int32)))
 
     # Left deterministic, Spark would encode anew for every use of the ids.
     return F.arrow_udf(encode, "array<int>").asNondeterministic()(F.coalesce(text, F.lit("")))
@@ -86,10 +90,10 @@ def decoded(ids: Column, vocabulary: str | None = None) -> Column:
     """
 
     def decode(lists: pa.Array) -> pa.Array:
-        codec = _codec(vocabulary_path(vocabulary, VOCABULARY))
+        label = _labels(vocabulary_path(vocabulary, VOCABULARY)).__getitem__
         ids = lists.flatten().to_numpy(zero_copy_only=False)
         ends = np.cumsum(lists.value_lengths().fill_null(0).to_numpy())
-        texts = [codec.decode(part.tolist()) for part in np.split(ids, ends[:-1])] if len(lists) else []
+        texts = [b"".join(map(label, part.tolist())).decode("utf-8", "replace") for part in np.split(ids, ends[:-1])] if len(lists) else []
         return pa.array([t if known else None for t, known in zip(texts, lists.is_valid().to_pylist())], pa.string())
 
     return F.arrow_udf(decode, "string")(ids)

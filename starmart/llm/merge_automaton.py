@@ -18,7 +18,7 @@ from itertools import count
 
 _NEVER = 1 << 60
 # Cells of the transition table kept at once; beyond that the table starts anew.
-MAX_CELLS = 2_000_000
+MAX_CELLS = 400_000
 # Stands for the end-of-word mark of vocabularies that have one; no UTF-8 text holds it.
 WORD_END = b"\xff"
 
