@@ -7,9 +7,9 @@ a repeated id in a dimension can never multiply fact rows.
 
 Broadcast is only hinted for a dimension proven small by ``bounded_broadcast``;
 otherwise Spark plans a shuffle join, which adaptive execution may still turn into a
-broadcast from measured sizes.  In a shuffle join, rows with a NULL id are spread
-over many reducers by a second join key, and adaptive skew handling splits the
-partition of a hot id (a dominant carrier or customer) into several tasks.
+broadcast from measured sizes.  In a shuffle join, adaptive skew handling splits the
+partition of a hot id (a dominant carrier or customer, or the rows without an id) into
+several tasks.
 """
 
 from __future__ import annotations
@@ -19,17 +19,6 @@ from pyspark.sql import functions as F
 
 # Row bound under which a dimension side is broadcast to every executor.
 BROADCAST_MAX_ROWS = 200_000
-# Reducers over which fact rows with a NULL id are spread in a shuffle join.
-NULL_SPREAD = 64
-
-
-def _null_salt(id_col: Column) -> Column:
-    """0 for a real id; for a NULL id, the input partition modulo ``NULL_SPREAD``.
-
-    Used as a second equi-join key: NULL ids match nothing either way, but without
-    it every NULL-id row would hash to the same reducer of a shuffle join.
-    """
-    return F.when(id_col.isNull(), F.pmod(F.spark_partition_id(), F.lit(NULL_SPREAD))).otherwise(F.lit(0))
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
@@ -67,14 +56,10 @@ def lookup_key(
     ``keys`` must have one row per id (see ``key_per_id``).
     """
     id_col, k = keys.columns
-    tmp_id, tmp_key, tmp_salt = f"__{out_col}_id", f"__{out_col}_key", f"__{out_col}_salt"
-    side = keys.select(F.col(id_col).alias(tmp_id), F.col(k).alias(tmp_key), F.lit(0).alias(tmp_salt))
-    f = fact.withColumn(f"{tmp_salt}_f", _null_salt(fact[fact_col]))
-    cond = (f[fact_col] == side[tmp_id]) & (f[f"{tmp_salt}_f"] == side[tmp_salt])
-    joined = f.join(side, cond, "left")
-    return joined.withColumn(out_col, F.coalesce(F.col(tmp_key), F.lit(unknown_key))).drop(
-        tmp_id, tmp_key, tmp_salt, f"{tmp_salt}_f"
-    )
+    tmp_id, tmp_key = f"__{out_col}_id", f"__{out_col}_key"
+    side = keys.select(F.col(id_col).alias(tmp_id), F.col(k).alias(tmp_key))
+    joined = fact.join(side, fact[fact_col] == side[tmp_id], "left")
+    return joined.withColumn(out_col, F.coalesce(F.col(tmp_key), F.lit(unknown_key))).drop(tmp_id, tmp_key)
 
 
 def lookup_as_of(
@@ -102,16 +87,13 @@ def lookup_as_of(
         F.col("valid_from").alias(tmp_from),
         F.col("valid_to").alias(tmp_to),
     )
-    tmp_salt = f"__{out_col}_salt"
-    side = side.withColumn(tmp_salt, F.lit(0))
-    f = fact.withColumn(tmp_at, at).withColumn(f"{tmp_salt}_f", _null_salt(fact[fact_col]))
+    f = fact.withColumn(tmp_at, at)
     cond = (
         (f[fact_col] == side[tmp_id])
-        & (f[f"{tmp_salt}_f"] == side[tmp_salt])
         & (side[tmp_from] <= f[tmp_at])
         & (side[tmp_to].isNull() | (f[tmp_at] < side[tmp_to]))
     )
     joined = f.join(side, cond, "left")
     return joined.withColumn(out_col, F.coalesce(F.col(tmp_key), F.lit(unknown_key))).drop(
-        tmp_id, tmp_key, tmp_from, tmp_to, tmp_at, tmp_salt, f"{tmp_salt}_f"
+        tmp_id, tmp_key, tmp_from, tmp_to, tmp_at
     )

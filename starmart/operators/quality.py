@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.operators.joins import bounded_broadcast
 
 
 def union_all(parts: list[DataFrame]) -> DataFrame:
@@ -55,25 +54,6 @@ def values_outside(df: DataFrame, column: str, accepted: list) -> DataFrame:
     )
 
 
-def orphans(
-    child: DataFrame, child_col: str, parent: DataFrame, parent_col: str, parent_max_rows: int | None = None
-) -> DataFrame:
-    """(value, occurrences) of non-NULL child values that no parent row holds.
-
-    The child side is counted per value first, so the anti-join shuffles one row per
-    distinct value; a parent proven small is broadcast.
-    """
-    counted = (
-        child.where(F.col(child_col).isNotNull())
-        .groupBy(F.col(child_col).alias("value"))
-        .agg(F.count(F.lit(1)).alias("occurrences"))
-    )
-    keys = parent.select(F.col(parent_col).alias("value")).where(F.col("value").isNotNull()).distinct()
-    if parent_max_rows is not None:
-        keys = bounded_broadcast(keys, parent_max_rows)
-    return counted.join(keys, "value", "left_anti")
-
-
 def _tagged_values(df: DataFrame, columns: list[str]) -> DataFrame:
     """(column_name, value) for every non-NULL value of ``columns``, values as text."""
     pairs = F.array(
@@ -154,11 +134,6 @@ def repeated_open_versions(dim: DataFrame, id_col: str) -> DataFrame:
     )
 
 
-def too_long(df: DataFrame, column: str, max_length: int) -> DataFrame:
-    """Rows whose text in ``column`` is longer than ``max_length`` characters."""
-    return df.where(F.length(F.col(column)) > max_length)
-
-
 def count_rows(df: DataFrame) -> DataFrame:
     """One-row frame holding the row count of ``df`` as ``failures``."""
     return df.agg(F.count(F.lit(1)).cast("bigint").alias("failures"))

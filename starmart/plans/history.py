@@ -26,6 +26,24 @@ def snap_hotel(spark: SparkSession, source_dir: str) -> DataFrame:
     return TravelWarehouse(spark, source_dir).snap_hotel
 
 
+def snapshot_single_extract(spark: SparkSession, source_dir: str, at: datetime | None = None) -> DataFrame:
+    """Versions that the customer extract taken at ``at`` (default: the latest) opened or closed.
+
+    Brings the stored history up to that extract.  One applied before is only reported; one
+    that arrives after a later extract was applied is an error.  An empty table gives no rows.
+    """
+    w = TravelWarehouse(spark, source_dir)
+    at = at or w.raw.customer_extracts.agg(F.max("extract_ts")).first()[0]
+    history = w.customer_history_until(at)
+    if at is None:
+        changed = history.where(F.lit(False))
+    else:
+        opened = (F.col("valid_from") == ts_literal(at)) & F.col("valid_to").isNull()
+        changed = history.where(opened | (F.col("valid_to") == ts_literal(at)))
+    event = F.when(F.col("valid_to").isNull(), "opened").otherwise("closed")
+    return changed.select(event.alias("event"), *CUSTOMER_COLUMNS, "valid_from", "valid_to")
+
+
 def current_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Open customer versions, the rows new bookings are attributed to."""
     return current_versions(TravelWarehouse(spark, source_dir).dim_customer)

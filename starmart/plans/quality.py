@@ -12,8 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators import quality as q
+from starmart.operators.cleaning import clean_project
+from starmart.operators.drift import extract_changes
 from starmart.operators.history import current_versions
-from starmart.plans.warehouse import TravelWarehouse, staged_column
+from starmart.plans.warehouse import STAGING_COLUMNS, STAGING_TEXT, TravelWarehouse, staged_column
+from starmart.sources.raw import RawTables
 
 # Accepted travel classes (exact, case-sensitive).
 TRAVEL_CLASSES = ["economy", "business", "first"]
@@ -21,7 +24,6 @@ TRAVEL_CLASSES = ["economy", "business", "first"]
 SERVICE_TYPE_NAMES = ["flight", "hotel"]
 # Limit on the source's flight text columns.
 FLIGHT_TEXT_MAX_LENGTH = 32
-REFERENCE_MAX_ROWS = 200_000
 
 # Required columns per raw table (source layer), as declared by the source.
 SOURCE_NOT_NULL = [
@@ -68,7 +70,6 @@ PRIMARY_KEYS = [
     ("hotel_bookings", ["trip_id"]),
 ]
 FLIGHT_TEXT_COLUMNS = ["flight_number", "aircraft_id", "flight_duration", "travel_class", "seat_number"]
-GROWING_TABLES = {"customers", "hotel", "flight_bookings", "hotel_bookings"}
 
 
 def _grouped_null_counts(tables: dict[str, DataFrame], pairs: list[tuple[str, str]]) -> DataFrame:
@@ -444,3 +445,18 @@ def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     w = TravelWarehouse(spark, source_dir)
     run_id, _ = build_warehouse(spark, source_dir, run_quality=True)
     return spark.read.parquet(f"{w.state_root}/build/runs/{run_id}/quality_report")
+
+
+def extract_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ids and values that changed in each customer and hotel extract since the one before.
+
+    A partial or broken extract stands out here before it closes live history.
+    """
+    raw = RawTables(spark, source_dir)
+    changes = []
+    for table, master, key in (("customer_extracts", "customers", "customer_id"), ("hotel_extracts", "hotel", "hotel_id")):
+        rows = clean_project(raw.table(table), ["extract_ts", *STAGING_COLUMNS[master]], STAGING_TEXT[master])
+        changes.append(extract_changes(rows, key).withColumn("table_name", F.lit(table)))
+    return changes[0].unionByName(changes[1]).select(
+        "table_name", "extract_ts", "column_name", "ids", "added_ids", "removed_ids", "null_values", "changed_values"
+    )

@@ -10,7 +10,7 @@ reuses the aggregate's hash partitioning.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.calendar import age_in_years, year_month
@@ -363,3 +363,46 @@ def hotel_stay_profile(spark: SparkSession, source_dir: str) -> DataFrame:
         (F.col("breakfast_stays") / F.col("stays")).alias("breakfast_share"),
         "total_booking_amount",
     )
+
+
+def customer_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of the customers who first travelled in a month that travel again, per later month.
+
+    A customer travels in every month with a flight or a hotel stay of theirs.
+    """
+    raw = TravelWarehouse(spark, source_dir).raw
+    flights = raw.flight_bookings.select("customer_id", F.trunc("departure_date", "month").alias("month"))
+    stays = raw.hotel_bookings.select("customer_id", F.trunc("check_in_date", "month").alias("month"))
+    travels = flights.unionByName(stays).where(F.col("customer_id").isNotNull() & F.col("month").isNotNull())
+    # A customer's months are as few as the calendar's, and repeats go before the shuffle.
+    months = travels.groupBy("customer_id").agg(F.collect_set("month").alias("months"))
+    active = months.select(F.array_min("months").alias("first"), F.explode("months").alias("month"))
+    counts = active.groupBy(
+        year_month("first").alias("cohort_month"),
+        F.months_between("month", "first").cast("int").alias("months_after"),
+    ).agg(F.count(F.lit(1)).alias("active_customers"))
+    cohort = F.max(F.when(F.col("months_after") == 0, F.col("active_customers"))).over(Window.partitionBy("cohort_month"))
+    return counts.withColumn("cohort_customers", cohort).select(
+        "cohort_month",
+        "months_after",
+        "cohort_customers",
+        "active_customers",
+        (F.col("active_customers") / F.col("cohort_customers")).alias("retention"),
+    )
+
+
+def hotel_night_occupancy(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stays in house and value earned per hotel and night; a stay's price is spread evenly.
+
+    Stays without both dates, or that end on or before their first day, cover no night.
+    """
+    stays = TravelWarehouse(spark, source_dir).raw.hotel_bookings
+    nights = F.date_diff("check_out_date", "check_in_date")
+    covered = stays.where(nights > 0).select(
+        "hotel_id",
+        (F.coalesce("price", F.lit(0)) / nights).alias("amount"),
+        F.explode(F.sequence("check_in_date", F.date_sub("check_out_date", 1))).alias("night_date"),
+    )
+    return covered.groupBy("hotel_id", "night_date").agg(
+        F.count(F.lit(1)).alias("occupied_stays"), F.sum("amount").alias("night_amount")
+    )

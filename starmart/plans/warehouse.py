@@ -29,7 +29,7 @@ from starmart.operators.dimensions import (
     type1_dimension,
     type2_dimension,
 )
-from starmart.operators.history import SnapshotHistory
+from starmart.operators.history import SnapshotHistory, ts_literal
 from starmart.operators.joins import bounded_broadcast, key_per_id, lookup_key
 from starmart.sources.raw import RawTables
 from starmart.sources.schemas import CUSTOMERS, HOTEL
@@ -175,6 +175,19 @@ class TravelWarehouse:
         store.replay(extracts)
         return store.versions()
 
+    def customer_history_until(self, at: datetime | None) -> DataFrame:
+        """Customer history as the extract taken at ``at`` left it; later extracts play no part."""
+        store = self.customer_store()
+        if at is None:
+            return store.versions()
+        extracts = clean_project(
+            self.raw.customer_extracts, ["extract_ts", *CUSTOMER_COLUMNS], STAGING_TEXT["customers"]
+        )
+        store.replay(extracts.where(F.col("extract_ts") <= ts_literal(at)))
+        if at not in store.applied_runs():
+            raise ValueError(f"there is no customer extract at {at}")
+        return store.versions(at)
+
     def apply_customer_extract(self, extract: DataFrame, t: datetime) -> dict[str, int]:
         """Apply one newly arrived full customer extract (raw columns) as the run at ``t``."""
         rows = clean_project(extract, CUSTOMER_COLUMNS, STAGING_TEXT["customers"])

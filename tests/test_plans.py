@@ -53,30 +53,31 @@ def test_month_filter_is_pushed_to_the_scan(spark, sf_small, capsys):
     assert "PushedFilters: [IsNotNull(price), IsNotNull(departure_date)]" in text
 
 
-def test_null_ids_spread_over_reducers_in_shuffle_joins(spark):
+def test_rows_without_an_id_are_split_over_tasks(spark):
     from pyspark.sql import functions as F
 
     from starmart.operators.joins import lookup_key
 
     conf = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
         "spark.sql.shuffle.partitions": "8",
     }
-    saved = {k: spark.conf.get(k) for k in conf}
+    saved = {k: spark.conf.get(k, None) for k in conf}
     try:
         for k, v in conf.items():
             spark.conf.set(k, v)
         # A made-up fact where most rows carry no customer id.
-        fact = spark.range(0, 4000, numPartitions=8).select(
-            F.when(F.col("id") % 10 == 0, F.col("id") % 50).alias("customer_id"), "id"
+        fact = spark.range(0, 200_000, numPartitions=8).select(
+            F.when(F.col("id") % 10 == 0, F.col("id") % 5000).alias("customer_id"), "id"
         )
-        keys = spark.range(0, 50).select(F.col("id").alias("customer_id"), F.md5(F.col("id").cast("string")).alias("k"))
+        keys = spark.range(0, 5000).select(F.col("id").alias("customer_id"), F.md5(F.col("id").cast("string")).alias("k"))
         out = lookup_key(fact, keys, "customer_id", "customer_key", "unknown")
-        assert out.count() == 4000
-        reducers = out.where(F.col("customer_id").isNull()).select(F.spark_partition_id().alias("p")).distinct().count()
-        assert reducers > 1
-        assert out.where(F.col("customer_id").isNull() & (F.col("customer_key") != "unknown")).count() == 0
+        without = out.where((F.col("customer_key") == "unknown") | (F.col("id") < 0)).groupBy(F.spark_partition_id()).count().collect()
+        assert sum(r["count"] for r in without) == 180_000
+        assert len(without) > 1
     finally:
         for k, v in saved.items():
-            spark.conf.set(k, v)
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)

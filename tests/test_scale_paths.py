@@ -5,7 +5,6 @@ from __future__ import annotations
 import pytest
 
 from starmart.operators import graph, joins
-from starmart.plans import quality
 from starmart.plans import changes, marts, reference_sql, reports, warehouse
 from starmart.plans.warehouse import TravelWarehouse
 from tests.oracle import assert_same, duck
@@ -29,7 +28,6 @@ def no_broadcast(spark, monkeypatch):
     for module, name in [
         (joins, "BROADCAST_MAX_ROWS"),
         (warehouse, "REFERENCE_DIM_MAX_ROWS"),
-        (quality, "REFERENCE_MAX_ROWS"),
         (graph, "EDGE_BROADCAST_MAX_ROWS"),
         (changes, "TOUCHED_DATES_MAX_ROWS"),
         (marts, "CALENDAR_MAX_ROWS"),
