@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm.merge_automaton import MergeAutomaton
+from starmart.llm.merge_automaton import MergeAutomaton, arc_labels, read_vocabulary
 from starmart.llm.splitting import SPACED_WORDS, split_words
 
 VOCABULARY = "byte_bpe_50k.json"
@@ -60,7 +60,8 @@ def _codec(path: str) -> _Codec:
 
 @lru_cache(maxsize=2)
 def _labels(path: str) -> list[bytes]:
-    return MergeAutomaton.load(path).labels
+    vocabulary, _, suffix, special = read_vocabulary(path)
+    return arc_labels(vocabulary, suffix, special)
 
 
 def encoded(text: Column, vocabulary: str | None = None) -> Column:

@@ -31,21 +31,37 @@ def byte_characters() -> dict[str, int]:
     return {chr(b if b in visible else next(spare)): b for b in range(256)}
 
 
+def arc_labels(vocabulary: dict[str, int], suffix: str, special: dict[str, int]) -> list[bytes]:
+    """The bytes that each token stands for, by token id."""
+    to_byte = byte_characters()
+    labels = [b""] * (max([*vocabulary.values(), *special.values()]) + 1)
+    for token, i in vocabulary.items():
+        if token not in special:
+            closed = bool(suffix) and token.endswith(suffix)
+            body = token[: -len(suffix)] if closed else token
+            labels[i] = bytes(to_byte[c] for c in body) + (WORD_END if closed else b"")
+    for text, i in special.items():
+        labels[i] = text.encode()
+    return labels
+
+
+def read_vocabulary(path: str) -> tuple[dict[str, int], list, str, dict[str, int]]:
+    """Token ids, merges, end-of-word suffix and added strings of a tokenizers ``.json`` file."""
+    with open(path, encoding="utf-8") as file:
+        spec = json.load(file)
+    model = spec["model"]
+    special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+    return model["vocab"], model["merges"], model.get("end_of_word_suffix") or "", special
+
+
 class MergeAutomaton:
     """``labels`` holds each token's bytes; ``special`` maps added strings to their ids."""
 
     def __init__(self, vocabulary: dict[str, int], merges: list, suffix: str = "", special: dict[str, int] | None = None):
         self.special = special or {}
         self.closes = bool(suffix)
-        to_byte = byte_characters()
-
-        def spelled(token: str) -> bytes:
-            closed = self.closes and token.endswith(suffix)
-            body = token[: -len(suffix)] if closed else token
-            return bytes(to_byte[c] for c in body) + (WORD_END if closed else b"")
-
-        size = max([*vocabulary.values(), *self.special.values()]) + 1
-        self.labels = [b""] * size
+        self.labels = arc_labels(vocabulary, suffix, self.special)
+        size = len(self.labels)
         self._left, self._right, self._born = [-1] * size, [-1] * size, [-1] * size
         self._gadgets: dict[tuple[int, int], int] = {}
         self._cells: dict[tuple[int, int], bool] = {}
@@ -53,18 +69,14 @@ class MergeAutomaton:
         arcs = {}
         for token, i in vocabulary.items():
             if token not in merged and token not in self.special:
-                self.labels[i] = spelled(token)
                 if not self.closes or token != "ÿ":  # that byte marks the end of a word
                     arcs[self.labels[i]] = i
         for rank, (a, b) in enumerate(merges):
             u, v, uv = vocabulary[a], vocabulary[b], vocabulary[a + b]
-            self.labels[uv] = self.labels[u] + self.labels[v]
             if self._connects(u, v):
                 self._gadgets[u, v] = rank
                 self._left[uv], self._right[uv], self._born[uv] = u, v, rank
                 arcs[self.labels[uv]] = uv
-        for text, i in self.special.items():
-            self.labels[i] = text.encode()
         self._longest = max(map(len, arcs))
         # Every prefix of an arc's label, with the arc's token or -1 where no arc ends.
         self._arcs = {label[:k]: -1 for label in arcs for k in range(1, len(label))} | arcs
@@ -72,12 +84,8 @@ class MergeAutomaton:
     @classmethod
     def load(cls, path: str) -> MergeAutomaton:
         """Compile the merges of a tokenizers ``.json`` file."""
-        with open(path, encoding="utf-8") as file:
-            spec = json.load(file)
-        model = spec["model"]
-        merges = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
-        special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        return cls(model["vocab"], merges, model.get("end_of_word_suffix") or "", special)
+        vocabulary, merges, suffix, special = read_vocabulary(path)
+        return cls(vocabulary, [m.split(" ") if isinstance(m, str) else m for m in merges], suffix, special)
 
     def _connects(self, x: int, w: int) -> bool:
         """Whether ``w`` may follow ``x``, from the gadgets alone."""
