@@ -32,7 +32,9 @@ TOLERANCE = 12.0
 # Characters that count towards the score; more would make every score 0 or 1.
 SCORE_CHARACTERS = 50
 UNKNOWN = "und"
-CHUNK = 1 << 20
+# Characters and texts worked on at once, which bounds a worker's memory.
+CHUNK = 1 << 18
+TEXTS_AT_ONCE = 1000
 
 _START, _SPACE = 0, 32
 
@@ -222,8 +224,12 @@ def identified(model: LanguageModel | None, text: Column, spark: SparkSession) -
     if model is None:
         return F.struct(F.lit(UNKNOWN).alias("language"), F.lit(0.0).alias("score"), F.lit(False).alias("accepted"))
     shared = spark.sparkContext.broadcast(model)
-    predict = F.arrow_udf(lambda texts: shared.value.predict(texts.to_pylist()), "language string, score double, accepted boolean")
-    return predict(text)
+
+    def predict(texts: pa.Array) -> pa.Array:
+        parts = range(0, max(len(texts), 1), TEXTS_AT_ONCE)
+        return pa.concat_arrays([shared.value.predict(texts.slice(i, TEXTS_AT_ONCE).to_pylist()) for i in parts])
+
+    return F.arrow_udf(predict, "language string, score double, accepted boolean")(text)
 
 
 def keep_identified(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
