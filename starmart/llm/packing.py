@@ -90,7 +90,12 @@ class _Index:
 
     def neighbours(self, piece: np.ndarray, unused: np.ndarray) -> list[int]:
         """The unused pieces that score best against ``piece``, best first."""
-        at = np.searchsorted(self.terms, np.unique(piece))
+        asked = np.unique(piece)
+        at = np.minimum(np.searchsorted(self.terms, asked), len(self.terms) - 1)
+        # A piece carried over from another index may hold terms that this one lacks.
+        at = at[self.terms[at] == asked]
+        if not len(at):
+            return []
         if len(at) > QUERY_TERMS:
             at = at[np.argpartition(-self.idf[at], QUERY_TERMS)[:QUERY_TERMS]]
         rows = np.concatenate([np.arange(self.first[t], self.last[t]) for t in at])

@@ -81,6 +81,17 @@ def test_every_token_is_packed_once(docs, partitions):
     assert all(n <= 64 and n & (n - 1) == 0 for n in sequences.values())
 
 
+def test_a_seed_meets_an_index_without_its_terms(docs, monkeypatch):
+    packer = packing._Packer(64, 0)
+    carried = packer.pack([(0, np.arange(100, 130, dtype=np.uint32))], [])
+    packer.close(packer.pack([(1, np.arange(20, dtype=np.uint32))], carried))
+    assert sum(row[2] for row in packer.out) == 50
+    whole = packing.pack(docs.repartition(1), window=64).groupBy("doc_id").agg(F.sum("length")).collect()
+    monkeypatch.setattr(packing, "SHARD_TOKENS", 50)
+    parted = packing.pack(docs.repartition(1), window=64).groupBy("doc_id").agg(F.sum("length")).collect()
+    assert sorted(parted) == sorted(whole)
+
+
 def test_empty_table(docs):
     nothing = docs.where("false")
     assert packing.pack(nothing).count() == 0
