@@ -14,6 +14,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -26,9 +27,10 @@ WINDOW = 1024
 END_ID = 0
 # Tokens indexed at once; a partition with more gets several indexes, one after the other.
 SHARD_TOKENS = 8_000_000
-# A seed asks with its rarest terms and sees this many of the best neighbours.
-QUERY_TERMS = 16
+# Best neighbours looked at together: those that fit go in before one of them is cut.
 NEIGHBOURS = 8
+# A term in more than one of so many pieces is common.
+COMMON = 8
 K1, B = 1.2, 0.75
 
 PIECES = "start long, length long, token_ids binary, doc_tokens long, sequence_id long, offset long"
@@ -87,22 +89,34 @@ class _Index:
         saturation = K1 * (1 - B + B * lengths / lengths.mean())
         self.weight = np.repeat(self.idf, found_in) * often * (K1 + 1) / (often + saturation[self.piece])
         self.size = n
-
-    def neighbours(self, piece: np.ndarray, unused: np.ndarray) -> list[int]:
-        """The unused pieces that score best against ``piece``, best first."""
+        # Terms of many pieces also have their weights in full rows, which add up faster than lists.
+        common = np.flatnonzero(found_in > n / COMMON)
+        self.full_row = np.full(len(self.terms), -1)
+        self.full_row[common] = np.arange(len(common))
+        self.full = np.zeros((len(common), n), np.float32)
+        for row, t in zip(self.full, common):
+            row[self.piece[self.first[t] : self.last[t]]] = self.weight[self.first[t] : self.last[t]]
+
+    def related(self, piece: np.ndarray, unused: np.ndarray) -> Iterator[int]:
+        """The unused pieces that share a term with ``piece``, best score first."""
         asked = np.unique(piece)
         at = np.minimum(np.searchsorted(self.terms, asked), len(self.terms) - 1)
         # A piece carried over from another index may hold terms that this one lacks.
         at = at[self.terms[at] == asked]
-        if not len(at):
-            return []
-        if len(at) > QUERY_TERMS:
-            at = at[np.argpartition(-self.idf[at], QUERY_TERMS)[:QUERY_TERMS]]
-        rows = np.concatenate([np.arange(self.first[t], self.last[t]) for t in at])
-        scores = np.bincount(self.piece[rows], self.weight[rows], self.size) * unused
-        best = np.argpartition(-scores, NEIGHBOURS)[:NEIGHBOURS] if self.size > NEIGHBOURS else np.arange(self.size)
-        best = best[scores[best] > 0]
-        return best[np.lexsort((best, -scores[best]))].tolist()
+        full = self.full_row[at]
+        listed = at[full < 0]
+        rows = [slice(*span) for span in zip(self.first[listed].tolist(), self.last[listed].tolist())]
+        scores = np.zeros(self.size, np.float32)
+        if rows:
+            scores += np.bincount(np.concatenate([self.piece[r] for r in rows]), np.concatenate([self.weight[r] for r in rows]), self.size)
+        for row in full[full >= 0].tolist():
+            scores += self.full[row]
+        left, portion = np.flatnonzero((scores > 0) & unused), 4 * NEIGHBOURS
+        while len(left):
+            order = np.argpartition(-scores[left], portion) if len(left) > portion else np.arange(len(left))
+            best, left = left[order[:portion]], left[order[portion:]]
+            yield from best[np.lexsort((best, -scores[best]))].tolist()
+            portion *= 4
 
 
 class _Packer:
@@ -136,31 +150,35 @@ class _Packer:
         following = 0
         filled, room = carried, self.window - sum(len(p[2]) for p in carried)
         while True:
-            options = index.neighbours(filled[0][2], unused) if filled else []
-            # Whole pieces that fit, best first, then the best of the rest to close the window.
-            for i in options:
-                if len(pieces[i][2]) <= room:
-                    filled.append(pieces[i])
-                    room -= len(pieces[i][2])
-                    unused[i] = False
-            closing = next((i for i in options if unused[i]), None)
-            if room and closing is None:
-                while following < len(pieces) and not unused[following]:
-                    following += 1
-                if following == len(pieces):
-                    return filled
-                closing = following
+            options = index.related(filled[0][2], unused) if filled else iter(())
             rest: list[tuple] = []
-            if room:
+            while room:
+                # Whole pieces that fit, best first, then the best of the rest to close the window.
+                near = [*islice(options, NEIGHBOURS)]
+                for i in near:
+                    if len(pieces[i][2]) <= room:
+                        filled.append(pieces[i])
+                        room -= len(pieces[i][2])
+                        unused[i] = False
+                closing = next((i for i in near if unused[i]), None)
+                if not room or near and closing is None:
+                    continue
+                if closing is None:
+                    # Nothing unused is like the seed; the next piece in order becomes another one.
+                    while following < len(pieces) and not unused[following]:
+                        following += 1
+                    if following == len(pieces):
+                        return filled
+                    closing = following
+                    options = index.related(pieces[closing][2], unused)
                 row, start, ids, total = pieces[closing]
                 unused[closing] = False
                 filled.append((row, start, ids[:room], total))
                 if len(ids) > room:
                     rest = [(row, start + room, ids[room:], total)]
                 room -= len(filled[-1][2])
-            if not room:
-                self.emit(filled)
-                filled, room = rest, self.window - sum(len(p[2]) for p in rest)
+            self.emit(filled)
+            filled, room = rest, self.window - sum(len(p[2]) for p in rest)
 
     def close(self, parts: list[tuple]) -> None:
         """Cut the last parts into sequences whose lengths are powers of two."""

@@ -92,6 +92,38 @@ def test_a_seed_meets_an_index_without_its_terms(docs, monkeypatch):
     assert sorted(parted) == sorted(whole)
 
 
+def test_neighbours_are_scored_over_all_terms():
+    source = np.random.default_rng(3)
+    pieces = [np.minimum(source.zipf(1.3, source.integers(20, 200)), 900).astype(np.uint32) for _ in range(150)]
+    held = [set(p.tolist()) for p in pieces]
+    mean = np.mean([len(p) for p in pieces])
+
+    def score(seed, piece):
+        total = 0.0
+        for term in held[seed] & held[piece]:
+            found_in, often = sum(term in h for h in held), np.count_nonzero(pieces[piece] == term)
+            saturation = packing.K1 * (1 - packing.B + packing.B * len(pieces[piece]) / mean)
+            total += np.log1p((len(pieces) - found_in + 0.5) / (found_in + 0.5)) * often * (packing.K1 + 1) / (often + saturation)
+        return total
+
+    index = packing._Index(pieces)
+    for seed in range(0, 150, 30):
+        scores = np.array([score(seed, i) for i in range(150)])
+        found = [*index.related(pieces[seed], np.ones(150, bool))]
+        assert sorted(found) == np.flatnonzero(scores).tolist()
+        assert np.allclose(scores[found], -np.sort(-scores[found]), rtol=1e-5)
+
+
+def test_a_window_of_short_documents_stays_on_its_subject():
+    packer = packing._Packer(64, 0)
+    # Two subjects take turns; sixteen documents of four tokens fill a window.
+    packer.pack([(i, np.array([10 + i % 2, 20 + i % 2, 30 + i, 0], np.uint32)) for i in range(32)], [])
+    subjects = {}
+    for row, *_, sequence, _ in packer.out:
+        subjects.setdefault(sequence, set()).add(row % 2)
+    assert sorted(map(sorted, subjects.values())) == [[0], [1]]
+
+
 def test_empty_table(docs):
     nothing = docs.where("false")
     assert packing.pack(nothing).count() == 0
