@@ -24,14 +24,13 @@ from starmart.functions.calendar import date_key
 from starmart.operators.changes import VALID_OPS, apply_winners, latest_per_key, one_per_change, split_changes
 from starmart.operators.joins import bounded_broadcast
 from starmart.plans.warehouse import MONEY
+from starmart.session import storage_root
 from starmart.sources.schemas import FLIGHT_BOOKING_CHANGES, FLIGHT_BOOKINGS, FLIGHT_LINE_KEY
 from starmart.sources.storage import is_complete, list_children, path_exists
 
 # Keys of one micro-batch are broadcast when at most this many.
 BATCH_KEYS_MAX_ROWS = 1_000_000
-# Change ids per block of the parallel running maximum.
-LATENESS_BLOCK = 1 << 16
-# A change is late when it is more than this many seconds behind the newest one received.
+# A change is late when it is more than this many seconds behind the newest one with a smaller id.
 LATE_AFTER_SECONDS = 3600
 
 
@@ -284,28 +283,26 @@ class StreamedHourlyCounts:
         )
 
 
-def lateness_by_day(changes: DataFrame, prior_max_changed_at=None) -> DataFrame:
+def lateness_by_day(changes: DataFrame) -> DataFrame:
     """Per day of ``changed_at``: changes, late changes and the largest lateness (seconds).
 
-    Lateness of a change is the newest ``changed_at`` among changes with a smaller
-    ``change_id`` (and ``prior_max_changed_at`` from earlier batches) minus its own.
-    The running maximum is computed in blocks of change ids: a window per block,
-    plus a running maximum over the block maxima, which number only the id span
-    divided by the block size.
+    ``changes`` has one row per ``change_id``.  Lateness of a change is the newest
+    ``changed_at`` among changes with a smaller ``change_id`` minus its own.  The running
+    maximum is computed inside even ranges of change ids; each range then takes over one
+    maximum from the ranges before it.
     """
-    rows = changes.select(
-        "change_id", "changed_at", F.floor(F.col("change_id") / LATENESS_BLOCK).alias("blk")
-    )
-    in_block = Window.partitionBy("blk").orderBy("change_id").rowsBetween(Window.unboundedPreceding, -1)
-    rows = rows.withColumn("prev_in_block", F.max("changed_at").over(in_block))
-    blocks = rows.groupBy("blk").agg(F.max("changed_at").alias("blk_max"))
-    over_blocks = Window.orderBy("blk").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.select("blk", F.max("blk_max").over(over_blocks).alias("before_blk"))
-    rows = rows.join(F.broadcast(blocks), "blk")
-    prior = F.lit(prior_max_changed_at).cast("timestamp_ntz") if prior_max_changed_at is not None else F.lit(None).cast("timestamp_ntz")
-    newest_before = F.greatest(F.col("prev_in_block"), F.col("before_blk"), prior)
+    storage_root(changes.sparkSession)
+    by_id = F.asc_nulls_last("change_id")
+    # Range borders come from a sample, so the ranges are stored before they are read twice.
+    rows = changes.repartitionByRange(by_id).withColumn("id_range", F.spark_partition_id()).checkpoint()
+    in_range = Window.partitionBy("id_range").orderBy(by_id).rowsBetween(Window.unboundedPreceding, -1)
+    over_ranges = Window.orderBy("id_range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = rows.groupBy("id_range").agg(F.max("changed_at").alias("range_max"))
+    ranges = ranges.select("id_range", F.max("range_max").over(over_ranges).alias("before_range"))
+    rows = rows.withColumn("before_in_range", F.max("changed_at").over(in_range)).join(F.broadcast(ranges), "id_range")
+    newest_before = F.greatest("before_in_range", "before_range")
     lateness = F.timestamp_diff("SECOND", F.col("changed_at"), newest_before)
-    scored = rows.select(F.to_date("changed_at").alias("change_date"), "change_id", lateness.alias("lateness"))
+    scored = rows.select(F.to_date("changed_at").alias("change_date"), lateness.alias("lateness"))
     return scored.groupBy("change_date").agg(
         F.count(F.lit(1)).alias("changes"),
         F.count_if(F.col("lateness") > LATE_AFTER_SECONDS).alias("late_changes"),
@@ -314,47 +311,23 @@ def lateness_by_day(changes: DataFrame, prior_max_changed_at=None) -> DataFrame:
 
 
 class StreamedLateness:
-    """How late changes arrive, per day, maintained batch by batch.
+    """How late changes arrive, per day, over everything received so far.
 
-    Arrival order is ``change_id`` order: a batch keeps the changes with an id above
-    every id already received (earlier copies are dropped) and carries the newest
-    ``changed_at`` seen so far into the next batch through a one-row state folder.
+    Lateness follows the order of ``change_id``, but files may arrive in any order.  A batch
+    therefore only stores its changes; reading the figures removes copies and compares.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.days_path = f"{self.root}/days"
-        self.state_path = f"{self.root}/state"
-
-    def _prior(self, batch_id: int):
-        state = _read_or_empty(
-            self.spark, self.state_path, "max_change_id bigint, max_changed_at timestamp_ntz, batch_id bigint"
-        ).where(F.col("batch_id") < batch_id)
-        row = state.agg(F.max("max_change_id"), F.max("max_changed_at")).first()
-        return row[0], row[1]
+        self.changes_path = f"{self.root}/changes"
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        max_id, max_ts = self._prior(batch_id)
-        changes = one_per_change(batch.select("change_id", "changed_at"))
-        if max_id is not None:
-            changes = changes.where(F.col("change_id") > F.lit(max_id))
-        lateness_by_day(changes, max_ts).write.mode("overwrite").parquet(f"{self.days_path}/batch_id={batch_id}")
-        changes.agg(
-            F.max("change_id").alias("max_change_id"), F.max("changed_at").alias("max_changed_at")
-        ).write.mode("overwrite").parquet(f"{self.state_path}/batch_id={batch_id}")
+        batch.select("change_id", "changed_at").write.mode("overwrite").parquet(f"{self.changes_path}/batch_id={batch_id}")
 
     def start(self, stream: DataFrame, available_now: bool = True) -> StreamingQuery:
         return _run(stream.writeStream.foreachBatch(self.write_batch), f"{self.root}/_checkpoint", available_now)
 
     def days(self) -> DataFrame:
-        rows = _read_or_empty(
-            self.spark,
-            self.days_path,
-            "change_date date, changes bigint, late_changes bigint, max_lateness_seconds bigint, batch_id bigint",
-        )
-        return rows.groupBy("change_date").agg(
-            F.sum("changes").cast("bigint").alias("changes"),
-            F.sum("late_changes").cast("bigint").alias("late_changes"),
-            F.max("max_lateness_seconds").cast("bigint").alias("max_lateness_seconds"),
-        )
+        received = _read_or_empty(self.spark, self.changes_path, "change_id bigint, changed_at timestamp_ntz, batch_id bigint")
+        return lateness_by_day(received.groupBy("change_id").agg(F.min("changed_at").alias("changed_at")))

@@ -107,6 +107,13 @@ def test_lateness_survives_restart(spark, sf_small, feed_parts):
     assert_same(late.days(), sf_small, reference_sql("stream_late_changes", "starmart.streaming"))
 
 
+def test_lateness_counts_a_delayed_file(spark, sf_small, feed_parts):
+    paths, live = feed_parts
+    late = StreamedLateness(spark, tempfile.mkdtemp(prefix="delayed-"))
+    _run_in_two_sessions(spark, late, paths[::-1], live)
+    assert_same(late.days(), sf_small, reference_sql("stream_late_changes", "starmart.streaming"))
+
+
 def test_feed_split_keeps_every_row(sf_small):
     folder = tempfile.mkdtemp(prefix="feed-check-")
     paths = _split_feed(sf_small, folder)
