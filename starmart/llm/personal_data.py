@@ -4,13 +4,14 @@ Addresses and numbers follow fixed patterns; they are the protected entities.  A
 reveal an entity too, such as a name that stands next to one e-mail address and nowhere else.
 How strongly it does is estimated from the whole corpus: the pointwise mutual information of
 word and entity, as a share of all the information that naming the entity would give.  Words
-above a threshold are removed wherever they stand near that entity; entities give way to the
-name of their kind.
+that stand beside an entity somewhere and are above a threshold are removed from every text
+that holds the entity, wherever they stand in it; entities give way to the name of their kind.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -26,10 +27,13 @@ TERM = KINDS.index("term")
 # Words looked at on either side of an entity, and the shortest word that can reveal one.
 WINDOW_WORDS = 5
 MIN_LETTERS = 4
-# A word reveals an entity from this share of the entity's information on, if the two meet in
-# so many different texts.
+# A word reveals an entity from this share of the entity's information on.
 DISCLOSURE = 0.8
-MIN_TEXTS = 3
+# Occurrences that every word is given besides its own, spread like the whole corpus; they
+# hold back words that were seen too rarely to tell.
+PRIOR = 1.0
+# Marks that do not tell words apart.
+MARKS = ".,;:!?\"'()[]<>…‘’“”„«»¿¡"
 # Texts with revealing words that may be broadcast; beyond that Spark joins by shuffle.
 MAX_BROADCAST_TEXTS = 200_000
 
@@ -41,6 +45,8 @@ _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _NOT_DIGITS = re.compile("[^0-9]")
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
+_NO_MARKS = str.maketrans("", "", MARKS)
+
 _SPAN = "struct<start:int,kind:int,end:int>"
 
 
@@ -87,51 +93,71 @@ def _entity_spans(text: Column) -> Column:
     return F.arrow_udf(find, f"array<{_SPAN}>")(F.coalesce(text, F.lit("")))
 
 
-def _neighbours(texts: DataFrame) -> DataFrame:
-    """Words near entities: ``text_key``, ``entity`` and ``word`` (hashes), ``start``, ``end``."""
+def _words_with_entities(texts: DataFrame) -> DataFrame:
+    """The words of each text that holds entities: ``text_key``, ``word`` (hash), ``places`` and
+    the ``entities`` (hashes) next to one of those places.
+
+    A row with a null ``word`` lists all entities of the text, with its length in ``tokens``.
+    """
 
-    def near(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fields = ["text_key", "entity", "word", "start", "end"]
-        types = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32()]
+    def meet(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        places = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
+        types = {"text_key": pa.int64(), "word": pa.int64(), "tokens": pa.int64(), "places": places, "entities": pa.list_(pa.int64())}
         for batch in batches:
             rows = []
             for key, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 spans = entities(text)
+                if not spans:
+                    continue
+                runs = [m.span() for m in _WORD.finditer(text)]
+                starts, ends = [s for s, _ in runs], [e for _, e in runs]
+                near: dict[int, set[int]] = {}
+                within: set[int] = set()
+                held = set()
                 for start, _, end in spans:
                     entity = word_hash(text[start:end])
-                    reach = 16 * WINDOW_WORDS
-                    # Words cut by the window's edge are left out.
-                    low = max(0, start - reach)
-                    before = [m for m in _WORD.finditer(text, low, start) if m.end() < start and (m.start() > low or low == 0)]
-                    high = min(len(text), end + reach)
-                    after = [m for m in _WORD.finditer(text, end, high) if m.start() > end and (m.end() < high or high == len(text))]
-                    for m in before[-WINDOW_WORDS:] + after[:WINDOW_WORDS]:
-                        letters = sum(map(str.isalpha, m[0]))
-                        if letters >= MIN_LETTERS and not any(s < m.end() and m.start() < e for s, _, e in spans):
-                            rows.append((key, entity, word_hash(m[0]), m.start(), m.end()))
-            columns = [*zip(*rows)] or [[]] * len(fields)
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], fields)
-
-    return texts.mapInArrow(near, "text_key long, entity long, word long, start int, end int")
+                    held.add(entity)
+                    first, last = bisect_right(ends, start), bisect_left(starts, end)
+                    within.update(range(first, last))
+                    for k in (*range(max(0, first - WINDOW_WORDS), first), *range(last, min(len(runs), last + WINDOW_WORDS))):
+                        near.setdefault(k, set()).add(entity)
+                rows.append((key, None, len(runs) + 1, None, [*held]))
+                found: dict[int, tuple[list, set]] = {}
+                for k, (start, end) in enumerate(runs):
+                    run = text[start:end]
+                    if k not in within and sum(map(str.isalpha, run)) >= MIN_LETTERS:
+                        at, beside = found.setdefault(word_hash(run.translate(_NO_MARKS)), ([], set()))
+                        start += len(run) - len(run.lstrip(MARKS))
+                        at.append({"start": start, "end": end - len(run) + len(run.rstrip(MARKS))})
+                        beside |= near.get(k, set())
+                rows += [(key, word, None, at, [*beside]) for word, (at, beside) in found.items()]
+            columns = [*zip(*rows)] or [[]] * len(types)
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types.values())], [*types])
+
+    return texts.mapInArrow(meet, "text_key long, word long, tokens long, places array<struct<start:int,end:int>>, entities array<long>")
 
 
 def revealing_words(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """Where words reveal a nearby entity: ``text_key`` (hash of the text) and ``terms`` (spans)."""
+    """Where words reveal an entity of their text: ``text_key`` (hash of the text) and ``terms`` (spans)."""
     storage_root(docs.sparkSession)
     texts = docs.where(F.col(text_col).isNotNull()).select(F.xxhash64(text_col).alias("text_key"), F.col(text_col).alias("text"))
-    near = _neighbours(texts).checkpoint()
-    # Words and entities that meet in several different texts, and how often they meet.
-    met = near.groupBy("entity", "word", "text_key").count().groupBy("entity", "word")
-    pairs = met.agg(F.sum("count").alias("together"), F.count("*").alias("texts"))
-    known = near.select("entity", "text_key", "start").groupBy("entity").agg((F.count("*") / (2 * WINDOW_WORDS)).alias("n_entity"))
-    counts = word_counts(texts.select("text")).checkpoint()
+    met = _words_with_entities(texts).checkpoint()
+    words, held = met.where("word is not null"), met.where("word is null").select("text_key", "tokens", F.explode("entities").alias("entity"))
+    # How often a word occurs in texts where it stands beside the entity, and how often at all.
+    pairs = words.select("word", F.size("places").alias("times"), F.explode("entities").alias("entity"))
+    pairs = pairs.groupBy("entity", "word").agg(F.sum("times").alias("together"))
+    known = held.groupBy("entity").agg(F.sum("tokens").alias("around"))
+    counts = word_counts(texts.select(F.translate("text", MARKS, "").alias("text"))).checkpoint()
     total = F.lit(float(counts.agg(F.coalesce(F.sum("n"), F.lit(1))).first()[0]))
-    rated = pairs.where(F.col("texts") >= MIN_TEXTS).join(known, "entity").join(counts, "word")
-    entity_share = F.greatest("n_entity", F.lit(1.0)) / total
-    shared = F.log(F.col("together") / F.col("n") / entity_share) / -F.log(entity_share)
-    revealed = rated.where(shared >= DISCLOSURE).select("entity", "word").checkpoint()
-    spans = near.join(revealed, ["entity", "word"]).select("text_key", F.struct("start", F.lit(TERM).alias("kind"), "end").alias("span"))
-    return spans.distinct().groupBy("text_key").agg(F.collect_list("span").alias("terms"))
+    rated = pairs.join(known, "entity").join(counts, "word")
+    # The entity's share of the corpus, and of the word's occurrences.
+    share = F.least(F.col("around") / total, F.lit(1.0))
+    given = (F.col("together") + PRIOR * share) / (F.col("n") + PRIOR)
+    revealed = rated.where((share < 1) & (F.log(given / share) >= -DISCLOSURE * F.log(share))).select("entity", "word").checkpoint()
+    places = words.select("text_key", "word", "places").dropDuplicates(["text_key", "word"])
+    found = places.join(revealed, "word").join(held.select("text_key", "entity").distinct(), ["text_key", "entity"], "left_semi")
+    spans = found.select("text_key", F.explode("places").alias("at")).distinct()
+    return spans.groupBy("text_key").agg(F.collect_list(F.struct("at.start", F.lit(TERM).alias("kind"), "at.end")).alias("terms"))
 
 
 def personal_spans(docs: DataFrame, text_col: str = "text", into: str = "spans") -> DataFrame:

@@ -96,6 +96,17 @@ def test_words_that_reveal_an_entity(spark):
     assert texts[20] == rows[16][1] and texts[900] is None and texts[901] == ""
 
 
+def test_a_name_seen_in_one_text_reveals_its_entity(spark):
+    # Name and address are made up for the test.
+    filler = "about the list and from item " * 20
+    rows = [(1, f"note from Zebulon z@mail.example.com {filler}signed Zebulon, today"), (2, f"{filler}z@mail.example.com {filler}so zebulon.")]
+    rows += [(i, f"note today signed {filler}so") for i in range(10, 400)]
+    texts = {r.doc_id: r.text for r in personal_data.sanitise(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert texts[1] == f"note from  [email] {filler}signed , today"
+    assert texts[2] == f"{filler}[email] {filler}so ."
+    assert texts[20] == rows[12][1]
+
+
 @pytest.mark.parametrize("block", [4, 2048])
 def test_near_duplicates_equal_brute_force(spark, monkeypatch, block):
     monkeypatch.setattr(near_duplicates, "BLOCK", block)
