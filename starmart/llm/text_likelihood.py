@@ -119,10 +119,10 @@ def _improve(model: _Model, texts: DataFrame) -> _Model:
                     context = features[i : i + BATCH]
                     gradient = np.exp(start.class_logs(weights, context))
                     gradient[np.arange(len(context)), classes[i : i + BATCH]] -= 1
-                    # The kinds of features take turns, as in block coordinate descent.
-                    touched, step = _sums(context[:, i // BATCH % context.shape[1]], gradient)
-                    squares[touched] += (step * step).mean(axis=1)
-                    weights[touched] -= RATE * step / np.sqrt(squares[touched])[:, None]
+                    for kind in context.T:
+                        touched, step = _sums(kind, gradient)
+                        squares[touched] += (step * step).mean(axis=1)
+                        weights[touched] -= RATE * step / np.sqrt(squares[touched])[:, None]
         used = np.flatnonzero(seen)
         scaled = weights[used].astype(np.float64) * seen[used, None]
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(seen[used]), *map(pa.array, scaled.T.copy())], ["feature", "seen", *columns])

@@ -75,6 +75,16 @@ def test_likelihood(docs):
     assert all(r.train_tokens == 0 for r in text_likelihood.score_texts(docs, docs.where("false")).collect())
 
 
+def test_every_kind_of_feature_learns_from_a_small_group(docs):
+    training = docs.where("doc_id < 120").select("text").coalesce(1)
+    start = text_likelihood._start(text_likelihood.word_counts(training))
+    learned = text_likelihood._improve(start, training.limit(20))
+    _, hashes, sizes = next(text_likelihood.hashed_words([r.text for r in training.limit(20).collect()]))
+    _, _, features = start.contexts(hashes, sizes)
+    assert len(hashes) < text_likelihood.BATCH
+    assert all(np.abs(learned.weights[kind]).sum(axis=1).all() for kind in features.T)
+
+
 # The addresses and numbers below are made up for the test.
 @pytest.mark.parametrize(
     "text, kinds",
