@@ -246,10 +246,20 @@ def group_near_duplicates(
 
 
 def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
-    """The rows of ``docs`` with the smallest id of each near-duplicate group, one per id."""
-    groups = group_near_duplicates(docs, id_col, text_col, shingle_words, radius)
-    first = groups.where(F.col(id_col) == F.col("component_id")).select(F.col(id_col).alias("kept_id")).distinct()
-    return docs.join(first, docs[id_col] == F.col("kept_id"), "left_semi").dropDuplicates([id_col])
+    """One row of ``docs`` for each near-duplicate group: that with the smallest id, null ids last.
+
+    Rows that share an id, or have none, are told apart by their text.
+    """
+    storage_root(docs.sparkSession)
+    row_id, text_key = F.col(id_col), F.xxhash64(text_col)
+    marked = docs.select(row_id.alias("id"), text_key.alias("text_key"), fingerprint(F.col(text_col), shingle_words).alias("mark")).checkpoint()
+    # Groups are built over the fingerprints themselves, which are never null.
+    marks = marked.select("mark").distinct().select("mark", F.col("mark").alias("id")).checkpoint()
+    groups = connected(near_links(marks, radius)).withColumnRenamed("id", "mark")
+    rows = marked.join(groups, "mark", "left").groupBy(F.coalesce("component", "mark").alias("component"))
+    first = rows.agg(F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "text_key")).alias("kept")).select("kept").checkpoint()
+    same_row = row_id.eqNullSafe(F.col("kept.id")) & (text_key == F.col("kept.text_key"))
+    return docs.join(first, same_row, "left_semi").dropDuplicates([id_col, text_col])
 
 
 def document_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:

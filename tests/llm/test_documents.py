@@ -136,3 +136,10 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch, block):
     kept = near_duplicates.keep_one_of_each(docs.union(docs))
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(label))
     assert near_duplicates.group_near_duplicates(docs.where("false")).count() == 0
+
+
+def test_rows_without_an_id_of_their_own_are_kept(spark):
+    texts = [" ".join(f"{name}{k}" for k in range(60)) for name in ("a", "b", "c", "d")]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (8, texts[3]), (None, texts[2])]
+    kept = near_duplicates.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.text, r.doc_id) for r in kept) == [(texts[0], None), (texts[1], None), (texts[2], 7), (texts[3], 7)]
