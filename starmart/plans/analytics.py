@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.calendar import year_month
+from starmart.functions.text import clean_text
+from starmart.operators.estimates import category_features, estimated, number_features, season_features
 from starmart.operators.graph import hop_distances
 from starmart.operators.sketches import approx_distinct, approx_quantiles, frequent_items
 from starmart.plans.warehouse import MONEY, TravelWarehouse
@@ -19,6 +21,8 @@ TOP_ROUTES = 100
 SCORE_CUTS = [0.2, 0.4, 0.6, 0.8]
 # Days forecast after the last booked date.
 FORECAST_DAYS = 28
+# First departure date whose ticket prices are estimated; earlier ones are learned from.
+ESTIMATES_FROM = date(2025, 1, 1)
 
 
 def approx_distinct_customers_by_airline_month(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -242,3 +246,29 @@ def booking_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     if last is None:
         last = date(1970, 1, 1)
     return forecast_daily_bookings(daily, last)
+
+
+def flight_minutes(duration: Column) -> Column:
+    """Minutes of a flight duration such as ``2h 05m``; NULL if it has neither hours nor minutes."""
+    hours, minutes = (F.regexp_extract(duration, f"(\\d{{1,4}})\\s*{unit}", 1) for unit in "hm")
+    parts = [F.when(part != "", part.cast("int")) for part in (hours, minutes)]
+    return F.when(F.coalesce(*parts).isNotNull(), F.coalesce(parts[0], F.lit(0)) * 60 + F.coalesce(parts[1], F.lit(0)))
+
+
+def ticket_price_estimates(spark: SparkSession, source_dir: str, cutoff: date = ESTIMATES_FROM) -> DataFrame:
+    """What each flight ticket from ``cutoff`` on should cost, judging by tickets for earlier flights.
+
+    Every line departing on or after ``cutoff`` has an estimate, also one without a price or with
+    NULLs.  Prices of these lines play no part, so odd prices stand out beside their estimates.
+    """
+    lines = TravelWarehouse(spark, source_dir).raw.flight_bookings
+    earlier = lines.where((F.col("departure_date") < F.lit(cutoff)) & F.col("price").isNotNull())
+    features = {
+        **category_features(earlier, "class", F.lower(clean_text("travel_class"))),
+        **category_features(earlier, "carrier", F.col("airline_id")),
+        **number_features("minutes", flight_minutes(F.col("flight_duration"))),
+        **season_features("departure", F.col("departure_date")),
+    }
+    later = lines.where(F.col("departure_date") >= F.lit(cutoff))
+    columns = ["trip_id", "flight_number", "seat_number", "departure_date", "price"]
+    return estimated(later, earlier, "price", features, "predicted_price").select(*columns, "predicted_price")

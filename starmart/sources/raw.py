@@ -9,6 +9,7 @@ ranges over a numeric column.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from starmart.sources.schemas import RAW_SCHEMAS
 
@@ -36,6 +37,25 @@ class RawTables:
         raise AttributeError(name)
 
 
+def schema_faults(found: StructType, declared: StructType) -> list[str]:
+    """How ``found`` departs from ``declared``: columns that are missing, of another type, or extra."""
+    types = {f.name: f.dataType.simpleString() for f in found.fields}
+    faults = []
+    for field in declared.fields:
+        wanted, kind = field.dataType.simpleString(), types.pop(field.name, None)
+        if kind is None:
+            faults.append(f"{field.name} is missing")
+        elif kind != wanted:
+            faults.append(f"{field.name} is {kind} instead of {wanted}")
+    return faults + [f"{name} is not declared" for name in types]
+
+
+def require_declared(spark: SparkSession, path: str, name: str) -> None:
+    """Fail, naming every missing, retyped or extra column, unless ``path`` is a table as declared for ``name``."""
+    if faults := schema_faults(spark.read.parquet(path).schema, RAW_SCHEMAS[name]):
+        raise ValueError(f"{name} does not have its declared columns: {'; '.join(faults)}")
+
+
 def read_declared(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read one raw Parquet table with the schema declared for ``name``.
 
