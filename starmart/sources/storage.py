@@ -86,7 +86,7 @@ def source_fingerprint(*parts: str) -> str:
 
 
 # Version of the on-disk state layout; state written under another version is never read.
-STATE_LAYOUT = "starmart-v3"
+STATE_LAYOUT = "starmart-v4"
 # Session setting that separates independent sets of state under one storage root.
 NAMESPACE_CONF = "spark.starmart.stateNamespace"
 

@@ -1,13 +1,13 @@
 """Streaming upsert of the flight booking change feed, and figures derived from it.
 
-The stored flight table is kept *merge-on-read*: the base lines plus a change log.
-Each micro-batch appends its valid changes to ``log/batch_id=<n>`` and its
-rejected ones to ``quarantine/batch_id=<n>``; reading the table resolves, per line
-key, the winning change (latest ``changed_at``, then larger ``change_id``) over all
-logged batches.  A batch therefore writes only its own changes, never the whole
-table; a redelivered copy of a change resolves to the same winner, so it applies
-once; and a late change never overrides a later one.  Compaction folds the log
-into a winners table when it grows long.
+The stored flight table is kept *merge-on-read*: lines plus a change log.  The first start
+copies the lines into storage of its own, so the table no longer depends on the folder that they
+came from.  Each micro-batch appends its valid changes to ``log/batch_id=<n>`` and its rejected
+ones to ``quarantine/batch_id=<n>``; reading the table resolves, per line key, the winning change
+(latest ``changed_at``, then larger ``change_id``).  A batch therefore writes only its own
+changes, never the whole table; a redelivered copy of a change resolves to the same winner, so it
+applies once; and a late change never overrides a later one.  Compaction replaces the log by a
+table of the winners.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -26,20 +26,29 @@ from starmart.operators.joins import bounded_broadcast
 from starmart.plans.warehouse import MONEY
 from starmart.session import storage_root
 from starmart.sources.schemas import FLIGHT_BOOKING_CHANGES, FLIGHT_BOOKINGS, FLIGHT_LINE_KEY
-from starmart.sources.storage import is_complete, list_children, path_exists
+from starmart.sources.storage import is_complete, list_children, path_exists, remove_own, touch
 
 # Keys of one micro-batch are broadcast when at most this many.
 BATCH_KEYS_MAX_ROWS = 1_000_000
 # A change is late when it is more than this many seconds behind the newest one with a smaller id.
 LATE_AFTER_SECONDS = 3600
+# Lines per key bucket of the stored table, so that a bucket is read and written by few tasks.
+LINES_PER_BUCKET = 2_000_000
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: str | T.StructType) -> DataFrame:
+    """The Parquet files under ``path``, which may hold no rows, no files, or not exist."""
     if path_exists(spark, path):
-        return spark.read.parquet(path)
+        return spark.read.schema(schema).parquet(path)
     return spark.createDataFrame([], schema)
 
 
+def _content(df: DataFrame) -> list[F.Column]:
+    """Aggregates that tell whether two tables hold the same rows, in any order."""
+    row = F.xxhash64(*df.columns)
+    return [F.count("*").alias("rows"), F.bit_xor(row).alias("mixed"), F.sum(row.cast("decimal(38,0)")).alias("added")]
+
+
 @contextmanager
 def _session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     """Set a session setting while a stream starts; the stream keeps its own copy."""
@@ -66,46 +75,134 @@ def _run(query_builder, checkpoint: str, available_now: bool = True) -> Streamin
 class StreamedFlightTable:
     """The flight booking table kept upserted from a change stream under ``root``.
 
-    ``compact_every`` batches, the logged changes are folded into a *winners* table
-    (``compacted/upto=<batch>``): one row per line key holding its winning change,
-    deletes included, with ``changed_at`` and ``change_id`` kept so that a change
-    arriving later with an older time still loses.  Reads then resolve the newest
-    compaction plus the batches after it, so read cost follows the number of changed
-    keys, not the length of the feed.
+    The first start stores the ``base`` lines in folders by hash of their key; later starts, and
+    readers, use the stored lines and not ``base``.
+
+    Compaction, every ``compact_every`` batches or on request, replaces the logged changes by a
+    *winners* table (``compacted/upto=<batch>``): one row per line key holding its winning change,
+    deletes included, with ``changed_at`` and ``change_id`` kept so that a change arriving later
+    with an older time still loses.  Reads then resolve the newest compaction plus the batches
+    after it, so read cost follows the number of changed keys, not the length of the feed.  A
+    compaction counts once its marker stands in ``compacted/_commits``; one that stops before
+    that changes nothing for readers.
     """
 
     def __init__(self, spark: SparkSession, base: DataFrame, root: str, compact_every: int | None = None):
         self.spark = spark
         self.base = base
         self.root = root.rstrip("/")
+        self.lines_path = f"{self.root}/lines"
         self.log_path = f"{self.root}/log"
         self.quarantine_path = f"{self.root}/quarantine"
         self.compacted_path = f"{self.root}/compacted"
         self.checkpoint = f"{self.root}/_checkpoint"
         self.compact_every = compact_every
+        # Folders of changes written by this object, with the last batch that each holds.
+        self._written: dict[str, int] = {}
+
+    # -- stored lines ------------------------------------------------------------------
+    def _buckets(self) -> int | None:
+        """Number of key buckets of the stored lines; None before they are stored."""
+        names = [n for n in list_children(self.spark, self.lines_path) if is_complete(self.spark, f"{self.lines_path}/{n}")]
+        return int(names[0].removeprefix("buckets=")) if names else None
+
+    @staticmethod
+    def _bucket(buckets: int) -> F.Column:
+        return F.pmod(F.xxhash64(*FLIGHT_LINE_KEY), F.lit(buckets)).cast("int")
+
+    def store_lines(self) -> None:
+        """Copy the base lines into the table's own storage, unless an earlier start did."""
+        if self._buckets() is None:
+            buckets = 1 + self.base.count() // LINES_PER_BUCKET
+            lines = self.base.withColumn("bucket", self._bucket(buckets))
+            # Rebalancing splits a bucket that one often repeated key makes large.
+            lines = lines.hint("rebalance", "bucket")
+            lines.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.lines_path}/buckets={buckets}")
+
+    def lines(self, keys: DataFrame | None = None) -> DataFrame:
+        """The stored lines without any change; with ``keys``, theirs only, from the buckets that hold them."""
+        buckets = self._buckets()
+        if buckets is None:
+            lines = self.base
+        else:
+            schema = T.StructType([*FLIGHT_BOOKINGS.fields, T.StructField("bucket", T.IntegerType())])
+            lines = self.spark.read.schema(schema).parquet(f"{self.lines_path}/buckets={buckets}")
+            if keys is not None:
+                hit = [r[0] for r in keys.select(self._bucket(buckets)).distinct().collect()]
+                lines = lines.where(F.col("bucket").isin(hit))
+        lines = lines.select(*FLIGHT_BOOKINGS.fieldNames())
+        return lines if keys is None else lines.join(keys, FLIGHT_LINE_KEY, "left_semi")
 
     # -- writing ---------------------------------------------------------------------
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+    def log_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Store the valid and the rejected changes of one batch."""
         valid, rejected = split_changes(batch, FLIGHT_LINE_KEY)
-        valid.write.mode("overwrite").parquet(f"{self.log_path}/batch_id={batch_id}")
         rejected.select("change_id", "changed_at", "reason").write.mode("overwrite").parquet(
             f"{self.quarantine_path}/batch_id={batch_id}"
         )
-        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
-            self.compact(batch_id)
+        folder = f"{self.log_path}/batch_id={batch_id}"
+        valid.write.mode("overwrite").parquet(folder)
+        self._written[folder] = batch_id
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        if not self.is_folded(batch_id):
+            self.log_batch(batch, batch_id)
+            self.compact_if_due(batch_id)
 
     def start(self, stream: DataFrame, available_now: bool = True) -> StreamingQuery:
+        self.store_lines()
         return _run(stream.writeStream.foreachBatch(self.write_batch), self.checkpoint, available_now)
 
-    def compact(self, upto_batch: int) -> None:
-        """Fold every logged batch up to ``upto_batch`` into one winners table."""
-        winners = self.winners(upto_batch)
-        winners.write.mode("overwrite").parquet(f"{self.compacted_path}/upto={upto_batch}")
+    # -- compaction --------------------------------------------------------------------
+    def _compactions(self) -> list[int]:
+        """The last batch of every committed compaction, oldest first."""
+        return sorted(int(n) for n in list_children(self.spark, f"{self.compacted_path}/_commits") if n.isdigit())
+
+    def is_folded(self, batch_id: int) -> bool:
+        """True if a compaction holds the batch: it was finished, and its repetition adds nothing."""
+        return any(upto >= batch_id for upto in self._compactions())
+
+    def compact_if_due(self, batch_id: int) -> None:
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            self.compact(batch_id)
+
+    def compact(self, upto_batch: int | None = None) -> None:
+        """Replace the changes of every batch up to ``upto_batch`` (default: all) by their winners.
+
+        The stored winners are read back and compared before they take effect.  Of the changes
+        that they replace, those written by this object go at the next compaction, so a reader
+        that began before this one can finish.
+        """
+        if upto_batch is None:
+            upto_batch = max((int(n[9:]) for n in list_children(self.spark, self.log_path) if n.startswith("batch_id=")), default=-1)
+        if upto_batch < 0 or self.is_folded(upto_batch):
+            return
+        before = max(self._compactions(), default=-1)
+        folder = f"{self.compacted_path}/upto={upto_batch}"
+        winners, found = self.winners(upto_batch).select(*FLIGHT_BOOKING_CHANGES.fieldNames()), Observation()
+        winners.observe(found, *_content(winners)).write.mode("overwrite").parquet(folder)
+        stored = self._folded(upto_batch)
+        if stored.agg(*_content(stored)).first().asDict() != found.get:
+            raise RuntimeError(f"the table would read differently after compaction; {folder} stays unused")
+        touch(self.spark, f"{self.compacted_path}/_commits/{upto_batch}")
+        for path in [p for p, last in self._written.items() if last <= before and p != f"{self.compacted_path}/upto={before}"]:
+            remove_own(self.spark, path)
+            del self._written[path]
+        self._written[folder] = upto_batch
+
+    def _folded(self, upto_batch: int) -> DataFrame:
+        return self.spark.read.schema(FLIGHT_BOOKING_CHANGES).parquet(f"{self.compacted_path}/upto={upto_batch}")
 
     # -- reading ---------------------------------------------------------------------
-    def log(self) -> DataFrame:
+    def log(self, upto_batch: int | None = None) -> DataFrame:
+        """Changes of the batches that no compaction (of batches up to ``upto_batch``) has replaced."""
         schema = T.StructType([*FLIGHT_BOOKING_CHANGES.fields, T.StructField("batch_id", T.LongType())])
-        return _read_or_empty(self.spark, self.log_path, schema)
+        log = _read_or_empty(self.spark, self.log_path, schema)
+        log = log.where(F.col("batch_id") > max(self._compactions_upto(upto_batch), default=-1))
+        return log if upto_batch is None else log.where(F.col("batch_id") <= upto_batch)
+
+    def _compactions_upto(self, batch: int | None) -> list[int]:
+        return [u for u in self._compactions() if batch is None or u <= batch]
 
     def quarantine(self) -> DataFrame:
         rows = _read_or_empty(
@@ -115,33 +212,23 @@ class StreamedFlightTable:
         )
         return one_per_change(rows).select("change_id", "changed_at", "reason")
 
-    def _compaction_before(self, batch_id: int | None) -> int | None:
-        """The newest committed compaction covering only batches below ``batch_id``."""
-        done = [
-            int(name[len("upto="):])
-            for name in list_children(self.spark, self.compacted_path)
-            if name.startswith("upto=") and is_complete(self.spark, f"{self.compacted_path}/{name}")
-        ]
-        done = [u for u in done if batch_id is None or u < batch_id]
-        return max(done) if done else None
-
     def winners(self, upto_batch: int | None = None, keys: DataFrame | None = None) -> DataFrame:
         """Winning change per key over batches up to ``upto_batch`` (default: all)."""
-        log = self.log()
-        if upto_batch is not None:
-            log = log.where(F.col("batch_id") <= upto_batch)
-        compacted = self._compaction_before(None if upto_batch is None else upto_batch + 1)
-        changes = log.drop("batch_id")
-        if compacted is not None:
-            folded = self.spark.read.parquet(f"{self.compacted_path}/upto={compacted}")
-            changes = log.where(F.col("batch_id") > compacted).drop("batch_id").unionByName(folded)
+        changes = self.log(upto_batch).drop("batch_id")
+        compactions = self._compactions_upto(upto_batch)
+        if compactions:
+            folded = self._folded(compactions[-1])
+            batches = [int(n[9:]) for n in list_children(self.spark, self.log_path) if n.startswith("batch_id=")]
+            if keys is None and not any(b > compactions[-1] and (upto_batch is None or b <= upto_batch) for b in batches):
+                return folded
+            changes = changes.unionByName(folded)
         if keys is not None:
             changes = changes.join(keys, FLIGHT_LINE_KEY, "left_semi")
         return latest_per_key(changes, FLIGHT_LINE_KEY)
 
     def table(self) -> DataFrame:
-        """The upserted flight table: base lines resolved against every logged change."""
-        return apply_winners(self.base, self.winners(), FLIGHT_LINE_KEY).select(*FLIGHT_BOOKINGS.fieldNames())
+        """The upserted flight table: stored lines resolved against every change received."""
+        return apply_winners(self.lines(), self.winners(), FLIGHT_LINE_KEY).select(*FLIGHT_BOOKINGS.fieldNames())
 
 
 def _measures(lines: DataFrame, sign: int) -> DataFrame:
@@ -152,88 +239,61 @@ def _measures(lines: DataFrame, sign: int) -> DataFrame:
     )
 
 
+# Stored totals and differences, one row per date.
+DAILY_SCHEMA = "date_key int, bookings bigint, amount decimal(28,2)"
+
+
+def _by_date(measures: DataFrame) -> DataFrame:
+    """``measures`` summed up per date, typed as ``DAILY_SCHEMA``."""
+    amount = F.sum("amount").cast("decimal(28,2)")
+    return measures.groupBy("date_key").agg(F.sum("bookings").alias("bookings"), amount.alias("amount"))
+
+
 class StreamedDailyTotals:
     """Daily flight totals kept up to date while the change stream is merged.
 
     Each batch logs its changes (as ``StreamedFlightTable``) and stores, per
     departure date, the difference its changes make: the touched keys' lines after
-    the batch minus their lines before it.  Totals are the base totals plus every
-    stored difference, so a batch never rescans the whole table's totals.
-
-    The base lines a batch needs are found through an index written once per
-    stream: the base's key, date and price columns in ``index_buckets`` folders by
-    hash of the line key.  A batch reads only the folders its keys hash to.
+    the batch minus their lines before it.  Totals are the first lines' totals plus every
+    stored difference, so a batch never rescans the whole table's totals.  Of the stored
+    lines, a batch reads only the buckets that its keys hash to.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        base: DataFrame,
-        root: str,
-        compact_every: int | None = None,
-        index_buckets: int = 64,
-    ):
+    def __init__(self, spark: SparkSession, base: DataFrame, root: str, compact_every: int | None = None):
         self.flights = StreamedFlightTable(spark, base, root, compact_every)
         self.spark = spark
-        self.base = base
         self.root = root.rstrip("/")
         self.delta_path = f"{self.root}/deltas"
         self.base_totals_path = f"{self.root}/base_totals"
-        self.index_path = f"{self.root}/base_index"
-        self.index_buckets = index_buckets
-
-    def _bucket(self) -> F.Column:
-        return F.pmod(F.xxhash64(*FLIGHT_LINE_KEY), F.lit(self.index_buckets)).cast("int")
-
-    def _ensure_index(self) -> None:
-        if not path_exists(self.spark, f"{self.index_path}/_SUCCESS"):
-            cols = [*FLIGHT_LINE_KEY, "departure_date", "price"]
-            indexed = self.base.select(*cols).withColumn("bucket", self._bucket())
-            indexed.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(self.index_path)
-
-    def _base_lines(self, keys: DataFrame) -> DataFrame:
-        """Base lines (key, date, price) of ``keys``, read from the buckets they hash to."""
-        buckets = [r[0] for r in keys.select(self._bucket().alias("b")).distinct().collect()]
-        index = self.spark.read.parquet(self.index_path).where(F.col("bucket").isin(buckets))
-        return index.drop("bucket").join(keys, FLIGHT_LINE_KEY, "left_semi")
 
     def _ensure_base_totals(self) -> None:
-        if not path_exists(self.spark, f"{self.base_totals_path}/_SUCCESS"):
-            _measures(self.base, 1).groupBy("date_key").agg(
-                F.sum("bookings").alias("bookings"), F.sum("amount").alias("amount")
-            ).write.mode("overwrite").parquet(self.base_totals_path)
+        if not is_complete(self.spark, self.base_totals_path):
+            _by_date(_measures(self.flights.lines(), 1)).write.mode("overwrite").parquet(self.base_totals_path)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.flights.write_batch(batch, batch_id)
-        keys = self.spark.read.parquet(f"{self.flights.log_path}/batch_id={batch_id}").select(*FLIGHT_LINE_KEY).distinct()
+        if self.flights.is_folded(batch_id):
+            return
+        self.flights.log_batch(batch, batch_id)
+        keys = self.flights.log(batch_id).where(F.col("batch_id") == batch_id).select(*FLIGHT_LINE_KEY).distinct()
         keys = bounded_broadcast(keys, BATCH_KEYS_MAX_ROWS)
-        before_w = self.flights.winners(batch_id - 1, keys)
-        after_w = self.flights.winners(batch_id, keys)
-        base_k = self._base_lines(keys)
-        before = apply_winners(base_k, before_w, FLIGHT_LINE_KEY)
-        after = apply_winners(base_k, after_w, FLIGHT_LINE_KEY)
-        delta = (
-            _measures(after, 1)
-            .unionByName(_measures(before, -1))
-            .groupBy("date_key")
-            .agg(F.sum("bookings").alias("bookings"), F.sum("amount").alias("amount"))
-        )
+        lines = self.flights.lines(keys)
+        before = apply_winners(lines, self.flights.winners(batch_id - 1, keys), FLIGHT_LINE_KEY)
+        after = apply_winners(lines, self.flights.winners(batch_id, keys), FLIGHT_LINE_KEY)
+        delta = _by_date(_measures(after, 1).unionByName(_measures(before, -1)))
         delta.write.mode("overwrite").parquet(f"{self.delta_path}/batch_id={batch_id}")
+        # Last, since the lines before a repeated batch cannot be told once it is folded in.
+        self.flights.compact_if_due(batch_id)
 
     def start(self, stream: DataFrame, available_now: bool = True) -> StreamingQuery:
+        self.flights.store_lines()
         self._ensure_base_totals()
-        self._ensure_index()
         return _run(stream.writeStream.foreachBatch(self.write_batch), f"{self.root}/_checkpoint", available_now)
 
     def totals(self) -> DataFrame:
-        base = self.spark.read.parquet(self.base_totals_path)
-        deltas = _read_or_empty(
-            self.spark, self.delta_path, "date_key int, bookings bigint, amount decimal(28,2), batch_id bigint"
-        ).drop("batch_id")
+        base = self.spark.read.schema(DAILY_SCHEMA).parquet(self.base_totals_path)
+        deltas = _read_or_empty(self.spark, self.delta_path, f"{DAILY_SCHEMA}, batch_id bigint").drop("batch_id")
         return (
-            base.unionByName(deltas)
-            .groupBy("date_key")
-            .agg(F.sum("bookings").alias("bookings"), F.sum("amount").alias("amount"))
+            _by_date(base.unionByName(deltas))
             .where(F.col("bookings") > 0)
             .select(
                 "date_key",

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.plans.warehouse import TravelWarehouse
+from starmart.sources.schemas import FLIGHT_BOOKING_CHANGES
 from starmart.streaming.changes import (
     StreamedDailyTotals,
     StreamedFlightTable,
@@ -38,6 +39,18 @@ def stream_merge_flight_booking_changes(spark: SparkSession, source_dir: str) ->
     return table.table()
 
 
+def compact_streamed_flights(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream the feed into a change log, replace the log by one winning change per line, and return those.
+
+    Winning deletes are kept, so a change that arrives later can still lose against them.
+    """
+    w, root, feed = _setup(spark, source_dir, "compacted")
+    table = StreamedFlightTable(spark, w.raw.flight_bookings, root, COMPACT_EVERY)
+    table.start(feed)
+    table.compact()
+    return table.winners().select(*FLIGHT_BOOKING_CHANGES.fieldNames())
+
+
 def stream_daily_flight_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily flight totals of the merged lines, maintained while the feed streams in."""
     w, root, feed = _setup(spark, source_dir, "daily_totals")

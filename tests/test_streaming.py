@@ -12,6 +12,7 @@ import pytest
 
 from starmart.plans import reference_sql
 from starmart.sources.raw import read_declared
+from starmart.sources.schemas import FLIGHT_BOOKING_CHANGES
 from starmart.streaming.changes import (
     StreamedDailyTotals,
     StreamedFlightTable,
@@ -123,13 +124,81 @@ def test_feed_split_keeps_every_row(sf_small):
     assert pc.count_distinct(ids).as_py() <= total
 
 
+def _base(spark, source):
+    return read_declared(spark, os.path.join(source, "flight_bookings.parquet"), "flight_bookings")
+
+
 def test_compaction_keeps_results(spark, sf_small, feed_parts):
     paths, live = feed_parts
     root = tempfile.mkdtemp(prefix="compacted-")
-    base = read_declared(spark, os.path.join(sf_small, "flight_bookings.parquet"), "flight_bookings")
-    totals = StreamedDailyTotals(spark, base, root, compact_every=2)
+    totals = StreamedDailyTotals(spark, _base(spark, sf_small), root, compact_every=2)
     _run_in_two_sessions(spark, totals, paths, live)
-    assert os.path.isdir(os.path.join(root, "compacted", "upto=1"))
-    assert os.path.isdir(os.path.join(root, "compacted", "upto=3"))
+    assert sorted(os.listdir(os.path.join(root, "compacted", "_commits")))[-2:] == ["1", "3"]
+    assert [r[0] for r in totals.flights.log().select("batch_id").distinct().collect()] == [4]
+    # Changes that the first compaction replaced went with the second one.
+    assert not os.path.exists(os.path.join(root, "log", "batch_id=0")) and os.path.exists(os.path.join(root, "log", "batch_id=2"))
     assert_same(totals.flights.table(), sf_small, reference_sql("stream_merge_flight_booking_changes", "starmart.streaming"))
     assert_same(totals.totals(), sf_small, reference_sql("stream_daily_flight_totals", "starmart.streaming"))
+
+
+def test_changes_after_a_compaction_and_a_stop_halfway(spark, sf_small, feed_parts, monkeypatch):
+    paths, live = feed_parts
+    table = StreamedFlightTable(spark, _base(spark, sf_small), tempfile.mkdtemp(prefix="halfway-"))
+    # Files arrive in reverse, so nearly all later changes are late ones.
+    _deliver(paths[::-1], live, 3)
+    table.start(read_change_stream(spark, live, max_files_per_trigger=1))
+    before = sorted(map(repr, table.table().collect()))
+
+    def stop(*_):
+        raise OSError("stopped halfway")
+
+    with monkeypatch.context() as patched:
+        patched.setattr("starmart.streaming.changes.touch", stop)
+        with pytest.raises(OSError):
+            table.compact()
+    assert sorted(map(repr, table.table().collect())) == before and table.log().count() > 0
+    table.compact()
+    assert sorted(map(repr, table.table().collect())) == before and table.log().count() == 0
+    _deliver(paths[::-1], live, PARTS)
+    table.start(read_change_stream(spark, live, max_files_per_trigger=1))
+    for _ in range(2):
+        table.compact()
+        assert_same(table.winners().select(*FLIGHT_BOOKING_CHANGES.fieldNames()), sf_small, reference_sql("compact_streamed_flights", "starmart.streaming"))
+        assert_same(table.table(), sf_small, reference_sql("stream_merge_flight_booking_changes", "starmart.streaming"))
+
+
+def test_repeating_a_folded_batch_changes_nothing(spark, sf_small, feed_parts):
+    paths, live = feed_parts
+    totals = StreamedDailyTotals(spark, _base(spark, sf_small), tempfile.mkdtemp(prefix="again-"), compact_every=1)
+    _deliver(paths, live, 2)
+    totals.start(read_change_stream(spark, live, max_files_per_trigger=1))
+    before = sorted(map(repr, totals.totals().collect()))
+    totals.write_batch(read_declared(spark, paths[1], "flight_booking_changes"), 1)
+    assert sorted(map(repr, totals.totals().collect())) == before
+
+
+@pytest.mark.parametrize("lines_per_bucket", [300, 2_000_000])
+def test_stored_table_does_not_follow_its_source(spark, sf_small, feed_parts, monkeypatch, lines_per_bucket):
+    monkeypatch.setattr("starmart.streaming.changes.LINES_PER_BUCKET", lines_per_bucket)
+    paths, live = feed_parts
+    source = tempfile.mkdtemp(prefix="source-") + "/flight_bookings.parquet"
+    _base(spark, sf_small).write.parquet(source)
+    totals = StreamedDailyTotals(spark, read_declared(spark, source, "flight_bookings"), tempfile.mkdtemp(prefix="own-"))
+    _deliver(paths, live, 2)
+    totals.start(read_change_stream(spark, live))
+    # The source is refreshed with other lines while the stream stands still.
+    _base(spark, sf_small).limit(10).write.mode("overwrite").parquet(source)
+    totals = StreamedDailyTotals(spark, read_declared(spark, source, "flight_bookings"), totals.root)
+    _deliver(paths, live, PARTS)
+    totals.start(read_change_stream(spark, live))
+    assert_same(totals.flights.table(), sf_small, reference_sql("stream_merge_flight_booking_changes", "starmart.streaming"))
+    assert_same(totals.totals(), sf_small, reference_sql("stream_daily_flight_totals", "starmart.streaming"))
+
+
+def test_streams_over_an_empty_base(spark, sf_small, feed_parts):
+    paths, live = feed_parts
+    _deliver(paths, live, PARTS)
+    totals = StreamedDailyTotals(spark, _base(spark, sf_small).limit(0), tempfile.mkdtemp(prefix="empty-"))
+    totals.start(read_change_stream(spark, live))
+    lines = totals.flights.table()
+    assert lines.count() == sum(r.total_bookings for r in totals.totals().collect()) > 0
