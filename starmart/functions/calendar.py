@@ -15,6 +15,12 @@ def date_key(col: Column | str) -> Column:
     return F.date_format(_col(col), "yyyyMMdd").cast("int")
 
 
+def date_of_key(col: Column | str) -> Column:
+    """The date that a ``yyyyMMdd`` key stands for; NULL for NULL."""
+    key = _col(col)
+    return F.make_date(F.floor(key / 10000), F.floor(key / 100) % 100, key % 100)
+
+
 def year_month(col: Column | str) -> Column:
     """``yyyy-MM`` text of a date."""
     return F.date_format(_col(col), "yyyy-MM")

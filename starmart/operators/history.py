@@ -13,13 +13,15 @@ Each applied extract is one *run* at time ``t``:
 Closed versions never change, so a run writes only what it produced: the versions
 it closed and the complete set of open versions.  The layout is
 
-    <root>/run=<t as epoch microseconds>/kind=closed/...
-    <root>/run=<t as epoch microseconds>/kind=open/...
-
-and a run counts once Spark committed its folder (``_SUCCESS``).  The history after
-run ``K`` is every ``closed`` folder up to ``K`` plus the ``open`` folder of ``K``, so
-nothing already written is rewritten, and a stop between runs resumes from the last
-committed one.  Each run is a single full outer join of open versions with the
+    <root>/run=<run id>/kind=closed/...
+    <root>/run=<run id>/kind=open/...
+    <root>/_commits/<t as epoch microseconds>_<run id>
+
+and a run counts once its marker stands in ``_commits``, which is written after all data
+and its checks.  No folder is ever renamed, so this also holds on object stores.  The
+history after run ``K`` is every ``closed`` folder up to ``K`` plus the ``open`` folder of
+``K``, so nothing already written is rewritten, and a stop at any moment resumes from the
+last committed run.  Each run is a single full outer join of open versions with the
 extract, hash-partitioned on the id.
 """
 
@@ -31,7 +33,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starmart.sources.storage import is_complete, list_children, move_own, new_run_id, remove_own
+from starmart.sources.storage import list_children, new_run_id, remove_own, touch
 
 _EPOCH = datetime(1970, 1, 1)
 
@@ -78,13 +80,14 @@ class SnapshotHistory:
         self.close_missing = close_missing
 
     # -- state -----------------------------------------------------------------
+    def _commits(self) -> dict[datetime, str]:
+        """The committed run folder of every run time, oldest first."""
+        marks = [name.split("_", 1) for name in list_children(self.spark, f"{self.root}/_commits") if not name.startswith(".")]
+        return {_from_micros(us): run for us, run in sorted((int(us), run) for us, run in marks)}
+
     def applied_runs(self) -> list[datetime]:
-        """Run times whose folders Spark committed, oldest first."""
-        runs = []
-        for name in list_children(self.spark, self.root):
-            if name.startswith("run=") and is_complete(self.spark, f"{self.root}/{name}"):
-                runs.append(int(name[4:]))
-        return [_from_micros(us) for us in sorted(runs)]
+        """Times of the committed runs, oldest first."""
+        return list(self._commits())
 
     def last_applied(self) -> datetime | None:
         runs = self.applied_runs()
@@ -97,7 +100,7 @@ class SnapshotHistory:
                 *self.schema.fields,
                 T.StructField("valid_from", T.TimestampNTZType(), True),
                 T.StructField("valid_to", T.TimestampNTZType(), True),
-                T.StructField("run", T.LongType(), True),
+                T.StructField("run", T.StringType(), True),
                 T.StructField("kind", T.StringType(), True),
             ]
         )
@@ -109,8 +112,7 @@ class SnapshotHistory:
         )
         if run is None:
             return self.spark.createDataFrame([], out_schema)
-        us = _micros(run)
-        stored = self._stored().where((F.col("run") == F.lit(us)) & (F.col("kind") == "open"))
+        stored = self._stored().where((F.col("run") == self._commits()[run]) & (F.col("kind") == "open"))
         return stored.select(*self.columns, "valid_from")
 
     def versions(self, as_of_run: datetime | None = None) -> DataFrame:
@@ -128,12 +130,10 @@ class SnapshotHistory:
                 ]
             )
             return self.spark.createDataFrame([], schema)
-        us = _micros(run)
+        commits = self._commits()
         run_col, kind = F.col("run"), F.col("kind")
-        committed = [_micros(t) for t in self.applied_runs() if t <= run]
-        keep = (run_col.isin(committed) & (kind == "closed")) | (
-            (run_col == F.lit(us)) & (kind == "open")
-        )
+        committed = [folder for t, folder in commits.items() if t <= run]
+        keep = (run_col.isin(committed) & (kind == "closed")) | ((run_col == commits[run]) & (kind == "open"))
         return self._stored().where(keep).select(*self.columns, "valid_from", "valid_to")
 
     # -- runs ------------------------------------------------------------------
@@ -226,15 +226,15 @@ class SnapshotHistory:
             F.count_if(F.col("kind") == "closed").alias("closed"),
             F.count_if(is_open & (F.col("valid_from") < ts_literal(t))).alias("kept"),
         ).drop("__conflict")
-        # Readers see the run only after its check: names that start with _ are not read.
-        pending = f"{self.root}/_pending-{new_run_id()}"
-        out.write.partitionBy("kind").parquet(pending)
+        run_id = new_run_id()
+        folder = f"{self.root}/run={run_id}"
+        out.write.partitionBy("kind").parquet(folder)
         if self.validate and obs.get["conflicts"]:
-            remove_own(self.spark, pending)
+            remove_own(self.spark, folder)
             raise ValueError(
                 f"extract at {t} has a NULL {self.key} or one {self.key} with differing rows"
             )
-        move_own(self.spark, pending, f"{self.root}/run={_micros(t)}")
+        touch(self.spark, f"{self.root}/_commits/{_micros(t)}_{run_id}")
         metrics = obs.get
         return {name: int(metrics[name]) for name in ("opened", "closed", "kept")}
 

@@ -13,7 +13,8 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.operators.joins import bounded_broadcast
+from starmart.functions.calendar import date_of_key, year_month
+from starmart.functions.keys import composite_key, md5_key
 from starmart.plans.warehouse import TravelWarehouse, daily_summary
 from starmart.sources.storage import (
     committed_runs,
@@ -34,8 +35,8 @@ MART_NAMES = [
     "fct_hotel_booking",
     "fct_daily_booking_summary",
 ]
-# Calendar days are bounded by the booking date span, so dim_date may be broadcast.
-CALENDAR_MAX_ROWS = 100_000
+# Rows that a preview shows.
+PREVIEW_ROWS = 10
 # Independent mart writes submitted to Spark at once.
 WRITE_THREADS = 8
 
@@ -113,18 +114,20 @@ def fct_daily_booking_summary(spark: SparkSession, source_dir: str) -> DataFrame
 # -- previews -------------------------------------------------------------------------
 def preview_flight_facts(spark: SparkSession, source_dir: str) -> DataFrame:
     """First ten flight fact rows by line key, then amount (a top-k, not a full sort)."""
-    fact = TravelWarehouse(spark, source_dir).fct_flight_booking
-    return fact.orderBy(F.col("flight_booking_line_key").asc(), F.col("booking_amount").asc()).limit(10)
+    w = TravelWarehouse(spark, source_dir)
+    # The ten lines are chosen before any key is looked up, by columns, which keeps it a top-k.
+    order = {"line key": composite_key("trip_id", "flight_number", "seat_number"), "amount": F.coalesce("price", F.lit(0))}
+    first = w.stg_flight_bookings.withColumns(order).orderBy(*order).limit(PREVIEW_ROWS)
+    return w.flight_lines(first).orderBy("flight_booking_line_key", "booking_amount").limit(PREVIEW_ROWS)
 
 
 def preview_hotel_facts(spark: SparkSession, source_dir: str) -> DataFrame:
     """First ten hotel fact rows by key, breakfast flag (NULL first), then amount."""
-    fact = TravelWarehouse(spark, source_dir).fct_hotel_booking
-    return fact.orderBy(
-        F.col("hotel_booking_key").asc(),
-        F.col("breakfast_included").asc_nulls_first(),
-        F.col("booking_amount").asc(),
-    ).limit(10)
+    w = TravelWarehouse(spark, source_dir)
+    breakfast = F.asc_nulls_first("breakfast_included")
+    order = {"stay key": md5_key(F.coalesce(F.col("trip_id").cast("string"), F.lit(""))), "amount": F.coalesce("price", F.lit(0))}
+    first = w.stg_hotel_bookings.withColumns(order).orderBy("stay key", breakfast, "amount")
+    return w.hotel_stays(first.limit(PREVIEW_ROWS)).orderBy("hotel_booking_key", breakfast, "booking_amount").limit(PREVIEW_ROWS)
 
 
 def first_daily_rows(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -138,13 +141,10 @@ def first_daily_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 def monthly_booking_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily summary rolled up to calendar month and service; NULL dates left out."""
     w = TravelWarehouse(spark, source_dir)
-    summary = w.fct_daily_booking_summary
-    dates = bounded_broadcast(w.dim_date.select("date_key", "year_month"), CALENDAR_MAX_ROWS)
-    services = F.broadcast(w.dim_service_type)
+    summary = w.fct_daily_booking_summary.where(F.col("date_key").isNotNull())
     return (
-        summary.join(dates, "date_key")
-        .join(services, "service_type_key")
-        .groupBy("year_month", "service_type_name")
+        summary.join(F.broadcast(w.dim_service_type), "service_type_key")
+        .groupBy(year_month(date_of_key("date_key")).alias("year_month"), "service_type_name")
         .agg(
             F.sum("total_bookings").cast("bigint").alias("total_bookings"),
             F.sum("total_booking_amount").cast("decimal(18,2)").alias("total_booking_amount"),

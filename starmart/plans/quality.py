@@ -8,7 +8,7 @@ over stored marts and returns one row per test with its failure count.
 from __future__ import annotations
 
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators import quality as q
@@ -207,52 +207,52 @@ def duplicate_open_versions(spark: SparkSession, source_dir: str) -> DataFrame:
     return q.union_all(parts)
 
 
+def _exact_text(columns: list[str]) -> Column:
+    """Text that is equal only for equal values of ``columns``; NULL equals NULL."""
+    values = [F.col(c).cast("string") for c in columns]
+    return F.concat(*(F.coalesce(F.concat(F.length(v).cast("string"), F.lit(":"), v), F.lit("-")) for v in values))
+
+
 def constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
     """Violations of the source's primary keys, foreign keys, required columns and limits.
 
     Values are compared exactly as stored.  One row per constraint, zero counts
     included: (table_name, constraint_type, columns, violations).
-    """
-    parts: list[DataFrame] = []
-
-    def row(table: str, kind: str, cols: list[str], counted: DataFrame) -> DataFrame:
-        return counted.select(
-            F.lit(table).alias("table_name"),
-            F.lit(kind).alias("constraint_type"),
-            F.lit(",".join(cols)).alias("columns"),
-            F.coalesce(F.col("violations"), F.lit(0)).cast("bigint").alias("violations"),
-        )
 
-    for table, cols in PRIMARY_KEYS:
-        dup = q.repeated_groups(tables[table], cols).agg(F.sum("row_count").alias("violations"))
-        parts.append(row(table, "primary_key", cols, dup))
-    by_child: dict[str, list[tuple[str, DataFrame, str]]] = {}
-    for child, col, parent, key in REFERENCES:
-        by_child.setdefault(child, []).append((col, tables[parent], key))
-    for child, refs in by_child.items():
-        missing = q.orphans_by_column(tables[child], refs)
-        per_col = missing.groupBy("column_name").agg(F.sum("occurrences").alias("violations"))
-        for col, _, _ in refs:
-            parts.append(
-                row(child, "foreign_key", [col], per_col.where(F.col("column_name") == col).agg(
-                    F.sum("violations").alias("violations")))
-            )
-    nulls = {}
-    for table, cols in PRIMARY_KEYS:
-        nulls.setdefault(table, []).extend(cols)
-    for table, cols in nulls.items():
-        counts = q.null_counts(tables[table], table, cols)
-        for c in cols:
-            parts.append(
-                row(table, "not_null", [c], counts.where(F.col("column_name") == c).select(F.col("failures").alias("violations")))
-            )
-    lines = tables["flight_bookings"]
-    lengths = lines.agg(
-        *[F.count_if(F.length(F.col(c)) > FLIGHT_TEXT_MAX_LENGTH).alias(c) for c in FLIGHT_TEXT_COLUMNS]
+    Every table is scanned once for its own constraints, and a master once more for those who
+    refer to it.  A row gives one value per key and reference, and one per broken rule; all are
+    counted by constraint and value in a single aggregate, together with the masters' keys.
+    """
+    constraints: list[tuple[int, str, str, str]] = []
+
+    def number(table: str, kind: str, columns: list[str]) -> Column:
+        constraints.append((len(constraints), table, kind, ",".join(columns)))
+        return F.lit(len(constraints) - 1).alias("constraint")
+
+    def broken(rule: Column) -> Column:
+        return F.when(rule, F.lit("")).alias("value")
+
+    found: list[DataFrame] = []
+    for table, key in PRIMARY_KEYS:
+        values = [F.struct(number(table, "primary_key", key), _exact_text(key).alias("value"))]
+        for child, column, parent, parent_key in REFERENCES:
+            if child == table:
+                reference = number(table, "foreign_key", [column])
+                values.append(F.struct(reference, F.col(column).cast("string").alias("value")))
+                found.append(tables[parent].select(reference, F.col(parent_key).cast("string").alias("value"), F.lit(0).alias("uses"), F.lit(True).alias("known")))
+        values += [F.struct(number(table, "not_null", [c]), broken(F.col(c).isNull())) for c in key]
+        if table == "flight_bookings":
+            values += [F.struct(number(table, "max_length", [c]), broken(F.length(c) > FLIGHT_TEXT_MAX_LENGTH)) for c in FLIGHT_TEXT_COLUMNS]
+        found.append(tables[table].select(F.inline(F.array(*values))).select("*", F.lit(1).alias("uses"), F.lit(False).alias("known")))
+    counted = q.union_all(found).where(F.col("value").isNotNull()).groupBy("constraint", "value")
+    counted = counted.agg(F.sum("uses").alias("uses"), F.max("known").alias("known"))
+    names = tables["airlines"].sparkSession.createDataFrame(constraints, "number int, table_name string, constraint_type string, columns string")
+    joined = names.join(counted, F.col("number") == F.col("constraint"), "left")
+    allowed = ((F.col("constraint_type") == "primary_key") & (F.col("uses") == 1)) | F.col("known")
+    violations = F.sum(F.when(~allowed, F.col("uses")))
+    return joined.groupBy("number", "table_name", "constraint_type", "columns").agg(violations.alias("violations")).select(
+        "table_name", "constraint_type", "columns", F.coalesce("violations", F.lit(0)).alias("violations")
     )
-    for c in FLIGHT_TEXT_COLUMNS:
-        parts.append(row("flight_bookings", "max_length", [c], lengths.select(F.col(c).alias("violations"))))
-    return q.union_all(parts)
 
 
 def raw_constraint_violations(spark: SparkSession, source_dir: str) -> DataFrame:

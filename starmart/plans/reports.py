@@ -13,11 +13,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starmart.functions.calendar import age_in_years, year_month
+from starmart.functions.calendar import age_in_years, date_of_key, year_month
 from starmart.functions.keys import UNKNOWN_ID_KEY
 from starmart.operators.history import current_versions
 from starmart.operators.joins import bounded_broadcast, lookup_key
-from starmart.plans.marts import CALENDAR_MAX_ROWS
 from starmart.plans.warehouse import MONEY, TravelWarehouse
 
 # Age bands of the demographic report: (label, lowest age, highest age or None).
@@ -65,11 +64,10 @@ def bookings_by_service(spark: SparkSession, source_dir: str) -> DataFrame:
 def daily_booking_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily totals per service, by date then service name; NULL dates drop out."""
     w = TravelWarehouse(spark, source_dir)
-    dates = bounded_broadcast(w.dim_date.select("date_key", "full_date"), CALENDAR_MAX_ROWS)
     return (
-        w.fct_daily_booking_summary.join(dates, "date_key")
+        w.fct_daily_booking_summary.where(F.col("date_key").isNotNull())
         .join(F.broadcast(w.dim_service_type), "service_type_key")
-        .select("full_date", "service_type_name", "total_bookings", "total_booking_amount")
+        .select(date_of_key("date_key").alias("full_date"), "service_type_name", "total_bookings", "total_booking_amount")
         .orderBy(F.col("full_date").asc(), F.col("service_type_name").asc())
     )
 

@@ -356,7 +356,11 @@ class TravelWarehouse:
     def fct_hotel_booking(self) -> DataFrame:
         if "fct_hotel_booking" in self.overrides:
             return self.overrides["fct_hotel_booking"]
-        s = self.stg_hotel_bookings
+        return self.hotel_stays()
+
+    def hotel_stays(self, stays: DataFrame | None = None) -> DataFrame:
+        """The hotel fact over ``stays`` (default: the raw hotel bookings)."""
+        s = self.stg_hotel_bookings if stays is None else stage(stays, "hotel_bookings")
         f = lookup_key(s, self.current_customer_keys(), "customer_id", "customer_key", UNKNOWN_VERSION_KEY)
         f = lookup_key(f, self.current_hotel_keys(), "hotel_id", "hotel_key", UNKNOWN_VERSION_KEY)
         nights = F.datediff(F.col("check_out_date"), F.col("check_in_date"))

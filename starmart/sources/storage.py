@@ -66,14 +66,6 @@ def remove_own(spark: SparkSession, path: str) -> None:
         fs.delete(hpath, True)
 
 
-def move_own(spark: SparkSession, source: str, target: str) -> None:
-    """Rename a folder this process wrote in the same run; ``target`` must not exist."""
-    fs, hpath = _fs(spark, source)
-    _, to = _fs(spark, target)
-    if fs.exists(to) or not fs.rename(hpath, to):
-        raise FileExistsError(f"cannot move {source} to {target}")
-
-
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """True when Spark finished writing ``folder`` (its job committed ``_SUCCESS``)."""
     return path_exists(spark, f"{folder}/_SUCCESS")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from starmart.plans import changes, reports
+from starmart.plans import changes, marts, quality, reports
 from starmart.plans.warehouse import TravelWarehouse
 
 FORBIDDEN = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"]
@@ -48,6 +48,18 @@ def test_customer_report_aggregates_before_joining_customers(spark, sf_small, ca
     assert "partial_count" in text
 
 
+def test_constraints_are_counted_in_one_pass_per_booking_table(spark, sf_small, capsys):
+    text = plan_text(quality.raw_constraint_violations(spark, sf_small), capsys)
+    for table in ("flight_bookings", "hotel_bookings"):
+        assert text.count(f"/{table}.parquet]") == 1
+
+
+def test_previews_choose_their_rows_before_looking_up_keys(spark, sf_small, capsys):
+    text = plan_text(marts.preview_flight_facts(spark, sf_small), capsys)
+    first = text.split("\n\n")[0]
+    assert first.rindex("TakeOrderedAndProject") > first.index("Join")
+
+
 def test_month_filter_is_pushed_to_the_scan(spark, sf_small, capsys):
     text = plan_text(reports.average_ticket_price(spark, sf_small), capsys)
     assert "PushedFilters: [IsNotNull(price), IsNotNull(departure_date)]" in text

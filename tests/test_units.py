@@ -362,6 +362,26 @@ def test_input_sizing_reads_file_sizes(spark, sf_small):
     assert input_bytes(spark, [sf_small]) == expected
 
 
+def test_a_run_counts_only_with_its_marker(spark, tmp_path, monkeypatch):
+    store = _store(spark, tmp_path)
+    t1, t2 = dt.datetime(2022, 1, 1), dt.datetime(2023, 1, 1)
+    store.apply(_extract(spark, [{"customer_id": 1, "customer_country": "A"}]), t1)
+    before = store.versions().collect()
+
+    def stop(*_):
+        raise OSError("stopped before the marker")
+
+    later = _extract(spark, [{"customer_id": 1, "customer_country": "B"}])
+    with monkeypatch.context() as patched:
+        patched.setattr("starmart.operators.history.touch", stop)
+        with pytest.raises(OSError):
+            store.apply(later, t2)
+    assert store.applied_runs() == [t1] and store.versions().collect() == before
+    assert store.apply(later, t2) == {"opened": 1, "closed": 1, "kept": 0}
+    got = sorted((r.customer_country, r.valid_from, r.valid_to) for r in store.versions().collect())
+    assert got == [("A", t1, t2), ("B", t2, None)]
+
+
 def test_same_extract_at_a_later_time_changes_nothing(spark, tmp_path):
     store = _store(spark, tmp_path)
     rows = [
