@@ -317,9 +317,9 @@ class TravelWarehouse:
     def airport_keys(self) -> DataFrame:
         return self._reference_keys(self.dim_airport, "airport_id", "airport_key")
 
-    def flight_lines(self, lines: DataFrame | None = None) -> DataFrame:
-        """The flight fact over staged ``lines`` (default: the raw flight bookings)."""
-        s = self.stg_flight_bookings if lines is None else stage(lines, "flight_bookings")
+    def flight_lines(self, staged: DataFrame | None = None) -> DataFrame:
+        """The flight fact over ``staged`` lines (default: all flight bookings)."""
+        s = self.stg_flight_bookings if staged is None else staged
         airport_keys = self.airport_keys
         f = lookup_key(s, self.current_customer_keys(), "customer_id", "customer_key", UNKNOWN_VERSION_KEY)
         f = lookup_key(f, self.airline_keys, "airline_id", "airline_key", UNKNOWN_ID_KEY)
@@ -358,9 +358,9 @@ class TravelWarehouse:
             return self.overrides["fct_hotel_booking"]
         return self.hotel_stays()
 
-    def hotel_stays(self, stays: DataFrame | None = None) -> DataFrame:
-        """The hotel fact over ``stays`` (default: the raw hotel bookings)."""
-        s = self.stg_hotel_bookings if stays is None else stage(stays, "hotel_bookings")
+    def hotel_stays(self, staged: DataFrame | None = None) -> DataFrame:
+        """The hotel fact over ``staged`` stays (default: all hotel bookings)."""
+        s = self.stg_hotel_bookings if staged is None else staged
         f = lookup_key(s, self.current_customer_keys(), "customer_id", "customer_key", UNKNOWN_VERSION_KEY)
         f = lookup_key(f, self.current_hotel_keys(), "hotel_id", "hotel_key", UNKNOWN_VERSION_KEY)
         nights = F.datediff(F.col("check_out_date"), F.col("check_in_date"))
