@@ -20,10 +20,13 @@ from pyspark.sql import functions as F
 
 from starmart.llm.merge_automaton import MergeAutomaton, arc_labels, read_vocabulary
 from starmart.llm.splitting import SPACED_WORDS, split_words
+from starmart.llm.workers import return_freed_memory
 
 VOCABULARY = "byte_bpe_50k.json"
 # Distinct words a worker remembers, the latest used; it encodes others again.
-MAX_WORDS = 200_000
+MAX_WORDS = 100_000
+# Texts encoded and decoded together.
+TEXTS_AT_ONCE = 1000
 
 
 def vocabulary_path(path: str | None, name: str) -> str:
@@ -64,6 +67,23 @@ def _labels(path: str) -> list[bytes]:
     return arc_labels(vocabulary, suffix, special)
 
 
+def _encode(texts: pa.Array, codec: _Codec) -> pa.ListArray:
+    # One text at a time goes into one buffer, so a batch is held only once.
+    ids, ends = bytearray(), [0]
+    for text in texts:
+        ids += codec.encode(text.as_py())
+        ends.append(len(ids) // 4)
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(ids, np.int32)))
+
+
+def _decode(lists: pa.ListArray, labels: list[bytes]) -> pa.Array:
+    ids = lists.flatten().to_numpy(zero_copy_only=False)
+    ends = np.cumsum(lists.value_lengths().fill_null(0).to_numpy())
+    label, known = labels.__getitem__, lists.is_valid().to_pylist()
+    texts = [b"".join(map(label, ids[a:b].tolist())).decode("utf-8", "replace") for a, b in zip([0, *ends], ends)]
+    return pa.array([t if k else None for t, k in zip(texts, known)], pa.string())
+
+
 def encoded(text: Column, vocabulary: str | None = None) -> Column:
     """Token ids of ``text`` as an array of integers; a null text counts as empty.
 
@@ -72,13 +92,7 @@ def encoded(text: Column, vocabulary: str | None = None) -> Column:
     """
 
     def encode(texts: pa.Array) -> pa.Array:
-        codec = _codec(vocabulary_path(vocabulary, VOCABULARY))
-        # One text at a time goes into one buffer, so a batch is held only once.
-        ids, ends = bytearray(), [0]
-        for text in texts:
-            ids += codec.encode(text.as_py())
-            ends.append(len(ids) // 4)
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(ids, np.int32)))
+        return _encode(texts, _codec(vocabulary_path(vocabulary, VOCABULARY)))
 
     # Left deterministic, Spark would encode anew for every use of the ids.
     return F.arrow_udf(encode, "array<int>").asNondeterministic()(F.coalesce(text, F.lit("")))
@@ -91,23 +105,33 @@ def decoded(ids: Column, vocabulary: str | None = None) -> Column:
     """
 
     def decode(lists: pa.Array) -> pa.Array:
-        label = _labels(vocabulary_path(vocabulary, VOCABULARY)).__getitem__
-        ids = lists.flatten().to_numpy(zero_copy_only=False)
-        ends = np.cumsum(lists.value_lengths().fill_null(0).to_numpy())
-        texts = [b"".join(map(label, part.tolist())).decode("utf-8", "replace") for part in np.split(ids, ends[:-1])] if len(lists) else []
-        return pa.array([t if known else None for t, known in zip(texts, lists.is_valid().to_pylist())], pa.string())
+        return _decode(lists, _labels(vocabulary_path(vocabulary, VOCABULARY)))
 
     return F.arrow_udf(decode, "string")(ids)
 
 
+def round_trip(text: Column, vocabulary: str | None = None) -> Column:
+    """Struct of the ``ids`` of ``text`` and the text ``decoded`` from them, by one worker in one pass."""
+
+    def both(texts: pa.Array) -> pa.Array:
+        codec, parts = _codec(vocabulary_path(vocabulary, VOCABULARY)), []
+        for start in range(0, max(len(texts), 1), TEXTS_AT_ONCE):
+            ids = _encode(texts.slice(start, TEXTS_AT_ONCE), codec)
+            parts.append(pa.StructArray.from_arrays([ids, _decode(ids, codec.automaton.labels)], ["ids", "decoded"]))
+        found = pa.concat_arrays(parts)
+        del parts
+        return_freed_memory()
+        return found
+
+    return F.arrow_udf(both, "ids array<int>, decoded string").asNondeterministic()(F.coalesce(text, F.lit("")))
+
+
 def token_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
     """Token count and digests of ids and decoded text for every document, to verify a corpus."""
     docs = spark.read.parquet(f"{source_dir}/documents.parquet")
-    ids = docs.select("doc_id", encoded(F.col("text")).alias("ids"))
-    both = ids.select("doc_id", "ids", decoded(F.col("ids")).alias("decoded"))
-    return both.select(
+    return docs.select("doc_id", round_trip(F.col("text")).alias("both")).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.size("both.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("both.ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("both.decoded", 256).alias("decoded_sha256"),
     )

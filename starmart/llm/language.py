@@ -15,11 +15,11 @@ from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.llm.workers import return_freed_memory
 from starmart.session import storage_root
 
 ORDER = 4
@@ -194,22 +194,24 @@ def learn(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(np.full(len(key), language, np.int32)), pa.array(key.view(np.int64)), pa.array(n)], ["language", "key", "n"]
                     )
+            return_freed_memory()
 
     # Small corpora have too few texts to spare some for calibration alone.
     spared = ~F.col("calibrates") if min(sizes.values()) >= SAMPLE_TEXTS / 10 else F.lit(True)
     counted = sample.where(spared).select("text", "language").mapInArrow(count, "language int, key long, n long")
-    counts = counted.groupBy("language", "key").agg(F.sum("n").alias("n")).toPandas()
-    if counts.empty:
+    counts = counted.groupBy("language", "key").agg(F.sum("n").alias("n")).toArrow()
+    if not counts.num_rows:
         return None
     model = LanguageModel(languages, counts["language"].to_numpy(), counts["key"].to_numpy().view(np.uint64), counts["n"].to_numpy())
 
-    def fit(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            bits, letters = model.cross_entropies(frame["text"].tolist())
-            own = bits[np.arange(len(frame)), frame["language"]]
-            yield pd.DataFrame({"language": frame["language"], "bits": own})[letters > 0]
+    def fit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bits, letters = model.cross_entropies(batch.column(0).to_pylist())
+            own = pa.array(bits[np.arange(len(bits)), batch.column(1).to_numpy()])
+            yield pa.RecordBatch.from_arrays([batch.column(1), own], ["language", "bits"]).filter(pa.array(letters > 0))
+            return_freed_memory()
 
-    fits = sample.where(F.col("calibrates") | ~spared).select("text", "language").mapInPandas(fit, "language int, bits double")
+    fits = sample.where(F.col("calibrates") | ~spared).select("text", "language").mapInArrow(fit, "language int, bits double")
     for row in fits.groupBy("language").agg(F.percentile_approx("bits", [0.5, 0.95]).alias("q")).collect():
         middle, high = row["q"]
         model.limits[row["language"]] = middle + TOLERANCE * max(high - middle, 0.05)
@@ -227,7 +229,9 @@ def identified(model: LanguageModel | None, text: Column, spark: SparkSession) -
 
     def predict(texts: pa.Array) -> pa.Array:
         parts = range(0, max(len(texts), 1), TEXTS_AT_ONCE)
-        return pa.concat_arrays([shared.value.predict(texts.slice(i, TEXTS_AT_ONCE).to_pylist()) for i in parts])
+        found = pa.concat_arrays([shared.value.predict(texts.slice(i, TEXTS_AT_ONCE).to_pylist()) for i in parts])
+        return_freed_memory()
+        return found
 
     return F.arrow_udf(predict, "language string, score double, accepted boolean")(text)
 

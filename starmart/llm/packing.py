@@ -12,6 +12,7 @@ cluster the table first, for example by source.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import islice
@@ -22,6 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.llm.workers import return_freed_memory
 
 WINDOW = 1024
 END_ID = 0
@@ -32,6 +34,8 @@ NEIGHBOURS = 8
 # A term in more than one of so many pieces is common.
 COMMON = 8
 K1, B = 1.2, 0.75
+# White space that is too long for the faster tokenizer.
+LONG_SPACE = re.compile(r"(?<!\s)\s{100000}")
 
 PIECES = "start long, length long, token_ids binary, doc_tokens long, sequence_id long, offset long"
 
@@ -40,7 +44,8 @@ class _Ids:
     """Ids as the tokenizers library gives them, by way of the faster tiktoken.
 
     The two libraries class some rare characters differently.  A character beyond U+02AF is
-    tried once in both; a text with one on which they differ goes to tokenizers itself.
+    tried once in both; a text with one on which they differ goes to tokenizers itself.  So does
+    a text with very long white space, on which tiktoken gives up.
     """
 
     def __init__(self, folder: str):
@@ -64,7 +69,7 @@ class _Ids:
         return self.agreed[char]
 
     def __call__(self, text: str) -> np.ndarray:
-        if text.isascii() or all(c < "ʰ" or self._agree(c) for c in set(text)):
+        if LONG_SPACE.search(text) is None and (text.isascii() or all(c < "ʰ" or self._agree(c) for c in set(text))):
             return self.fast.encode_to_numpy(text, allowed_special="all")
         return np.array(self.exact.encode(text, add_special_tokens=False).ids, np.uint32)
 
@@ -238,9 +243,11 @@ def pack(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window
                     carried = packer.pack(waiting, carried)
                     waiting, tokens = [], 0
                     yield from placed()
+            return_freed_memory()
         carried = packer.pack(waiting, carried)
         packer.close(carried)
         yield from placed()
+        return_freed_memory()
 
     return docs.select(id_col, text_col).mapInArrow(shard, f"`{id_col}` {id_type}, {PIECES}")
 

@@ -37,6 +37,22 @@ def test_round_trip_equals_the_library(docs):
         assert row.back == exact.decode(row.got, skip_special_tokens=False) == text
 
 
+def test_round_trip_in_one_pass(docs):
+    exact = library("byte_bpe_50k.json")
+    for row in docs.select("doc_id", byte_pairs.round_trip(F.col("text")).alias("both")).collect():
+        text = TEXTS[row.doc_id] or ""
+        assert (row.both.ids, row.both.decoded) == (exact.encode(text, add_special_tokens=False).ids, text)
+
+
+def test_very_long_white_space_is_packed(spark):
+    exact = library("byte_bpe_50k.json")
+    texts = [" " * 2_000_000, "a b" + "\n \t" * 700_000 + "c d"]
+    rows = packing.pack(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")).orderBy("doc_id", "start").collect()
+    for i, text in enumerate(texts):
+        ids = np.frombuffer(b"".join(r.token_ids for r in rows if r.doc_id == i), "<u4")
+        assert ids.tolist() == [*exact.encode(text, add_special_tokens=False).ids, 0]
+
+
 def test_counts_equal_the_library(docs):
     exact = library("word_bpe_49k.json")
     for row in docs.select("doc_id", token_counts.token_count(F.col("text")).alias("n")).collect():
