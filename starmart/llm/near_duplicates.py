@@ -235,13 +235,17 @@ def group_near_duplicates(
     ``component_id``, the smallest id reachable over fingerprints within ``radius`` bits.
 
     Texts without words share the fingerprint zero.  Repeated rows give repeated rows.  A row
-    with a null id gets its group too.  Other columns are not read.
+    with a null id gets its group too, and a group without any id has none.  Other columns are
+    not read.
     """
     storage_root(docs.sparkSession)
     marked = docs.select(F.col(id_col).cast("long").alias("id"), fingerprint(F.col(text_col), shingle_words).alias("mark")).checkpoint()
-    distinct = marked.groupBy("mark").agg(F.min("id").alias("id")).checkpoint()
-    groups = connected(near_links(distinct.where("id is not null"), radius))
-    named = distinct.join(groups, "id", "left").select("mark", F.coalesce("component", "id").alias("component_id")).checkpoint()
+    distinct = marked.groupBy("mark").agg(F.min("id").alias("lowest")).checkpoint()
+    # Groups are built over the fingerprints themselves, so rows without an id connect others too.
+    groups = connected(near_links(distinct.select("mark", F.col("mark").alias("id")), radius)).withColumnRenamed("id", "mark")
+    grouped = distinct.join(groups, "mark", "left").withColumn("component", F.coalesce("component", "mark"))
+    lowest = grouped.groupBy("component").agg(F.min("lowest").alias("component_id"))
+    named = grouped.join(lowest, "component").select("mark", "component_id").checkpoint()
     return marked.join(named, "mark").select(F.col("id").alias(id_col), F.col("mark").alias("fingerprint"), "component_id")
 
 
@@ -258,8 +262,10 @@ def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     groups = connected(near_links(marks, radius)).withColumnRenamed("id", "mark")
     rows = marked.join(groups, "mark", "left").groupBy(F.coalesce("component", "mark").alias("component"))
     first = rows.agg(F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "text_key")).alias("kept")).select("kept").checkpoint()
-    same_row = row_id.eqNullSafe(F.col("kept.id")) & (text_key == F.col("kept.text_key"))
-    return docs.join(first, same_row, "left_semi").dropDuplicates([id_col, text_col])
+    # The columns of ``docs`` stay together, so none of them can clash with ``kept``.
+    row = F.col("row")
+    same_row = row[id_col].eqNullSafe(F.col("kept.id")) & (F.xxhash64(row[text_col]) == F.col("kept.text_key"))
+    return docs.select(F.struct("*").alias("row")).join(first, same_row, "left_semi").select("row.*").dropDuplicates([id_col, text_col])
 
 
 def document_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -4,8 +4,9 @@ Addresses and numbers follow fixed patterns; they are the protected entities.  A
 reveal an entity too, such as a name that stands next to one e-mail address and nowhere else.
 How strongly it does is estimated from the whole corpus: the pointwise mutual information of
 word and entity, as a share of all the information that naming the entity would give.  Words
-that stand beside an entity somewhere and are above a threshold are removed from every text
-that holds the entity, wherever they stand in it; entities give way to the name of their kind.
+that stand beside an entity somewhere are rated by all texts that hold both.  Those above a
+threshold are removed from every text that holds the entity, wherever they stand in it; entities
+give way to the name of their kind.
 """
 
 from __future__ import annotations
@@ -24,9 +25,9 @@ from starmart.session import storage_root
 
 KINDS = ("email", "ip", "card", "phone", "term")
 TERM = KINDS.index("term")
-# Words looked at on either side of an entity, and the shortest word that can reveal one.
+# A word is rated for an entity if it stands so near to it in any text.  Without that, every rare
+# word of a text would count as revealing what else the text holds.
 WINDOW_WORDS = 5
-MIN_LETTERS = 4
 # A word reveals an entity from this share of the entity's information on.
 DISCLOSURE = 0.8
 # Occurrences that every word is given besides its own, spread like the whole corpus; they
@@ -125,7 +126,7 @@ def _words_with_entities(texts: DataFrame) -> DataFrame:
                 found: dict[int, tuple[list, set]] = {}
                 for k, (start, end) in enumerate(runs):
                     run = text[start:end]
-                    if k not in within and sum(map(str.isalpha, run)) >= MIN_LETTERS:
+                    if k not in within and any(map(str.isalpha, run)):
                         at, beside = found.setdefault(word_hash(run.translate(_NO_MARKS)), ([], set()))
                         start += len(run) - len(run.lstrip(MARKS))
                         at.append({"start": start, "end": end - len(run) + len(run.rstrip(MARKS))})
@@ -143,34 +144,49 @@ def revealing_words(docs: DataFrame, text_col: str = "text") -> DataFrame:
     texts = docs.where(F.col(text_col).isNotNull()).select(F.xxhash64(text_col).alias("text_key"), F.col(text_col).alias("text"))
     met = _words_with_entities(texts).checkpoint()
     words, held = met.where("word is not null"), met.where("word is null").select("text_key", "tokens", F.explode("entities").alias("entity"))
-    # How often a word occurs in texts where it stands beside the entity, and how often at all.
-    pairs = words.select("word", F.size("places").alias("times"), F.explode("entities").alias("entity"))
-    pairs = pairs.groupBy("entity", "word").agg(F.sum("times").alias("together"))
+    pairs = words.select("word", F.explode("entities").alias("entity")).distinct()
     known = held.groupBy("entity").agg(F.sum("tokens").alias("around"))
     counts = word_counts(texts.select(F.translate("text", MARKS, "").alias("text"))).checkpoint()
     total = F.lit(float(counts.agg(F.coalesce(F.sum("n"), F.lit(1))).first()[0]))
-    rated = pairs.join(known, "entity").join(counts, "word")
     # The entity's share of the corpus, and of the word's occurrences.
     share = F.least(F.col("around") / total, F.lit(1.0))
-    given = (F.col("together") + PRIOR * share) / (F.col("n") + PRIOR)
-    revealed = rated.where((share < 1) & (F.log(given / share) >= -DISCLOSURE * F.log(share))).select("entity", "word").checkpoint()
+
+    def reveals(together: str) -> Column:
+        given = (F.col(together) + PRIOR * share) / (F.col("n") + PRIOR)
+        return (share < 1) & (F.log(given / share) >= -DISCLOSURE * F.log(share))
+
+    # A word occurs beside an entity no more often than there are words beside it, which rules out
+    # common words before their texts are looked up.
+    possible = pairs.join(known, "entity").join(counts, "word").where(reveals("around")).checkpoint()
+    texts_with = held.select("text_key", "entity").distinct()
+    met_in = words.select("text_key", "word", F.size("places").alias("times")).join(possible, "word")
+    together = met_in.join(texts_with, ["text_key", "entity"], "left_semi").groupBy("entity", "word", "around", "n").agg(F.sum("times").alias("together"))
+    revealed = together.where(reveals("together")).select("entity", "word").checkpoint()
     places = words.select("text_key", "word", "places").dropDuplicates(["text_key", "word"])
-    found = places.join(revealed, "word").join(held.select("text_key", "entity").distinct(), ["text_key", "entity"], "left_semi")
+    found = places.join(revealed, "word").join(texts_with, ["text_key", "entity"], "left_semi")
     spans = found.select("text_key", F.explode("places").alias("at")).distinct()
     return spans.groupBy("text_key").agg(F.collect_list(F.struct("at.start", F.lit(TERM).alias("kind"), "at.end")).alias("terms"))
 
 
+def _rows_and_spans(docs: DataFrame, text_col: str) -> DataFrame:
+    """Columns ``row``, all columns of ``docs`` together, so that their names never clash, and ``spans``."""
+    text = F.col("row")[text_col]
+    terms = bounded_broadcast(revealing_words(docs, text_col).checkpoint(), MAX_BROADCAST_TEXTS)
+    terms = terms.select(F.struct("text_key", "terms").alias("revealing_terms"))
+    found = docs.select(F.struct("*").alias("row")).select("row", _entity_spans(text).alias("entities"))
+    joined = found.join(terms, F.xxhash64(text) == F.col("revealing_terms.text_key"), "left")
+    extra = F.coalesce("revealing_terms.terms", F.array().cast(f"array<{_SPAN}>"))
+    return joined.select("row", F.sort_array(F.concat("entities", extra)).alias("spans"))
+
+
 def personal_spans(docs: DataFrame, text_col: str = "text", into: str = "spans") -> DataFrame:
     """``docs`` with all spans to protect in ``into``: structs of start, kind and end, in order.
 
-    Offsets count characters; ``kind`` is a position in KINDS.  A null text has no spans.
+    Offsets count characters; ``kind`` is a position in KINDS.  A null text has no spans.  Repeated
+    rows stay as they are, and a column of ``docs`` called ``into`` is replaced.
     """
-    terms = bounded_broadcast(revealing_words(docs, text_col).checkpoint(), MAX_BROADCAST_TEXTS)
-    terms = terms.select(F.struct("text_key", "terms").alias("revealing_terms"))
-    found = docs.withColumn(into, _entity_spans(F.col(text_col)))
-    joined = found.join(terms, F.xxhash64(text_col) == F.col("revealing_terms.text_key"), "left")
-    extra = F.coalesce("revealing_terms.terms", F.array().cast(f"array<{_SPAN}>"))
-    return joined.withColumn(into, F.sort_array(F.concat(F.col(into), extra))).drop("revealing_terms")
+    found = _rows_and_spans(docs, text_col)
+    return found.select(*(F.col("row")[c].alias(c) for c in docs.columns if c != into), F.col("spans").alias(into))
 
 
 def _cleaned(text: Column, spans: Column) -> Column:
@@ -196,9 +212,13 @@ def _cleaned(text: Column, spans: Column) -> Column:
 
 
 def sanitise(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """``docs`` with personal data, and words that reveal it, taken out of ``text_col``."""
-    marked = personal_spans(docs, text_col, "spans_to_clean")
-    return marked.withColumn(text_col, _cleaned(F.col(text_col), F.col("spans_to_clean"))).select(*docs.columns)
+    """``docs`` with personal data, and words that reveal it, taken out of ``text_col``.
+
+    Null texts, repeated rows and all other columns stay as they are.
+    """
+    row = F.col("row")
+    cleaned = _cleaned(row[text_col], F.col("spans"))
+    return _rows_and_spans(docs, text_col).select(*((cleaned if c == text_col else row[c]).alias(c) for c in docs.columns))
 
 
 def document_personal_data(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -121,11 +121,11 @@ def thresholds(docs: DataFrame, text_col: str = "text", group_cols: tuple[str, s
     return joined.select("g0", "g1", *(highest(n, s) for n, s in MEASURES.items()))
 
 
-def _within(docs: DataFrame, limits: DataFrame, text: Column, group_cols: tuple[str, str]) -> tuple[DataFrame, Column]:
-    """``docs`` joined with their thresholds in ``limits``, and the condition to pass them."""
+def _within(docs: DataFrame, limits: DataFrame, text: Column, groups: list[Column]) -> tuple[DataFrame, Column]:
+    """``docs`` joined with the thresholds of their ``groups``, and the condition to pass them."""
     limits = bounded_broadcast(limits.select(F.struct(*limits.columns).alias("accepted_limits")), MAX_BROADCAST_GROUPS)
     limit = F.col("accepted_limits")
-    same = [F.col(c).eqNullSafe(limit[f"g{i}"]) for i, c in enumerate(group_cols)]
+    same = [group.eqNullSafe(limit[f"g{i}"]) for i, group in enumerate(groups)]
     passes = F.lit(True)
     for name, value in measures(text).items():
         passes &= F.coalesce(value <= limit[name], F.lit(True))
@@ -142,7 +142,7 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", group
     """
     limits = thresholds(docs, text_col, group_cols).checkpoint()
     slim = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"), *(F.col(c).alias(f"k{i}") for i, c in enumerate(group_cols)))
-    joined, passes = _within(slim, limits, F.col("text"), ("k0", "k1"))
+    joined, passes = _within(slim, limits, F.col("text"), [F.col("k0"), F.col("k1")])
     text = F.col("text")
     counted = joined.select(
         "id",
@@ -168,10 +168,12 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", group
 def keep_good(docs: DataFrame, text_col: str = "text", group_cols: tuple[str, str] = ("lang", "source")) -> DataFrame:
     """The rows of ``docs`` that ``judge`` keeps, with their own columns."""
     limits = thresholds(docs, text_col, group_cols).checkpoint()
-    text = F.coalesce(text_col, F.lit(""))
-    joined, passes = _within(docs, limits, text, group_cols)
+    # The columns of ``docs`` stay together, so none of them can clash with the thresholds.
+    row = F.col("row")
+    text = F.coalesce(row[text_col], F.lit(""))
+    joined, passes = _within(docs.select(F.struct("*").alias("row")), limits, text, [row[c] for c in group_cols])
     enough = _let(word_list(text), lambda w: (F.size(w) >= MIN_WORDS) & (100 * repeated_word_count(w) <= MAX_REPEATED_PERCENT * F.size(w)))
-    return joined.where(passes & enough).select(*(docs[c] for c in docs.columns))
+    return joined.where(passes & enough).select("row.*")
 
 
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Language, quality, likelihood, personal data and near-duplicates on small made-up texts."""
 
 import math
+import random
 import re
 from collections import Counter
 
@@ -99,7 +100,7 @@ def test_entities(text, kinds):
 
 def test_words_that_reveal_an_entity(spark):
     rows = [(i, f"note {i} from Zebulon z@mail.example.com about item {i} of the list") for i in range(6)]
-    rows += [(i, f"note {i} about the list and from item {i}") for i in range(10, 400)] + [(900, None), (901, "")]
+    rows += [(i, f"note {i} about the list of item {i} and from") for i in range(10, 400)] + [(900, None), (901, "")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     texts = {r.doc_id: r.text for r in personal_data.sanitise(docs).collect()}
     assert texts[3] == "note 3 from  [email] about item 3 of the list"
@@ -143,3 +144,57 @@ def test_rows_without_an_id_of_their_own_are_kept(spark):
     rows = [(None, texts[0]), (None, texts[1]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (8, texts[3]), (None, texts[2])]
     kept = near_duplicates.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r.text, r.doc_id) for r in kept) == [(texts[0], None), (texts[1], None), (texts[2], 7), (texts[3], 7)]
+
+
+@pytest.mark.parametrize("name", ["Zebulon", "Kim"])
+def test_a_name_near_its_entity_once_is_removed_everywhere(spark, name):
+    # Name and address are made up for the test.
+    filler = "about the list and from item " * 20
+    rows = [(i, f"signed {name} {filler} z@mail.example.com") for i in range(6)] + [(6, f"{filler} {name} z@mail.example.com")]
+    rows += [(i, f"note today signed {filler}so") for i in range(10, 400)]
+    texts = [r.text for r in personal_data.sanitise(spark.createDataFrame(rows, "doc_id long, text string")).collect()]
+    assert not any(name in t or "example" in t for t in texts) and sum("[email]" in t for t in texts) == 7
+
+
+def _leftmost(text):
+    """Entities by the plain patterns, as (start, kind, end)."""
+    def luhn(digits):
+        return sum(int(d) if i % 2 == 0 else sum(divmod(2 * int(d), 10)) for i, d in enumerate(reversed(digits))) % 10 == 0
+
+    kinds = [
+        (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m, digits: True),
+        (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m, digits: all(int(p) <= 255 for p in m.split("."))),
+        (r"[0-9]([\x20-]?[0-9])+", lambda m, digits: 12 <= len(digits) <= 19 and luhn(digits)),
+        (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m, digits: 9 <= len(digits) <= 15),
+    ]
+    found = [(m.start(), k, m.end()) for k, (pattern, holds) in enumerate(kinds) for m in re.finditer(pattern, text) if holds(m[0], re.sub("[^0-9]", "", m[0]))]
+    return sorted(found)
+
+
+def test_entities_equal_the_plain_patterns_on_random_texts():
+    source = random.Random(11)
+    for alphabet in ("ab@.-_ 1", "0123456789. -+()", "4111 -", "a1.@+%\n(2"):
+        for _ in range(3000):
+            text = "".join(source.choice(alphabet) for _ in range(source.randrange(45)))
+            assert personal_data.entities(text) == _leftmost(text), text
+
+
+def test_columns_of_any_name_pass_through(docs):
+    names = ["kept", "accepted_limits", "revealing_terms", "spans_to_clean", "spans", "row", "entities", "id", "component", "text_key"]
+    varied = [(300 + i, " ".join(f"{ENGLISH.split()[k % 16]}{'abcdefgh'[k % 8] * (k // 16 % 3)}{k * i % 7}" for k in range(150)), "en", "a", i) for i in range(40)]
+    wide = docs.union(docs.sparkSession.createDataFrame(varied, SCHEMA)).select("*", *(F.col("mark").alias(n) for n in names))
+    before = {repr(r) for r in wide.drop("text").collect()}
+    for keep in (near_duplicates.keep_one_of_each, quality.keep_good, personal_data.sanitise, language.keep_identified):
+        after = keep(wide)
+        assert after.columns == wide.columns
+        rows = [repr(r) for r in after.drop("text").collect()]
+        assert rows and set(rows) <= before, keep
+
+
+def test_a_row_without_id_connects_its_neighbours(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "fingerprint", lambda text, _: text.cast("long"))
+    # Each of the first three fingerprints is four bits apart from the next; the middle one has no id.
+    rows = [(5, "0"), (None, "15"), (9, "255"), (None, str(0xFFFF << 40))]
+    found = near_duplicates.group_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.fingerprint, r.component_id) for r in found if r.fingerprint < 1000) == [(0, 5), (15, 5), (255, 5)]
+    assert [r.component_id for r in found if r.fingerprint > 1000] == [None]
