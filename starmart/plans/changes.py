@@ -10,14 +10,15 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starmart.functions.calendar import date_key
+from starmart.functions.calendar import date_key, year_month
 from starmart.operators.changes import apply_winners, latest_per_key, split_changes
 from starmart.operators.joins import bounded_broadcast
 from starmart.plans.warehouse import (
     FLIGHT_SERVICE_KEY,
+    MONEY,
     TravelWarehouse,
     flight_measures,
     service_totals,
@@ -149,3 +150,58 @@ def incremental_daily_summary(spark: SparkSession, source_dir: str) -> DataFrame
     merged = apply_winners(feed.base, winners, FLIGHT_LINE_KEY)
     refresh_daily_summary(spark, table, merged, dates, 1)
     return current_summary(spark, table)
+
+
+def value_effects(base: DataFrame, valid: DataFrame) -> DataFrame:
+    """What each valid change did to its line key: ``changed_at``, ``op``, and the ``lines`` and
+    ``amount`` of the key ``before`` and ``after`` it.
+
+    Changes of a key apply in turn, by ``changed_at`` and then ``change_id``.  They are compared a
+    day at a time: each day opens with the state in which the key's last day closed, so a line
+    that changes all the time is spread over as many tasks as there are days.
+    """
+    amount = F.coalesce("price", F.lit(0)).cast("bigint")
+    after = F.when(F.col("op") == "D", F.struct(F.lit(0).cast("bigint").alias("lines"), F.lit(0).cast("bigint").alias("amount")))
+    after = after.otherwise(F.struct(F.lit(1).cast("bigint").alias("lines"), amount.alias("amount")))
+    day = F.to_date("changed_at").alias("day")
+    steps = valid.select(*FLIGHT_LINE_KEY, day, "changed_at", "change_id", "op", after.alias("after"))
+    closing = steps.groupBy(*FLIGHT_LINE_KEY, "day").agg(F.max_by("after", F.struct("changed_at", "change_id")).alias("after"))
+    first = base.join(valid.select(*FLIGHT_LINE_KEY), FLIGHT_LINE_KEY, "left_semi").groupBy(*FLIGHT_LINE_KEY)
+    first = first.agg(F.struct(F.count("*").alias("lines"), F.sum(amount).alias("amount")).alias("after"))
+    days = closing.unionByName(first.withColumn("day", F.lit(None).cast("date")))
+    by_day = Window.partitionBy(*FLIGHT_LINE_KEY).orderBy(F.asc_nulls_first("day"))
+    opening = days.withColumn("after", F.lag("after").over(by_day)).where(F.col("day").isNotNull())
+    within = Window.partitionBy(*FLIGHT_LINE_KEY, "day").orderBy(F.asc_nulls_first("changed_at"), "change_id")
+    states = steps.unionByName(opening, allowMissingColumns=True).withColumn("before", F.lag("after").over(within))
+    none = F.struct(F.lit(0).cast("bigint").alias("lines"), F.lit(0).cast("bigint").alias("amount"))
+    return states.where(F.col("op").isNotNull()).select("changed_at", "op", F.coalesce("before", none).alias("before"), "after")
+
+
+def booking_value_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Flight booking value per month of change: added, cancelled and changed, and what it comes to.
+
+    The source keeps no record of cancellations; the change feed shows them as deletes.
+    """
+    feed = ChangeFeed(spark, source_dir)
+    valid, _ = feed.split()
+    deleted, fresh = F.col("op") == "D", F.col("before.lines") == 0
+    before, after = F.col("before.amount"), F.col("after.amount")
+
+    def total(rows, value):
+        return F.coalesce(F.sum(F.when(rows, value)), F.lit(0))
+
+    months = value_effects(feed.base, valid).groupBy(year_month("changed_at").alias("year_month")).agg(
+        F.count_if(~deleted & fresh).alias("new_lines"),
+        total(~deleted & fresh, after).alias("new_amount"),
+        total(deleted, F.col("before.lines")).alias("cancelled_lines"),
+        total(deleted, before).alias("cancelled_amount"),
+        total(~deleted & ~fresh, after - before).alias("changed_amount"),
+    )
+    start = feed.base.agg(F.coalesce(F.sum("price"), F.lit(0))).first()[0]
+    # One row per month, so a window without partitions stays small.
+    so_far = F.sum(F.col("new_amount") - F.col("cancelled_amount") + F.col("changed_amount")).over(Window.orderBy("year_month"))
+    return months.select(
+        "year_month", "new_lines", F.col("new_amount").cast(MONEY).alias("new_amount"),
+        "cancelled_lines", F.col("cancelled_amount").cast(MONEY).alias("cancelled_amount"),
+        F.col("changed_amount").cast(MONEY).alias("changed_amount"), (so_far + F.lit(start)).cast(MONEY).alias("end_amount"),
+    )

@@ -404,3 +404,37 @@ def hotel_night_occupancy(spark: SparkSession, source_dir: str) -> DataFrame:
     return covered.groupBy("hotel_id", "night_date").agg(
         F.count(F.lit(1)).alias("occupied_stays"), F.sum("amount").alias("night_amount")
     )
+
+
+def booked_spells(stays: DataFrame) -> DataFrame:
+    """Spells of booked nights per trip, without overlap: ``trip_id``, ``first_night`` and ``end``.
+
+    ``stays`` has check-in and check-out dates; those without a night, or with a NULL date, book none.
+    """
+    nights = stays.where("check_out_date > check_in_date").groupBy("trip_id", "check_in_date").agg(F.max("check_out_date").alias("end"))
+    earlier = Window.partitionBy("trip_id").orderBy("check_in_date")
+    reached = F.max("end").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    # Only the nights that no earlier stay has booked count for a stay.
+    first = F.greatest("check_in_date", reached)
+    return nights.select("trip_id", first.alias("first_night"), "end").where("end > first_night")
+
+
+def stopover_hotel_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Nights between a trip's successive flight dates, and how many of them have no hotel booked.
+
+    ``airport_id`` is where the last flight of the earlier date lands.  Repeated bookings change
+    nothing, since lines are first reduced to one row per trip and date.
+    """
+    w = TravelWarehouse(spark, source_dir)
+    lines = w.raw.flight_bookings.where(F.col("departure_date").isNotNull())
+    stops = lines.groupBy("trip_id", F.col("departure_date").alias("from_date")).agg(F.max(F.struct("departure_time", "airport_dst")).alias("last"))
+    following = F.lead("from_date").over(Window.partitionBy("trip_id").orderBy("from_date"))
+    gaps = stops.select("trip_id", "from_date", following.alias("to_date"), F.col("last.airport_dst").alias("airport_id")).where("to_date is not null")
+    spells = booked_spells(w.raw.hotel_bookings).withColumnRenamed("trip_id", "of_trip")
+    meet = (F.col("trip_id") == F.col("of_trip")) & (F.col("first_night") < F.col("to_date")) & (F.col("end") > F.col("from_date"))
+    booked = F.when(F.col("of_trip").isNotNull(), F.datediff(F.least("end", "to_date"), F.greatest("first_night", "from_date")))
+    nights = F.datediff("to_date", "from_date")
+    gap = ["trip_id", "from_date", "to_date", "airport_id"]
+    return gaps.join(spells, meet, "left").groupBy(*gap).agg(F.coalesce(F.sum(booked), F.lit(0)).alias("booked")).select(
+        *gap, nights.alias("nights"), (nights - F.col("booked")).cast("int").alias("open_nights")
+    )
