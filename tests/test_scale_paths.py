@@ -30,7 +30,6 @@ def no_broadcast(spark, monkeypatch):
         (warehouse, "REFERENCE_DIM_MAX_ROWS"),
         (graph, "EDGE_BROADCAST_MAX_ROWS"),
         (changes, "TOUCHED_DATES_MAX_ROWS"),
-        (marts, "CALENDAR_MAX_ROWS"),
     ]:
         monkeypatch.setattr(module, name, -1)
     saved = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")}
