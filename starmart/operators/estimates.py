@@ -1,13 +1,16 @@
-"""Regression estimates of a price from the columns of its row.
+"""Regression estimates: a price from the columns of its row, and the chance of an event.
 
-The model explains the logarithm of the price, so effects multiply and an estimate is never
+The price model explains the logarithm of the price, so effects multiply and an estimate is never
 negative.  It is fitted in one pass over the training rows: each task sums up products of
-features, whose number does not grow with the data.
+features, whose number does not grow with the data.  The chance is a logistic regression over
+counts of equal examples, so its repeated passes read a small table, whatever the data's size.
 """
 
 from __future__ import annotations
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -61,3 +64,30 @@ def estimated(rows: DataFrame, training: DataFrame, target: str, features: dict[
     model = regression.fit(assembled(known, **{"target logarithm": F.log1p(paid)}).select("feature vector", "target logarithm"))
     price = F.round(F.least(F.greatest(F.expm1("expected logarithm"), F.lit(lowest)), F.lit(highest)), 2)
     return model.transform(assembled(rows)).select(*rows.columns, price.alias(output))
+
+
+def magnitude(amount: Column) -> Column:
+    """Logarithm of 1 + ``amount`` in steps of a half, so that few distinct values remain."""
+    return F.round(2 * F.log2(1 + amount)) / 2
+
+
+def estimated_chance(rows: DataFrame, examples: DataFrame, outcome: str, features: list[str], output: str) -> DataFrame:
+    """``rows`` with ``output``: how likely the boolean ``outcome`` is, learned from ``examples``.
+
+    ``features`` are numeric columns of both, never NULL and with few distinct values each (see
+    ``magnitude``).  If all examples ended alike, or there is none, every row gets their smoothed
+    share, which is 0.5 without examples.  The order and partitions of the examples change nothing.
+    """
+    happened = F.count_if(outcome)
+    total, positive = examples.agg(F.count("*"), happened).first()
+    if not 0 < positive < total:
+        return rows.withColumn(output, F.lit((positive + 0.5) / (total + 1)))
+    equal = examples.groupBy(*features, F.col(outcome).cast("double").alias("label")).agg(F.count("*").cast("double").alias("weight"))
+    assembler = VectorAssembler(inputCols=features, outputCol="feature vector")
+    ordered = equal.repartition(1).sortWithinPartitions(*features, "label")
+    regression = LogisticRegression(
+        featuresCol="feature vector", labelCol="label", weightCol="weight", probabilityCol="chances",
+        regParam=ROWS_WITHOUT_EFFECT / total,
+    )
+    model = regression.fit(assembler.transform(ordered).select("feature vector", "label", "weight"))
+    return model.transform(assembler.transform(rows)).select(*rows.columns, F.round(vector_to_array("chances")[1], 6).alias(output))

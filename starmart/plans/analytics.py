@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.calendar import year_month
 from starmart.functions.text import clean_text
-from starmart.operators.estimates import category_features, estimated, number_features, season_features
+from starmart.operators.estimates import (
+    category_features,
+    estimated,
+    estimated_chance,
+    magnitude,
+    number_features,
+    season_features,
+)
 from starmart.operators.graph import hop_distances
 from starmart.operators.sketches import approx_distinct, approx_quantiles, frequent_items
 from starmart.plans.warehouse import MONEY, TravelWarehouse
@@ -23,6 +30,10 @@ SCORE_CUTS = [0.2, 0.4, 0.6, 0.8]
 FORECAST_DAYS = 28
 # First departure date whose ticket prices are estimated; earlier ones are learned from.
 ESTIMATES_FROM = date(2025, 1, 1)
+# Days within which a customer should travel again.
+RETURN_DAYS = 90
+# Earlier periods of that length from which returning is learned; at 90 days they span a year.
+PAST_PERIODS = 4
 
 
 def approx_distinct_customers_by_airline_month(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -272,3 +283,52 @@ def ticket_price_estimates(spark: SparkSession, source_dir: str, cutoff: date =
     later = lines.where(F.col("departure_date") >= F.lit(cutoff))
     columns = ["trip_id", "flight_number", "seat_number", "departure_date", "price"]
     return estimated(later, earlier, "price", features, "predicted_price").select(*columns, "predicted_price")
+
+
+def travel_before(travel: DataFrame, starts: list[date], days: int) -> DataFrame:
+    """How each customer had travelled by each of ``starts``, and whether they did in the ``days`` from it.
+
+    ``travel`` holds (customer_id, travel_date).  One row per customer and start that has earlier
+    travel: ``period`` (the start's position), ``returned``, and magnitudes of the bookings in all
+    and in the last year, and of the days since the first and the last one.
+    """
+    day = F.col("travel_date")
+
+    def measures(k: int, start: date) -> list[Column]:
+        earlier, since = day < F.lit(start), F.datediff(F.lit(start), day)
+        return [
+            F.count_if(earlier).alias(f"bookings_{k}"),
+            F.count_if(earlier & (since <= 365)).alias(f"last_year_{k}"),
+            F.max(F.when(earlier, since)).alias(f"known_days_{k}"),
+            F.min(F.when(earlier, since)).alias(f"idle_days_{k}"),
+            F.coalesce(F.bool_or((since <= 0) & (since > -days)), F.lit(False)).alias(f"returned_{k}"),
+        ]
+
+    amounts = ["bookings", "last_year", "known_days", "idle_days"]
+    by_customer = travel.groupBy("customer_id").agg(*(m for k, start in enumerate(starts) for m in measures(k, start)))
+    periods = F.array(*(
+        F.struct(F.lit(k).alias("period"), F.col(f"returned_{k}").alias("returned"), *(F.col(f"{a}_{k}").alias(a) for a in amounts))
+        for k in range(len(starts))
+    ))
+    rows = by_customer.select("customer_id", F.inline(periods)).where("bookings > 0")
+    return rows.select("customer_id", "period", "returned", *(magnitude(F.col(a)).alias(a) for a in amounts))
+
+
+def customer_return_estimates(
+    spark: SparkSession, source_dir: str, cutoff: date = ESTIMATES_FROM, days: int = RETURN_DAYS
+) -> DataFrame:
+    """How likely each customer who travelled before ``cutoff`` is to travel in the ``days`` from it.
+
+    Learned from who came back in the periods of the same length before ``cutoff``; nothing later
+    is read.
+    """
+    raw = TravelWarehouse(spark, source_dir).raw
+    flights = raw.flight_bookings.select("customer_id", F.col("departure_date").alias("travel_date"))
+    stays = raw.hotel_bookings.select("customer_id", F.col("check_in_date").alias("travel_date"))
+    earlier = flights.unionAll(stays).where(F.col("customer_id").isNotNull() & (F.col("travel_date") < F.lit(cutoff)))
+    starts = [cutoff - timedelta(days=days * k) for k in range(PAST_PERIODS + 1)]
+    storage_root(spark)
+    known = travel_before(earlier, starts, days).checkpoint()
+    features = ["bookings", "last_year", "known_days", "idle_days"]
+    chances = estimated_chance(known.where("period = 0"), known.where("period > 0"), "returned", features, "return_probability")
+    return chances.select("customer_id", "return_probability")

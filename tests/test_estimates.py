@@ -1,8 +1,8 @@
-"""Ticket price estimates: better than class means, blind to later prices, defined for every row."""
+"""Price and return estimates: better than means, blind to later bookings, defined for every row."""
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -62,3 +62,42 @@ def test_few_or_no_earlier_prices(spark, sf_small, tmp_path):
 def test_flight_minutes(spark, text, minutes):
     row = spark.createDataFrame([(text,)], "d string").select(analytics.flight_minutes(F.col("d"))).first()
     assert row[0] == minutes
+
+
+def _travel(spark, source):
+    raw = TravelWarehouse(spark, source).raw
+    flights = raw.flight_bookings.select("customer_id", F.col("departure_date").alias("day"))
+    return flights.unionAll(raw.hotel_bookings.select("customer_id", "check_in_date")).where("customer_id is not null and day is not null")
+
+
+@pytest.mark.parametrize("folder", ["sf_medium", "odd_dir"])
+@pytest.mark.parametrize("cutoff", [CUTOFF, date(2023, 7, 1)])
+def test_return_estimates_beat_the_mean_outcome(spark, request, folder, cutoff):
+    source = request.getfixturevalue(folder)
+    rows = analytics.customer_return_estimates(spark, source, cutoff).collect()
+    travel = _travel(spark, source)
+    known = {r[0] for r in travel.where(F.col("day") < F.lit(cutoff)).select("customer_id").distinct().collect()}
+    soon = travel.where((F.col("day") >= F.lit(cutoff)) & (F.col("day") < F.lit(cutoff + timedelta(days=90))))
+    back = {r[0] for r in soon.select("customer_id").distinct().collect()}
+    assert len(rows) == len(known) and {r.customer_id for r in rows} == known
+    assert all(0 <= r.return_probability <= 1 for r in rows)
+    mean = len(back & known) / len(known)
+    error = sum((r.return_probability - (r.customer_id in back)) ** 2 for r in rows) / len(rows)
+    assert error <= 0.97 * mean * (1 - mean)
+
+
+def test_later_bookings_change_no_return_estimate(spark, sf_small, tmp_path):
+    raw = TravelWarehouse(spark, sf_small).raw
+    for table, day in (("flight_bookings", "departure_date"), ("hotel_bookings", "check_in_date")):
+        rows = getattr(raw, table)
+        later = rows.where(F.col(day) >= F.lit(CUTOFF)).withColumn("customer_id", F.lit(1).cast("long"))
+        rows.where(F.col(day) < F.lit(CUTOFF)).unionAll(later).repartition(3).write.parquet(f"{tmp_path}/{table}.parquet")
+    before, after = (sorted(analytics.customer_return_estimates(spark, s).collect()) for s in (sf_small, str(tmp_path)))
+    assert before == after and before
+
+
+def test_return_estimates_without_anything_to_learn(spark, sf_small):
+    assert analytics.customer_return_estimates(spark, sf_small, date(1990, 1, 1)).count() == 0
+    first = _travel(spark, sf_small).agg(F.min("day")).first()[0]
+    rows = analytics.customer_return_estimates(spark, sf_small, first + timedelta(days=1)).collect()
+    assert rows and {r.return_probability for r in rows} == {0.5}
