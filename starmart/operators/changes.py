@@ -65,3 +65,17 @@ def apply_winners(
     kept = base.join(winners.select(*key_cols), key_cols, "left_anti")
     upserts = winners.where(F.col(op_col) != "D").select(*base.columns)
     return kept.unionByName(upserts)
+
+
+def count_changed_rows(before: DataFrame, after: DataFrame) -> DataFrame:
+    """One row: ``rows_removed``, rows of ``before`` missing in ``after``, and ``rows_added``, the reverse.
+
+    Rows compare on all columns of ``before``, NULL equals NULL, and repeated rows count by their number.
+    """
+    cols = before.columns
+    sides = before.withColumn("side", F.lit(-1)).unionByName(after.select(*cols).withColumn("side", F.lit(1)))
+    net = sides.groupBy(*cols).agg(F.sum("side").alias("net"))
+    return net.agg(
+        F.coalesce(F.sum(F.greatest(-F.col("net"), F.lit(0))), F.lit(0)).alias("rows_removed"),
+        F.coalesce(F.sum(F.greatest(F.col("net"), F.lit(0))), F.lit(0)).alias("rows_added"),
+    )

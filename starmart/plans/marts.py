@@ -153,7 +153,7 @@ def monthly_booking_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # -- full build -----------------------------------------------------------------------
-def _write_all(spark: SparkSession, jobs: dict[str, DataFrame], base: str, counts: dict[str, int]) -> dict[str, DataFrame]:
+def write_all(spark: SparkSession, jobs: dict[str, DataFrame], base: str, counts: dict[str, int]) -> dict[str, DataFrame]:
     """Write independent tables concurrently; Spark runs the jobs side by side."""
     with ThreadPoolExecutor(max_workers=max(1, min(len(jobs), WRITE_THREADS))) as pool:
         futures = {name: pool.submit(write_counted, df, f"{base}/{name}") for name, df in jobs.items()}
@@ -163,7 +163,12 @@ def _write_all(spark: SparkSession, jobs: dict[str, DataFrame], base: str, count
 
 
 def build_warehouse(spark: SparkSession, source_dir: str, run_quality: bool = True) -> tuple[str, dict[str, int]]:
-    """Write the ten marts as one committed run; return the run id and row counts.
+    """Write the ten marts of ``source_dir`` as one committed run; return the run id and row counts."""
+    return build_marts(TravelWarehouse(spark, source_dir), run_quality)
+
+
+def build_marts(w: TravelWarehouse, run_quality: bool = True) -> tuple[str, dict[str, int]]:
+    """Write the ten marts of ``w`` as one committed run; return the run id and row counts.
 
     Dimensions are written first (side by side), then both facts from the stored
     dimensions, then the summary from the stored facts.  The run becomes visible
@@ -172,17 +177,17 @@ def build_warehouse(spark: SparkSession, source_dir: str, run_quality: bool = Tr
     """
     from starmart.plans.quality import quality_report_for
 
-    w = TravelWarehouse(spark, source_dir)
+    spark = w.spark
     root = f"{w.state_root}/build"
     run_id = new_run_id()
     base = f"{root}/runs/{run_id}"
     counts: dict[str, int] = {}
     # History is replayed before the concurrent writes, one extract at a time.
     w.replay_history()
-    stored = _write_all(spark, {name: getattr(w, name) for name in MART_NAMES[:7]}, base, counts)
+    stored = write_all(spark, {name: getattr(w, name) for name in MART_NAMES[:7]}, base, counts)
     w.overrides.update(stored)
     stored.update(
-        _write_all(
+        write_all(
             spark,
             {"fct_flight_booking": w.fct_flight_booking, "fct_hotel_booking": w.fct_hotel_booking},
             base,
@@ -194,7 +199,7 @@ def build_warehouse(spark: SparkSession, source_dir: str, run_quality: bool = Tr
         f.select(F.col("departure_date_key").alias("date_key"), "booking_count", "booking_amount"),
         h.select(F.col("check_in_date_key").alias("date_key"), "booking_count", "booking_amount"),
     )
-    stored.update(_write_all(spark, {"fct_daily_booking_summary": summary}, base, counts))
+    stored.update(write_all(spark, {"fct_daily_booking_summary": summary}, base, counts))
     if run_quality:
         w.overrides.update(stored)
         quality_report_for(w).write.mode("overwrite").parquet(f"{base}/quality_report")
@@ -211,7 +216,12 @@ def warehouse_build(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def stored_marts(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     """The marts of the newest committed build run of ``source_dir``."""
-    w = TravelWarehouse(spark, source_dir)
+    return current_marts(TravelWarehouse(spark, source_dir))
+
+
+def current_marts(w: TravelWarehouse) -> dict[str, DataFrame]:
+    """The marts of the newest committed run of ``w``."""
+    spark = w.spark
     root = f"{w.state_root}/build"
     if not committed_runs(spark, root):
         raise FileNotFoundError(f"no committed build under {root}")

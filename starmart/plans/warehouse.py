@@ -94,11 +94,16 @@ def staged_column(table: str, name: str) -> Column:
 
 
 class TravelWarehouse:
-    """All staging, history, dimension and fact models over one raw source folder."""
+    """All staging, history, dimension and fact models over one raw source folder.
 
-    def __init__(self, spark: SparkSession, source_dir: str, state_root: str | None = None):
+    Raw tables ``given`` by name stand in for those of the folder.
+    """
+
+    def __init__(
+        self, spark: SparkSession, source_dir: str, state_root: str | None = None, given: dict[str, DataFrame] | None = None
+    ):
         self.spark = spark
-        self.raw = RawTables(spark, source_dir)
+        self.raw = RawTables(spark, source_dir, given)
         # Stored marts that replace the lazily built models (used by the full build).
         self.overrides: dict[str, DataFrame] = {}
         self._staged: dict[str, DataFrame] = {}

@@ -15,12 +15,15 @@ from starmart.sources.schemas import RAW_SCHEMAS
 
 
 class RawTables:
-    """The raw layer of one source folder holding ``<table>.parquet`` datasets."""
+    """The raw layer of one source folder holding ``<table>.parquet`` datasets.
 
-    def __init__(self, spark: SparkSession, source_dir: str):
+    Tables ``given`` by name stand in for those of the folder.
+    """
+
+    def __init__(self, spark: SparkSession, source_dir: str, given: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.source_dir = source_dir.rstrip("/")
-        self._frames: dict[str, DataFrame] = {}
+        self._frames: dict[str, DataFrame] = dict(given or {})
 
     def path(self, name: str) -> str:
         return f"{self.source_dir}/{name}.parquet"
