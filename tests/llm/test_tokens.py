@@ -59,6 +59,23 @@ def test_counts_equal_the_library(docs):
         assert row.n == len(exact.encode(TEXTS[row.doc_id] or "", add_special_tokens=False).ids)
 
 
+def test_stored_prefix_counts_answer_every_budget(docs):
+    """Each stored count equals the library's count of that prefix, and budgets need no encoding."""
+    exact = library("word_bpe_49k.json")
+    stored = docs.select("doc_id", token_counts.prefix_tokens(F.col("text")).alias("p"))
+    p = F.col("p")
+    sizes = stored.select("doc_id", "p", token_counts.tokens_in(p).alias("n"), *(token_counts.length_within(p, b).alias(f"within {b}") for b in (0, 1, 3, 1000)))
+    for row in sizes.collect():
+        text = TEXTS[row.doc_id] or ""
+        assert row.n == len(exact.encode(text, add_special_tokens=False).ids)
+        normal = "".join(token_counts._counter(token_counts.vocabulary_path(None, token_counts.VOCABULARY)).pieces(text))
+        pairs = list(zip(row.p.ends, row.p.tokens, strict=True))
+        for end, tokens in pairs[:40] + pairs[-1:]:
+            assert tokens == len(exact.encode(normal[:end], add_special_tokens=False).ids)
+        for budget in (0, 1, 3, 1000):
+            assert row[f"within {budget}"] == max((e for e, t in pairs if t <= budget), default=0)
+
+
 def test_fitting_prefix_is_the_longest_one():
     exact = library("word_bpe_49k.json")
     counter = token_counts.PrefixCounter(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
