@@ -8,9 +8,10 @@ counts of equal examples, so its repeated passes read a small table, whatever th
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -86,8 +87,12 @@ def estimated_chance(rows: DataFrame, examples: DataFrame, outcome: str, feature
     assembler = VectorAssembler(inputCols=features, outputCol="feature vector")
     ordered = equal.repartition(1).sortWithinPartitions(*features, "label")
     regression = LogisticRegression(
-        featuresCol="feature vector", labelCol="label", weightCol="weight", probabilityCol="chances",
+        featuresCol="feature vector", labelCol="label", weightCol="weight",
         regParam=ROWS_WITHOUT_EFFECT / total,
     )
     model = regression.fit(assembler.transform(ordered).select("feature vector", "label", "weight"))
-    return model.transform(assembler.transform(rows)).select(*rows.columns, F.round(vector_to_array("chances")[1], 6).alias(output))
+    # Written out as a column: the fitted model's own function takes the session along, which cannot
+    # be sent to tasks once the session has observed a write.
+    weights = zip(features, model.coefficients.tolist())
+    odds = reduce(lambda total, w: total + F.col(w[0]) * w[1], weights, F.lit(model.intercept))
+    return rows.withColumn(output, F.round(1 / (1 + F.exp(-odds)), 6))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starmart.plans import analytics
 from starmart.plans.warehouse import TravelWarehouse
+from starmart.sources.loads import observed_write
 
 CUTOFF = date(2025, 1, 1)
 
@@ -96,6 +97,11 @@ def test_later_bookings_change_no_return_estimate(spark, sf_small, tmp_path):
     assert before == after and before
 
 
+def test_return_estimates_in_a_session_that_counted_a_write(spark, sf_small, tmp_path):
+    assert observed_write(spark.range(3), f"{tmp_path}/rows") == 3
+    assert analytics.customer_return_estimates(spark, sf_small).collect()
+
+
 def test_return_estimates_without_anything_to_learn(spark, sf_small):
     assert analytics.customer_return_estimates(spark, sf_small, date(1990, 1, 1)).count() == 0
     first = _travel(spark, sf_small).agg(F.min("day")).first()[0]
