@@ -179,6 +179,14 @@ def test_entities_equal_the_plain_patterns_on_random_texts():
             assert personal_data.entities(text) == _leftmost(text), text
 
 
+def test_each_kind_of_entity_is_counted_for_itself(spark, tmp_path):
+    # Made-up addresses and numbers.
+    texts = ["a@b.cd e@f.gh i@j.kl", "ip 10.0.0.1 and 10.0.0.2", "4111 1111 1111 1111", "call +49 30 1234567", None, "0" * 5000 + "1.2.3.4"]
+    spark.createDataFrame([*enumerate(texts)], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = personal_data.document_personal_data(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [(r.n_email, r.n_ip, r.n_card, r.n_phone) for r in found] == [(3, 0, 0, 0), (0, 2, 0, 0), (0, 0, 1, 0), (0, 0, 0, 1), (0, 0, 0, 0), (0, 1, 0, 0)]
+
+
 def test_columns_of_any_name_pass_through(docs):
     names = ["kept", "accepted_limits", "revealing_terms", "spans_to_clean", "spans", "row", "entities", "id", "component", "text_key"]
     varied = [(300 + i, " ".join(f"{ENGLISH.split()[k % 16]}{'abcdefgh'[k % 8] * (k // 16 % 3)}{k * i % 7}" for k in range(150)), "en", "a", i) for i in range(40)]
