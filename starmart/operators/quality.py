@@ -81,21 +81,18 @@ def orphans_by_column(
     """(column_name, value, occurrences) of child values with no parent, in one pass.
 
     ``references`` lists (child column, parent frame, parent key column).  The child
-    is read once: its values are tagged with their column and counted per
-    (column, value) before one anti-join with the tagged parent keys, so a wide fact
-    with several references is scanned and shuffled once, not once per reference.
+    is read once.  Its values and the parents' keys, tagged with the column, are counted
+    in one aggregate, so each task sends a value once, however often the child holds it.
     """
-    counted = (
-        _tagged_values(child, [c for c, _, _ in references])
-        .groupBy("column_name", "value")
-        .agg(F.count(F.lit(1)).alias("occurrences"))
-    )
-    parents = None
+    def used(rows: DataFrame, times: int) -> DataFrame:
+        return rows.select("column_name", "value", F.lit(times).alias("uses"), F.lit(times == 0).alias("known"))
+
+    found = [used(_tagged_values(child, [c for c, _, _ in references]), 1)]
     for col, parent, key in references:
         keys = parent.select(F.lit(col).alias("column_name"), F.col(key).cast("string").alias("value"))
-        parents = keys if parents is None else parents.unionByName(keys)
-    parents = parents.where(F.col("value").isNotNull()).distinct()
-    return counted.join(parents, ["column_name", "value"], "left_anti")
+        found.append(used(keys.where(F.col("value").isNotNull()), 0))
+    counted = union_all(found).groupBy("column_name", "value").agg(F.sum("uses").alias("occurrences"), F.max("known").alias("known"))
+    return counted.where(~F.col("known")).drop("known")
 
 
 def repeated_groups(df: DataFrame, keys: list[str]) -> DataFrame:

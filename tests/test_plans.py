@@ -36,6 +36,11 @@ def test_no_cartesian_or_python_in_core_jobs(spark, sf_small, capsys, name):
         assert node not in text, f"{name} plans {node}"
 
 
+def test_references_are_counted_before_they_are_shuffled(spark, sf_small, capsys):
+    """A join with the masters would be moved below the count, and every booking row be sorted."""
+    assert "Join" not in plan_text(quality.check_relationships(spark, sf_small), capsys)
+
+
 def test_report_reads_only_needed_columns(spark, sf_small, capsys):
     text = plan_text(reports.airline_performance(spark, sf_small), capsys)
     assert "ReadSchema: struct<airline_id:bigint,price:int>" in text
