@@ -246,11 +246,12 @@ def constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
         found.append(tables[table].select(F.inline(F.array(*values))).select("*", F.lit(1).alias("uses"), F.lit(False).alias("known")))
     counted = q.union_all(found).where(F.col("value").isNotNull()).groupBy("constraint", "value")
     counted = counted.agg(F.sum("uses").alias("uses"), F.max("known").alias("known"))
+    # Summed up before the names are added: a join on the few constraints would send all keys of a table to one task.
+    keys = [i for i, _, kind, _ in constraints if kind == "primary_key"]
+    allowed = (F.col("constraint").isin(keys) & (F.col("uses") == 1)) | F.col("known")
+    broken_by = counted.where(~allowed).groupBy("constraint").agg(F.sum("uses").alias("violations"))
     names = tables["airlines"].sparkSession.createDataFrame(constraints, "number int, table_name string, constraint_type string, columns string")
-    joined = names.join(counted, F.col("number") == F.col("constraint"), "left")
-    allowed = ((F.col("constraint_type") == "primary_key") & (F.col("uses") == 1)) | F.col("known")
-    violations = F.sum(F.when(~allowed, F.col("uses")))
-    return joined.groupBy("number", "table_name", "constraint_type", "columns").agg(violations.alias("violations")).select(
+    return names.join(broken_by, F.col("number") == F.col("constraint"), "left").select(
         "table_name", "constraint_type", "columns", F.coalesce("violations", F.lit(0)).alias("violations")
     )
 

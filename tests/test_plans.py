@@ -41,6 +41,12 @@ def test_references_are_counted_before_they_are_shuffled(spark, sf_small, capsys
     assert "Join" not in plan_text(quality.check_relationships(spark, sf_small), capsys)
 
 
+def test_violations_are_summed_before_they_meet_their_constraint(spark, sf_small, capsys):
+    """Otherwise all keys of a table go to the one task of their constraint."""
+    text = plan_text(quality.raw_constraint_violations(spark, sf_small), capsys)
+    assert text.index("Join") < text.index("HashAggregate")
+
+
 def test_report_reads_only_needed_columns(spark, sf_small, capsys):
     text = plan_text(reports.airline_performance(spark, sf_small), capsys)
     assert "ReadSchema: struct<airline_id:bigint,price:int>" in text
