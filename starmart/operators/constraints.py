@@ -13,9 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import bounded_broadcast
+from starmart.operators.quality import orphans_by_column
+from starmart.session import storage_root
 
 # Copies of one row made by a single step, so that a row sent a billion times needs no huge array.
 COPIES_AT_ONCE = 10_000
+# Broken values or keys that are broadcast; beyond that the whole rows are shuffled to meet them.
+MAX_BROADCAST_KEYS = 1_000_000
 
 
 def with_rejection_reason(
@@ -24,15 +28,18 @@ def with_rejection_reason(
     """Add ``reason``: 'too_long', 'unknown_<column>' for the first value without a master row, or NULL.
 
     ``references`` lists (column, master table, its key).  NULL refers to nothing and passes.
-    Values compare exactly as stored.
+    Values compare exactly as stored.  The values without a master row are found first, from the
+    referring columns alone, so that whole rows need not be shuffled to meet a large master table.
     """
+    storage_root(rows.sparkSession)
+    unknown = orphans_by_column(rows, references).checkpoint()
     too_long = reduce(lambda a, c: a | F.coalesce(F.length(c) > max_length, F.lit(False)), texts, F.lit(False))
     reason, columns = F.when(too_long, "too_long"), rows.columns
-    for column, master, key in references:
-        known = f"known {column}"
-        ids = master.select(F.col(key).alias(known)).where(F.col(known).isNotNull()).distinct()
-        rows = rows.join(bounded_broadcast(ids), F.col(column) == F.col(known), "left")
-        reason = reason.when(F.col(column).isNotNull() & F.col(known).isNull(), f"unknown_{column}")
+    for column, _, _ in references:
+        missing = f"unknown {column}"
+        values = unknown.where(F.col("column_name") == column).select(F.col("value").alias(missing))
+        rows = rows.join(bounded_broadcast(values, MAX_BROADCAST_KEYS), F.col(column).cast("string") == F.col(missing), "left")
+        reason = reason.when(F.col(missing).isNotNull(), f"unknown_{column}")
     return rows.select(*columns, reason.alias("reason"))
 
 
@@ -56,14 +63,17 @@ def reject_repeated_keys(rows: DataFrame, keys: list[str]) -> tuple[DataFrame, D
     NULL equals NULL.
 
     Keys are counted first, which sends one partial count per key and task; only rows of repeated
-    keys are then compared.
+    keys are then compared.  Both the repeated keys and their rows are stored, since accepted and
+    rejected rows come from them.
     """
+    storage_root(rows.sparkSession)
     columns = [c for c in rows.columns if c != "reason"]
     sound = rows.where(F.col("reason").isNull()).select(*columns)
     counted = sound.groupBy(*keys).agg(F.count("*").alias("n")).where("n > 1")
-    repeated_keys = bounded_broadcast(counted.select(*(F.col(k).alias(f"repeated {k}") for k in keys)))
+    repeated_keys = counted.select(*(F.col(k).alias(f"repeated {k}") for k in keys)).checkpoint()
+    repeated_keys = bounded_broadcast(repeated_keys, MAX_BROADCAST_KEYS)
     single = sound.join(repeated_keys, _same_key(keys), "left_anti")
-    repeated = sound.join(repeated_keys, _same_key(keys), "left_semi")
+    repeated = sound.join(repeated_keys, _same_key(keys), "left_semi").checkpoint()
 
     whole = F.struct(*columns)
     groups = repeated.groupBy(*(F.col(k).alias(f"repeated {k}") for k in keys)).agg(
