@@ -147,8 +147,12 @@ def revealing_words(docs: DataFrame, text_col: str = "text") -> DataFrame:
     words, held = met.where("word is not null"), met.where("word is null").select("text_key", "tokens", F.explode("entities").alias("entity"))
     pairs = words.select("word", F.explode("entities").alias("entity")).distinct()
     known = held.groupBy("entity").agg(F.sum("tokens").alias("around"))
-    counts = word_counts(texts.select(F.translate("text", MARKS, "").alias("text"))).checkpoint()
-    total = F.lit(float(counts.agg(F.coalesce(F.sum("n"), F.lit(1))).first()[0]))
+    # Words that stand beside no entity are needed for the size of the corpus only, so one sum holds them.
+    beside = pairs.select(F.col("word").alias("beside")).distinct()
+    counted = word_counts(texts.select(F.translate("text", MARKS, "").alias("text"))).join(beside, F.col("word") == F.col("beside"), "left")
+    counted = counted.groupBy("beside").agg(F.sum("n").alias("n")).checkpoint()
+    total = F.lit(float(counted.agg(F.coalesce(F.sum("n"), F.lit(1))).first()[0]))
+    counts = counted.where("beside is not null").withColumnRenamed("beside", "word")
     # The entity's share of the corpus, and of the word's occurrences.
     share = F.least(F.col("around") / total, F.lit(1.0))
 
