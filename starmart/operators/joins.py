@@ -19,6 +19,12 @@ from pyspark.sql import functions as F
 
 # Row bound under which a dimension side is broadcast to every executor.
 BROADCAST_MAX_ROWS = 200_000
+# Bits of one bitmap of ``bitmap_construct_agg``.
+BITMAP_BITS = 32_768
+# Bits per key of ``possibly_among``: about one row in 32 passes without a match.
+BITS_PER_KEY = 32
+# Bitmaps broadcast at most (64 MB); with more keys, more rows pass without a match.
+MAX_BITMAPS = 16_384
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
@@ -35,6 +41,22 @@ def bounded_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     return F.broadcast(df) if n <= max_rows else df
 
 
+def possibly_among(rows: DataFrame, column: str, keys: DataFrame, output: str) -> DataFrame:
+    """``rows`` with the boolean ``output``: false only where ``column`` is surely not in ``keys``.
+
+    ``keys`` has a column of the same name, and is read twice.  Its hashes are broadcast as bitmaps,
+    a few bytes per key, so that a join need only shuffle the rows that may find a match.
+    """
+    bitmaps = min(MAX_BITMAPS, keys.count() * BITS_PER_KEY // BITMAP_BITS + 1)
+    slot = F.pmod(F.xxhash64(column), F.lit(bitmaps * BITMAP_BITS))
+    number, position = F.floor(slot / BITMAP_BITS), slot % BITMAP_BITS
+    sets = keys.groupBy(number.alias("bitmap number")).agg(F.bitmap_construct_agg(position).alias("bitmap"))
+    joined = rows.withColumn("number of bitmap", number).join(F.broadcast(sets), F.col("number of bitmap") == F.col("bitmap number"), "left")
+    byte = F.conv(F.hex(F.substring("bitmap", F.floor(position / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    held = F.coalesce(F.getbit(byte, (position % 8).cast("int")) == 1, F.lit(False))
+    return joined.select(*rows.columns, held.alias(output))
+
+
 def key_per_id(dim: DataFrame, id_col: str, key_col: str) -> DataFrame:
     """One ``(id, key)`` row per non-NULL id of a dimension."""
     return (

@@ -42,9 +42,12 @@ WRITE_THREADS = 8
 
 
 def write_counted(df: DataFrame, path: str) -> int:
-    """Write ``df`` as Parquet and return its row count, measured during the write."""
+    """Write ``df`` as Parquet and return its row count, measured during the write.
+
+    The hex digits of surrogate keys, most of a fact, take half the space with zstd.
+    """
     obs = Observation()
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").option("compression", "zstd").parquet(path)
     return int(obs.get["rows"])
 
 

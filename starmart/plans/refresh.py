@@ -1,6 +1,6 @@
 """Bring built marts up to date with new extracts and booking changes, without a full rebuild.
 
-Stored fact rows that nothing new concerns are copied as they are, without any lookup.  Two kinds
+Stored fact rows that nothing new concerns are copied as they are, and never shuffled.  Two kinds
 of rows are worked on:
 
 * rows of a customer or hotel whose open version is another one now take its key;
@@ -23,13 +23,13 @@ from starmart.functions.keys import UNKNOWN_VERSION_KEY, composite_key
 from starmart.operators.changes import apply_winners, count_changed_rows, latest_per_key, split_changes
 from starmart.operators.dimensions import calendar_dimension
 from starmart.operators.history import ts_literal
-from starmart.operators.joins import key_per_id, lookup_key
+from starmart.operators.joins import bounded_broadcast, key_per_id, lookup_key, possibly_among
 from starmart.plans.marts import MART_NAMES, build_marts, current_marts, write_all
-from starmart.plans.warehouse import FLIGHT_SERVICE_KEY, MONEY, TravelWarehouse, stage, staged_column
+from starmart.plans.warehouse import FLIGHT_SERVICE_KEY, MONEY, VERSION_KEYS_MAX_ROWS, TravelWarehouse, stage, staged_column
 from starmart.session import storage_root
 from starmart.sources.raw import RawTables
 from starmart.sources.schemas import FLIGHT_LINE_KEY
-from starmart.sources.storage import new_run_id, state_dir, touch
+from starmart.sources.storage import new_run_id, remove_own, state_dir, touch
 
 # Marts over tables of which a refresh brings no new rows.
 UNTOUCHED_MARTS = ["dim_airline", "dim_aircraft", "dim_airport", "dim_service_type"]
@@ -45,14 +45,11 @@ def moved_keys(before: DataFrame, after: DataFrame, id_col: str, key_col: str) -
 
 
 def with_moved_keys(fact: DataFrame, moved: list[DataFrame]) -> DataFrame:
-    """``fact`` with the keys of ``moved`` (id, key) put in, and ``key moved``: whether the row took one.
-
-    The row as it was stays in ``stored row``.
-    """
+    """``fact`` with the keys of ``moved`` (id, key) put in, and ``key moved``: whether the row took one."""
     names = [keys.columns[1] for keys in moved]
-    fact = fact.withColumn("stored row", F.struct(*fact.columns))
     for keys in moved:
-        fact = lookup_key(fact, keys, keys.columns[0], f"new {keys.columns[1]}", None)
+        few = bounded_broadcast(keys, VERSION_KEYS_MAX_ROWS)
+        fact = lookup_key(fact, few, keys.columns[0], f"new {keys.columns[1]}", None)
     took = reduce(lambda a, b: a | b, (F.col(f"new {n}").isNotNull() for n in names))
     fact = fact.withColumns({"key moved": took, **{n: F.coalesce(f"new {n}", n) for n in names}})
     return fact.drop(*(f"new {n}" for n in names))
@@ -101,40 +98,50 @@ def refresh_marts(w: TravelWarehouse) -> DataFrame:
     customers = moved_keys(old["dim_customer"], new["dim_customer"], "customer_id", "customer_key").checkpoint()
     hotels = moved_keys(old["dim_hotel"], new["dim_hotel"], "hotel_id", "hotel_key").checkpoint()
 
-    # Raw lines that differ in white space only share a line key, so all lines of a key go together.
-    winners = latest_per_key(split_changes(w.raw.flight_booking_changes, FLIGHT_LINE_KEY)[0], FLIGHT_LINE_KEY).checkpoint()
-    changed = winners.select(raw_line_key().alias(LINE_KEY)).distinct()
-    lines = w.raw.flight_bookings.withColumn(LINE_KEY, raw_line_key()).join(changed, LINE_KEY, "left_semi").drop(LINE_KEY)
-    built = w.flight_lines(stage(apply_winners(lines, winners, FLIGHT_LINE_KEY), "flight_bookings")).checkpoint()
+    def kept_for_now(df: DataFrame, name: str) -> DataFrame:
+        """``df`` stored until the refresh is done, for those who read it more than once."""
+        df.write.option("compression", "zstd").parquet(f"{base}/_work/{name}")
+        return spark.read.parquet(f"{base}/_work/{name}")
 
+    # Raw lines that differ in white space only share a line key, so all lines of a key go together.
+    winners = latest_per_key(split_changes(w.raw.flight_booking_changes, FLIGHT_LINE_KEY)[0], FLIGHT_LINE_KEY)
+    winners = kept_for_now(winners, "winners")
+    changed = kept_for_now(winners.select(raw_line_key().alias(LINE_KEY)).distinct(), "changed")
+    lines = possibly_among(w.raw.flight_bookings.withColumn(LINE_KEY, raw_line_key()), LINE_KEY, changed, "near")
+    lines = lines.where("near").join(changed, LINE_KEY, "left_semi").drop(LINE_KEY, "near")
+    built = kept_for_now(w.flight_lines(stage(apply_winners(lines, winners, FLIGHT_LINE_KEY), "flight_bookings")), "built")
+
+    # Only stored lines that may have changed are shuffled to meet the changed keys.
     columns = old["fct_flight_booking"].columns
-    flights = with_moved_keys(old["fct_flight_booking"], [customers])
-    flights = flights.join(changed.withColumn("line changed", F.lit(True)), LINE_KEY, "left")
-    concerned = F.col("key moved") | F.col("line changed").isNotNull()
-    before = flights.where(concerned).checkpoint()
-    after = before.where("`line changed` is null").select(*columns).unionByName(built.select(*columns))
+    stored = possibly_among(old["fct_flight_booking"], LINE_KEY, changed, "near")
+    near = stored.where("near").join(changed.withColumn("line changed", F.lit(True)), LINE_KEY, "left")
+    near = kept_for_now(near.select(*columns, "line changed"), "near")
+    before = near.where("`line changed`").select(*columns)
+    unchanged = stored.where("not near").select(*columns).unionByName(near.where("`line changed` is null").select(*columns))
+    flights = with_moved_keys(unchanged, [customers])
     stays = with_moved_keys(old["fct_hotel_booking"], [customers, hotels])
-    moved_stays = stays.where("`key moved`")
-    stay_columns = old["fct_hotel_booking"].columns
     facts = {
-        "fct_flight_booking": flights.where(~concerned).select(*columns).unionByName(after),
-        "fct_hotel_booking": stays.select(*stay_columns),
-        "fct_daily_booking_summary": refreshed_summary(
-            old["fct_daily_booking_summary"], before.where("`line changed`").select("stored row.*"), built
-        ),
+        "fct_flight_booking": flights.select(*columns).unionByName(built.select(*columns)),
+        "fct_hotel_booking": stays.select(*old["fct_hotel_booking"].columns),
+        "fct_daily_booking_summary": refreshed_summary(old["fct_daily_booking_summary"], before, built),
     }
     new |= write_all(spark, facts, base, counts)
     days = new["fct_daily_booking_summary"].select(date_of_key("date_key").alias("day"))
     new |= write_all(spark, {"dim_date": calendar_dimension(days, new["fct_hotel_booking"].select("check_out_date"))}, base, counts)
 
-    # Of the facts, only the rows worked on can differ.
     compared = {name: (old[name], new[name]) for name in ("dim_customer", "dim_hotel", "dim_date", "fct_daily_booking_summary")}
-    compared["fct_flight_booking"] = before.select("stored row.*"), after
-    compared["fct_hotel_booking"] = moved_stays.select("stored row.*"), moved_stays.select(*stay_columns)
+    compared["fct_flight_booking"] = before, built
     differences = reduce(DataFrame.unionByName, (
         count_changed_rows(*pair).withColumn("table_name", F.lit(name)) for name, pair in compared.items()
     ))
-    changes = {r.table_name: (r.rows_removed, r.rows_added) for r in differences.collect()}
+    # All rows of an id take its new key together, so each of them leaves and none comes back: they need
+    # no comparison.
+    for name, rows in (("fct_flight_booking", flights), ("fct_hotel_booking", stays)):
+        moved = rows.agg(F.count_if("key moved").alias("rows_removed"), F.count_if("key moved").alias("rows_added"))
+        differences = differences.unionByName(moved.withColumn("table_name", F.lit(name)))
+    totals = differences.groupBy("table_name").agg(F.sum("rows_removed"), F.sum("rows_added"))
+    changes = {name: (removed, added) for name, removed, added in totals.collect()}
+    remove_own(spark, f"{base}/_work")
     touch(spark, f"{root}/_commits/{run_id}", run_id)
     report = []
     for name in MART_NAMES:

@@ -79,6 +79,8 @@ STAGING_TYPES = {"flight_bookings": {"price": MONEY}, "hotel_bookings": {"price"
 
 # Reference tables have a fixed size, so their dimensions are broadcast behind a row check.
 REFERENCE_DIM_MAX_ROWS = 200_000
+# Customers or hotels whose keys (about 100 bytes each) are broadcast to bookings; beyond that bookings are shuffled.
+VERSION_KEYS_MAX_ROWS = 2_000_000
 
 
 def stage(df: DataFrame, table: str) -> DataFrame:
@@ -302,13 +304,16 @@ class TravelWarehouse:
     def _reference_keys(self, dim: DataFrame, id_col: str, key_col: str) -> DataFrame:
         return bounded_broadcast(key_per_id(dim, id_col, key_col), REFERENCE_DIM_MAX_ROWS)
 
+    def _version_keys(self, name: str, id_col: str, key_col: str) -> DataFrame:
+        keys = key_per_id(getattr(self, name).where(F.col("is_current")), id_col, key_col)
+        # Only a stored dimension is counted, since any other would be worked out twice.
+        return bounded_broadcast(keys, VERSION_KEYS_MAX_ROWS) if name in self.overrides else keys
+
     def current_customer_keys(self) -> DataFrame:
-        dim = self.dim_customer.where(F.col("is_current"))
-        return key_per_id(dim, "customer_id", "customer_key")
+        return self._version_keys("dim_customer", "customer_id", "customer_key")
 
     def current_hotel_keys(self) -> DataFrame:
-        dim = self.dim_hotel.where(F.col("is_current"))
-        return key_per_id(dim, "hotel_id", "hotel_key")
+        return self._version_keys("dim_hotel", "hotel_id", "hotel_key")
 
     @cached_property
     def airline_keys(self) -> DataFrame:

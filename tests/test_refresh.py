@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.operators.changes import count_changed_rows
+from starmart.operators.joins import possibly_among
 from starmart.plans import refresh
 from starmart.plans.changes import ChangeFeed
 from starmart.plans.marts import MART_NAMES, build_marts, current_marts
@@ -68,3 +69,13 @@ def test_repeated_and_null_rows_count_by_their_number(spark):
     assert _differences(before, after) == (2, 2)
     assert _differences(before.where(F.lit(False)), after) == (0, 4)
     assert _differences(before.where(F.lit(False)), after.where(F.lit(False))) == (0, 0)
+
+
+def test_rows_without_a_match_are_told_apart_without_a_shuffle(spark):
+    rows = spark.range(20_000).select(F.when(F.col("id") > 0, F.md5(F.col("id").cast("string"))).alias("key"), "id")
+    keys = rows.where("id % 10 = 1").select("key")
+    marked = possibly_among(rows, "key", keys, "near")
+    assert marked.where("near and id % 10 = 1").count() == 2_000
+    assert marked.count() == 20_000 and marked.where("near is null").count() == 0
+    assert marked.where("near and id % 10 <> 1").count() < 1_800
+    assert "SortMergeJoin" not in marked._jdf.queryExecution().toString()
