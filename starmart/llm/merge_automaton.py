@@ -77,7 +77,6 @@ class MergeAutomaton:
                 self._gadgets[u, v] = rank
                 self._left[uv], self._right[uv], self._born[uv] = u, v, rank
                 arcs[self.labels[uv]] = uv
-        self._longest = max(map(len, arcs))
         # Every prefix of an arc's label, with the arc's token or -1 where no arc ends.
         self._arcs = {label[:k]: -1 for label in arcs for k in range(1, len(label))} | arcs
 
@@ -154,25 +153,20 @@ class MergeAutomaton:
         Item ``i`` belongs to the first ``i`` bytes.  One pass over the word finds the last
         token of every prefix from the last tokens of shorter ones.
         """
-        size, arcs, follows = len(word), self._arcs, self._follows
-        last, counts = [-1] * (size + 1), [0] * (size + 1)
+        size, arcs, follows, closes = len(word), self._arcs.get, self._follows, self.closes
+        last, counts, closed = [-1] * (size + 1), [0] * (size + 1), [0] * (size + 1)
         for at in range(size):
             state, so_far = last[at], counts[at] + 1
             for end in range(at + 1, size + 1):
-                token = arcs.get(word[at:end])
+                part = word[at:end]
+                token = arcs(part)
                 if token is None:
                     break
                 if token >= 0 and last[end] < 0 and (not at or follows(state, token)):
                     last[end], counts[end] = token, so_far
-        if not self.closes:
-            return counts
-        return [0] + [self._closed(word, end, last, counts) for end in range(1, size + 1)]
-
-    def _closed(self, word: bytes, end: int, last: list[int], counts: list[int]) -> int:
-        """Tokens of ``word[:end]`` when the word stops there."""
-        closed = word[:end] + WORD_END
-        for at in range(max(0, end - self._longest), end):
-            token = self._arcs.get(closed[at:], -1)
-            if token >= 0 and (not at or self._follows(last[at], token)):
-                return counts[at] + 1
-        return 0
+                if closes and not closed[end]:
+                    # The word may also stop here.
+                    token = arcs(part + WORD_END, -1)
+                    if token >= 0 and (not at or follows(state, token)):
+                        closed[end] = so_far
+        return closed if closes else counts

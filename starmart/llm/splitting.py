@@ -10,6 +10,8 @@ from __future__ import annotations
 import re
 from functools import lru_cache
 
+import numpy as np
+
 LETTERS = "A-Za-zªµºÀ-ÖØ-öø-ʯ"
 DIGITS = "0-9²³¹¼-¾"
 SPACES = "\t-\r \u0085\u00a0"
@@ -56,3 +58,14 @@ def split_words(text: str, pattern: re.Pattern[str]) -> list[str]:
     if _BEYOND.search(text) is None:
         return pattern.findall(text)
     return [text[m.start():m.end()] for m in pattern.finditer(text.translate(_STAND_INS))]
+
+
+# Whether a character up to U+02AF is white space.
+_BLANK = np.array([re.match(f"[{SPACES}]", chr(c)) is not None for c in range(0x2B0)])
+
+
+def blank_characters(text: str) -> np.ndarray:
+    """Which characters of ``text`` are white space, and so part of no bare word."""
+    if _BEYOND.search(text) is not None:
+        text = text.translate(_STAND_INS)
+    return _BLANK[np.frombuffer(text.encode("utf-32-le"), "<u4")]

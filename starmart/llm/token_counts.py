@@ -2,14 +2,14 @@
 
 The count at every prefix of a text builds on the prefix before it: one word more adds that
 word's tokens, and inside a word one pass finds the count at every character (see
-``merge_automaton``).  ``prefix_tokens`` stores these counts as a column, so sizes and budget
-questions (``tokens_in``, ``length_within``) are built-in SQL over it, not a second encoding.
+``merge_automaton``).  ``prefix_tokens`` stores the count at every character as a column, so sizes
+and budget questions (``tokens_in``, ``length_within``, ``longest_within``) are built-in SQL over it,
+not a second encoding.
 """
 
 from __future__ import annotations
 
 import re
-from array import array
 from bisect import bisect_right
 from functools import lru_cache
 from itertools import accumulate
@@ -21,11 +21,15 @@ from pyspark.sql import functions as F
 
 from starmart.llm.byte_pairs import MAX_WORDS, vocabulary_path
 from starmart.llm.merge_automaton import MergeAutomaton
-from starmart.llm.splitting import BARE_WORDS, split_words
+from starmart.llm.splitting import BARE_WORDS, blank_characters, split_words
 
 VOCABULARY = "word_bpe_49k.json"
 # Texts within this range need lower-casing only; others take the library's normal form.
 _BEYOND_LATIN = re.compile("[^\0-ʯ]")
+# Words that are two words as long as their last character is missing.
+_LONG_SUFFIXES = {"'re", "'ve", "'ll"}
+# Longer words are rare, and their counts take much room in the cache.
+_MAX_CACHED = 64
 
 
 class PrefixCounter:
@@ -37,6 +41,7 @@ class PrefixCounter:
         self.automaton = MergeAutomaton.load(path)
         self.normalizer = Tokenizer.from_file(path).normalizer
         self.word = lru_cache(MAX_WORDS)(self._word)
+        self._cached_inside = lru_cache(MAX_WORDS)(self._inside)
         self.breaks = re.compile("(" + "|".join(map(re.escape, self.automaton.special)) + ")")
 
     def normal(self, text: str) -> str:
@@ -47,6 +52,18 @@ class PrefixCounter:
     def _word(self, word: str) -> int:
         return len(self.automaton.encode(word.encode()))
 
+    def _inside(self, word: str) -> bytes:
+        """Token counts of the prefixes of one word, character by character, as 32-bit integers."""
+        counts = self.automaton.prefix_counts(word.encode())[1:]
+        if not word.isascii():
+            counts = [counts[end - 1] for end in accumulate(len(c.encode()) for c in word)]
+        if word in _LONG_SUFFIXES:
+            counts[1] = self.word(word[0]) + self.word(word[1])
+        return np.array(counts, "i4").tobytes()
+
+    def inside(self, word: str) -> bytes:
+        return self._cached_inside(word) if len(word) <= _MAX_CACHED else self._inside(word)
+
     def running(self, words: list[str]) -> list[int]:
         """The token count of every prefix of ``words``, the empty one first."""
         return list(accumulate(map(self.word, words), initial=0))
@@ -59,24 +76,43 @@ class PrefixCounter:
         pieces = self.pieces(text)
         return len(pieces) // 2 + sum(self.running(split_words(p, BARE_WORDS))[-1] for p in pieces[::2])
 
-    def prefixes(self, text: str) -> tuple[list[int], list[int]]:
-        """Where each word or special string of the normal form ends, and the tokens up to there."""
-        ends, tokens, offset, total = [], [], 0, 0
-        for k, piece in enumerate(self.pieces(text)):
+    def _plain(self, piece: str, before: int) -> tuple[np.ndarray, np.ndarray]:
+        """Where each word of a text without special strings ends, and the tokens up to every character."""
+        words = split_words(piece, BARE_WORDS)
+        if not words:
+            return np.zeros(0, "i4"), np.full(len(piece), before, "i4")
+        inside = np.frombuffer(b"".join(map(self.inside, words)), "i4")
+        lengths = np.fromiter(map(len, words), "i4", len(words))
+        last = np.cumsum(lengths) - 1
+        totals = np.cumsum(inside[last]) + before
+        counts = np.empty(len(inside) + 1, "i4")
+        counts[0] = before
+        counts[1:] = inside + np.repeat(totals - inside[last], lengths)
+        # White space adds nothing to the word before it.
+        in_word = ~blank_characters(piece)
+        return np.flatnonzero(in_word)[last] + 1, counts[np.cumsum(in_word)]
+
+    def prefixes(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """Where each word or special string of the normal form ends, and the tokens of every prefix.
+
+        Item ``n`` of the second array belongs to the first ``n`` characters.
+        """
+        ends, counts, offset, total, start = [], [np.zeros(1, "i4")], 0, 0, 0
+        pieces = self.pieces(text)
+        for k, piece in enumerate(pieces):
             if k % 2:
-                ends.append(offset + len(piece))
-                tokens.append(total + 1)
+                # Without its last character a special string is plain text, and joins the word before it.
+                cut = self._plain(pieces[k - 1] + piece[:-1], start)[1]
+                total += 1
+                word_ends, tokens = np.array([len(piece)]), np.append(cut[len(pieces[k - 1]):], total)
             else:
-                at = 0
-                words = split_words(piece, BARE_WORDS)
-                for word in words:
-                    at = piece.index(word, at) + len(word)
-                    ends.append(offset + at)
-                tokens.extend(accumulate(map(self.word, words), initial=total))
-                del tokens[-len(words) - 1]
+                start = total
+                word_ends, tokens = self._plain(piece, total)
+                total = int(tokens[-1]) if len(tokens) else total
+            ends.append(word_ends + offset)
+            counts.append(tokens)
             offset += len(piece)
-            total = tokens[-1] if tokens else 0
-        return ends, tokens
+        return np.concatenate(ends).astype("i4"), np.concatenate(counts).astype("i4")
 
     def fitting(self, text: str, budget: int) -> str:
         """The longest prefix of the normal form of ``text`` with at most ``budget`` tokens.
@@ -128,26 +164,26 @@ def token_count(text: Column, vocabulary: str | None = None) -> Column:
 
 
 def prefix_tokens(text: Column, vocabulary: str | None = None) -> Column:
-    """The token count after every word of ``text``, for any number of later questions.
+    """The token count of every prefix of ``text``, for any number of later questions.
 
-    A struct of two arrays: ``ends``, the characters of the vocabulary's normal form up to the end
-    of each word or special string, and ``tokens``, the exact count up to there.  Both are empty
-    for a text without words; a null text counts as empty.
+    A struct of three arrays over the vocabulary's normal form.  Item ``n`` of ``counts``, from 0, is
+    the exact count of its first ``n`` characters.  ``ends`` holds the characters up to the end of
+    each word or special string, and ``tokens`` the count up to there; both are empty for a text
+    without words.  A null text counts as empty.
     """
 
     def count(texts: pa.Array) -> pa.Array:
         counter = _counter(vocabulary_path(vocabulary, VOCABULARY))
-        starts, ends, tokens = [0], array("i"), array("i")
-        for text in texts.to_pylist():
-            text_ends, text_tokens = counter.prefixes(text)
-            ends.extend(text_ends)
-            tokens.extend(text_tokens)
-            starts.append(len(ends))
-        offsets = pa.array(starts, pa.int32())
-        lists = [pa.ListArray.from_arrays(offsets, pa.array(np.frombuffer(v, "i4"))) for v in (ends, tokens)]
-        return pa.StructArray.from_arrays(lists, ["ends", "tokens"])
+        found = [counter.prefixes(text) for text in texts.to_pylist()]
+        ends, tokens, counts = [e for e, _ in found], [c[e] for e, c in found], [c for _, c in found]
+        return pa.StructArray.from_arrays([_lists(v) for v in (ends, tokens, counts)], ["ends", "tokens", "counts"])
 
-    return F.arrow_udf(count, "ends array<int>, tokens array<int>")(F.coalesce(text, F.lit("")))
+    return F.arrow_udf(count, "ends array<int>, tokens array<int>, counts array<int>")(F.coalesce(text, F.lit("")))
+
+
+def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
+    offsets = np.cumsum([0, *map(len, arrays)]).astype("i4")
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.zeros(0, "i4"), *arrays])))
 
 
 def tokens_in(prefixes: Column) -> Column:
@@ -161,6 +197,12 @@ def length_within(prefixes: Column, budget: int) -> Column:
     return F.when(words > 0, F.get(prefixes["ends"], words - 1)).otherwise(0).cast("long")
 
 
+def longest_within(prefixes: Column, budget: int) -> Column:
+    """Characters of the longest prefix that has at most ``budget`` tokens; it may end inside a word."""
+    fits = F.transform(prefixes["counts"], lambda tokens, n: F.when(tokens <= budget, n))
+    return F.array_max(fits).cast("long")
+
+
 def fitting_prefix(text: Column, budget: int, vocabulary: str | None = None) -> Column:
     """The longest prefix of ``text``, in the vocabulary's normal form, within ``budget`` tokens."""
 
@@ -174,7 +216,7 @@ def fitting_prefix(text: Column, budget: int, vocabulary: str | None = None) ->
 def document_token_counts(spark: SparkSession, source_dir: str, limit: int = 2048) -> DataFrame:
     """Size in bytes and tokens of every document, and whether it exceeds a context window.
 
-    ``prefixes`` holds the running counts, from which any other budget can be answered later.
+    ``prefixes`` holds the count of every prefix, from which any other budget can be answered later.
     """
     docs = spark.read.parquet(f"{source_dir}/documents.parquet")
     counted = docs.select(

@@ -76,6 +76,19 @@ def test_stored_prefix_counts_answer_every_budget(docs):
             assert row[f"within {budget}"] == max((e for e, t in pairs if t <= budget), default=0)
 
 
+def test_every_prefix_has_its_count(spark):
+    """Also inside words, suffixes and special strings."""
+    exact = library("word_bpe_49k.json")
+    # Made-up texts.
+    texts = ["we're they'll  I've !'re unquestionably 2024", "so!<|endoftext|> <|endoftext|><|endoftext|>b", "é 日本語🙂🙂 x² ΑΣ", " ", ""]
+    stored = spark.createDataFrame([*enumerate(texts)], "i int, text string").select("i", token_counts.prefix_tokens(F.col("text")).alias("p"))
+    for row in stored.select("i", "p.counts", token_counts.longest_within(F.col("p"), 3).alias("within")).collect():
+        normal = "".join(token_counts._counter(token_counts.vocabulary_path(None, token_counts.VOCABULARY)).pieces(texts[row.i]))
+        expected = [len(exact.encode(normal[:n], add_special_tokens=False).ids) for n in range(len(normal) + 1)]
+        assert row.counts == expected
+        assert row.within == max(n for n, tokens in enumerate(expected) if tokens <= 3)
+
+
 def test_fitting_prefix_is_the_longest_one():
     exact = library("word_bpe_49k.json")
     counter = token_counts.PrefixCounter(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
