@@ -14,11 +14,15 @@ worked out from the gadgets when first used and kept.
 from __future__ import annotations
 
 import json
+from collections.abc import Iterable, Iterator
 from itertools import count
+from os.path import commonprefix
 
 _NEVER = 1 << 60
 # Cells of the transition table kept at once; beyond that the table starts anew.
 MAX_CELLS = 400_000
+# Likewise for the tokens that a text may end with.
+MAX_STEPS = 100_000
 # Stands for the end-of-word mark of vocabularies that have one; no UTF-8 text holds it.
 WORD_END = b"\xff"
 
@@ -65,6 +69,7 @@ class MergeAutomaton:
         self._left, self._right, self._born = [-1] * size, [-1] * size, [-1] * size
         self._gadgets: dict[tuple[int, int], int] = {}
         self._cells: dict[tuple[int, int], bool] = {}
+        self._steps: dict[bytes, tuple[bytes, list[int], list[int]]] = {}
         merged = {a + b for a, b in merges}
         arcs = {}
         for token, i in vocabulary.items():
@@ -147,26 +152,65 @@ class MergeAutomaton:
             state = token
         return path
 
+    def _step(self, text: bytes) -> tuple[bytes, list[int], list[int]]:
+        """The longest end of ``text`` that starts some label, and the tokens that ``text`` may end with.
+
+        Longest tokens first; the second list is for a word that stops there.
+        """
+        arcs = self._arcs
+        start = next(k for k in range(len(text) + 1) if text[k:] in arcs or k == len(text))
+        ends = [text[k:] for k in range(start, len(text))]
+        inside = [arcs[e] for e in ends if arcs.get(e, -1) >= 0]
+        closing = [arcs[e + WORD_END] for e in ends if arcs.get(e + WORD_END, -1) >= 0] if self.closes else []
+        if len(self._steps) >= MAX_STEPS:
+            self._steps.clear()
+        step = self._steps[text] = text[start:], inside, closing
+        return step
+
     def prefix_counts(self, word: bytes) -> list[int]:
         """Exact token counts of the prefixes of one word, each encoded as a word of its own.
 
-        Item ``i`` belongs to the first ``i`` bytes.  One pass over the word finds the last
-        token of every prefix from the last tokens of shorter ones.
+        Item ``i`` belongs to the first ``i`` bytes.
         """
-        size, arcs, follows, closes = len(word), self._arcs.get, self._follows, self.closes
-        last, counts, closed = [-1] * (size + 1), [0] * (size + 1), [0] * (size + 1)
-        for at in range(size):
-            state, so_far = last[at], counts[at] + 1
-            for end in range(at + 1, size + 1):
-                part = word[at:end]
-                token = arcs(part)
-                if token is None:
-                    break
-                if token >= 0 and last[end] < 0 and (not at or follows(state, token)):
-                    last[end], counts[end] = token, so_far
-                if closes and not closed[end]:
-                    # The word may also stop here.
-                    token = arcs(part + WORD_END, -1)
-                    if token >= 0 and (not at or follows(state, token)):
-                        closed[end] = so_far
-        return closed if closes else counts
+        return next(self.all_prefix_counts([word]))
+
+    def all_prefix_counts(self, words: Iterable[bytes]) -> Iterator[list[int]]:
+        """The ``prefix_counts`` of each word; a list is valid until the next one is taken.
+
+        A prefix has one last token only, found from the last tokens of shorter prefixes.  What a
+        word shares with the one before it is not worked out again, so sorted words go fastest.
+        """
+        sizes, closes, follows = [len(label) for label in self.labels], self.closes, self._follows
+        steps, cells = self._steps.get, self._cells.get
+        last, counts, closed, tails = [-1], [0], [0], [b""]
+        before = b""
+        for word in words:
+            shared = len(commonprefix((before, word)))
+            for known in (last, counts, closed, tails):
+                del known[shared + 1:]
+            tail = tails[-1]
+            for end in range(shared + 1, len(word) + 1):
+                tail += word[end - 1:end]
+                tail, inside, closing = steps(tail) or self._step(tail)
+                for token in inside:
+                    at = end - sizes[token]
+                    if not at:
+                        break
+                    cell = cells((last[at], token))
+                    if cell or cell is None and follows(last[at], token):
+                        break
+                last.append(token)
+                counts.append(counts[at] + 1)
+                tails.append(tail)
+                if closes:
+                    # The mark at the end of a word is part of its last token.
+                    for token in closing:
+                        at = end + 1 - sizes[token]
+                        if not at:
+                            break
+                        cell = cells((last[at], token))
+                        if cell or cell is None and follows(last[at], token):
+                            break
+                    closed.append(counts[at] + 1)
+            before = word
+            yield closed if closes else counts

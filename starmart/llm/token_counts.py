@@ -10,9 +10,11 @@ not a second encoding.
 from __future__ import annotations
 
 import re
+from array import array
 from bisect import bisect_right
+from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate
+from itertools import accumulate, chain, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +30,41 @@ VOCABULARY = "word_bpe_49k.json"
 _BEYOND_LATIN = re.compile("[^\0-ʯ]")
 # Words that are two words as long as their last character is missing.
 _LONG_SUFFIXES = {"'re", "'ve", "'ll"}
-# Longer words are rare, and their counts take much room in the cache.
-_MAX_CACHED = 64
+# Characters of the words whose counts are kept.
+MAX_KNOWN = 1_000_000
+# Characters of the texts whose words are looked up together.
+GROUP = 2_000_000
+
+
+class _Inside(dict):
+    """Word -> token counts of its prefixes, character by character, as 32-bit integers."""
+
+    def __init__(self, automaton: MergeAutomaton):
+        self.automaton = automaton
+        self.characters = 0
+
+    def learn(self, words: set[str]) -> None:
+        """Add ``words``; if too many are known by then, those of earlier calls go."""
+        if self.characters > MAX_KNOWN:
+            kept = {w: self[w] for w in words if w in self}
+            self.clear()
+            self.update(kept)
+            self.characters = sum(map(len, kept))
+        new = sorted(w for w in words if w not in self)
+        self.characters += sum(map(len, new))
+        for word, counts in zip(new, self.automaton.all_prefix_counts(map(str.encode, new))):
+            if word.isascii():
+                counts = counts[1:]
+            else:
+                # Bytes from 0x80 to 0xBF continue a character.
+                counts = [n for n, following in zip(counts[1:], word.encode()[1:] + b" ") if following & 0xC0 != 0x80]
+            if word in _LONG_SUFFIXES:
+                counts[1] = sum(len(self.automaton.encode(c.encode())) for c in word[:2])
+            self[word] = array("i", counts).tobytes()
+
+    def __missing__(self, word: str) -> bytes:
+        self.learn({word})
+        return self[word]
 
 
 class PrefixCounter:
@@ -41,7 +76,7 @@ class PrefixCounter:
         self.automaton = MergeAutomaton.load(path)
         self.normalizer = Tokenizer.from_file(path).normalizer
         self.word = lru_cache(MAX_WORDS)(self._word)
-        self._cached_inside = lru_cache(MAX_WORDS)(self._inside)
+        self.inside = _Inside(self.automaton)
         self.breaks = re.compile("(" + "|".join(map(re.escape, self.automaton.special)) + ")")
 
     def normal(self, text: str) -> str:
@@ -52,18 +87,6 @@ class PrefixCounter:
     def _word(self, word: str) -> int:
         return len(self.automaton.encode(word.encode()))
 
-    def _inside(self, word: str) -> bytes:
-        """Token counts of the prefixes of one word, character by character, as 32-bit integers."""
-        counts = self.automaton.prefix_counts(word.encode())[1:]
-        if not word.isascii():
-            counts = [counts[end - 1] for end in accumulate(len(c.encode()) for c in word)]
-        if word in _LONG_SUFFIXES:
-            counts[1] = self.word(word[0]) + self.word(word[1])
-        return np.array(counts, "i4").tobytes()
-
-    def inside(self, word: str) -> bytes:
-        return self._cached_inside(word) if len(word) <= _MAX_CACHED else self._inside(word)
-
     def running(self, words: list[str]) -> list[int]:
         """The token count of every prefix of ``words``, the empty one first."""
         return list(accumulate(map(self.word, words), initial=0))
@@ -76,12 +99,11 @@ class PrefixCounter:
         pieces = self.pieces(text)
         return len(pieces) // 2 + sum(self.running(split_words(p, BARE_WORDS))[-1] for p in pieces[::2])
 
-    def _plain(self, piece: str, before: int) -> tuple[np.ndarray, np.ndarray]:
-        """Where each word of a text without special strings ends, and the tokens up to every character."""
-        words = split_words(piece, BARE_WORDS)
+    def _plain(self, piece: str, words: list[str], before: int) -> tuple[np.ndarray, np.ndarray]:
+        """Where each of the ``words`` of a text without special strings ends, and the tokens up to every character."""
         if not words:
             return np.zeros(0, "i4"), np.full(len(piece), before, "i4")
-        inside = np.frombuffer(b"".join(map(self.inside, words)), "i4")
+        inside = np.frombuffer(b"".join(map(self.inside.__getitem__, words)), "i4")
         lengths = np.fromiter(map(len, words), "i4", len(words))
         last = np.cumsum(lengths) - 1
         totals = np.cumsum(inside[last]) + before
@@ -92,22 +114,30 @@ class PrefixCounter:
         in_word = ~blank_characters(piece)
         return np.flatnonzero(in_word)[last] + 1, counts[np.cumsum(in_word)]
 
-    def prefixes(self, text: str) -> tuple[np.ndarray, np.ndarray]:
-        """Where each word or special string of the normal form ends, and the tokens of every prefix.
+    def prefixes(self, texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Where each word or special string of each normal form ends, and the tokens of every prefix.
 
         Item ``n`` of the second array belongs to the first ``n`` characters.
         """
+        sizes = accumulate(map(len, texts))
+        for _, group in groupby(zip(texts, sizes), lambda t: t[1] // GROUP):
+            pieces = [self.pieces(text) for text, _ in group]
+            words = [[split_words(p, BARE_WORDS) for p in ps[::2]] for ps in pieces]
+            self.inside.learn(set().union(*chain.from_iterable(words)))
+            yield from map(self._prefixes, pieces, words)
+
+    def _prefixes(self, pieces: list[str], words: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
         ends, counts, offset, total, start = [], [np.zeros(1, "i4")], 0, 0, 0
-        pieces = self.pieces(text)
         for k, piece in enumerate(pieces):
             if k % 2:
                 # Without its last character a special string is plain text, and joins the word before it.
-                cut = self._plain(pieces[k - 1] + piece[:-1], start)[1]
+                joined = pieces[k - 1] + piece[:-1]
+                cut = self._plain(joined, split_words(joined, BARE_WORDS), start)[1]
                 total += 1
                 word_ends, tokens = np.array([len(piece)]), np.append(cut[len(pieces[k - 1]):], total)
             else:
                 start = total
-                word_ends, tokens = self._plain(piece, total)
+                word_ends, tokens = self._plain(piece, words[k // 2], total)
                 total = int(tokens[-1]) if len(tokens) else total
             ends.append(word_ends + offset)
             counts.append(tokens)
@@ -174,7 +204,7 @@ def prefix_tokens(text: Column, vocabulary: str | None = None) -> Column:
 
     def count(texts: pa.Array) -> pa.Array:
         counter = _counter(vocabulary_path(vocabulary, VOCABULARY))
-        found = [counter.prefixes(text) for text in texts.to_pylist()]
+        found = list(counter.prefixes(texts.to_pylist()))
         ends, tokens, counts = [e for e, _ in found], [c[e] for e, c in found], [c for _, c in found]
         return pa.StructArray.from_arrays([_lists(v) for v in (ends, tokens, counts)], ["ends", "tokens", "counts"])
 

@@ -111,6 +111,29 @@ def test_automaton_on_random_words():
         assert automaton.prefix_counts(word.encode())[-1] == len(automaton.encode(word.encode()))
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_words_share_the_counts_of_a_common_start(name):
+    automaton = MergeAutomaton.load(os.path.join(os.environ["TOKENIZER_DIR"], name))
+    words = [b"unquestionabl", b"unquestionable", b"unquestionably", b"un", b"", b"question"]
+    expected = [automaton.prefix_counts(w) for w in words]
+    found = automaton.all_prefix_counts(words)
+    assert next(found) == expected[0]
+    automaton._steps.clear()
+    assert next(found) == expected[1]
+    assert len(automaton._steps) == 1
+    assert [list(c) for c in found] == expected[2:]
+
+
+def test_counts_stay_exact_when_known_words_are_dropped(monkeypatch):
+    exact = library("word_bpe_49k.json")
+    monkeypatch.setattr(token_counts, "MAX_KNOWN", 5)
+    monkeypatch.setattr(token_counts, "GROUP", 10)
+    counter = token_counts.PrefixCounter(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    texts = ["the budget", "the budgets", "", "they're élan", "the unquestionable budget"]
+    for text, (_, counts) in zip(texts, counter.prefixes(texts), strict=True):
+        assert counts.tolist() == [len(exact.encode(text[:n], add_special_tokens=False).ids) for n in range(len(text) + 1)]
+
+
 @pytest.mark.parametrize("partitions", [1, 3])
 def test_every_token_is_packed_once(docs, partitions):
     exact = library("byte_bpe_50k.json")
