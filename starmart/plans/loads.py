@@ -11,7 +11,7 @@ from starmart.plans.quality import (
     FLIGHT_TEXT_MAX_LENGTH,
     PRIMARY_KEYS,
     REFERENCES,
-    constraint_violations,
+    raw_constraint_violations,
 )
 from starmart.plans.warehouse import TravelWarehouse
 from starmart.sources.loads import append_by_name, full_refresh, observed_write, replace_tables, require_paths
@@ -43,7 +43,7 @@ def full_refresh_load(spark: SparkSession, source_dir: str) -> DataFrame:
         spark,
         f"{w.state_root}/raw",
         sources,
-        checks={"constraint_violations": constraint_violations(sources)},
+        checks={"constraint_violations": raw_constraint_violations(spark, source_dir)},
     )
     return audit
 

@@ -16,6 +16,7 @@ from starmart.operators.cleaning import clean_project
 from starmart.operators.drift import extract_changes
 from starmart.operators.history import current_versions
 from starmart.plans.warehouse import STAGING_COLUMNS, STAGING_TEXT, TravelWarehouse, staged_column
+from starmart.session import with_small_parts
 from starmart.sources.raw import RawTables
 
 # Accepted travel classes (exact, case-sensitive).
@@ -70,6 +71,8 @@ PRIMARY_KEYS = [
     ("hotel_bookings", ["trip_id"]),
 ]
 FLIGHT_TEXT_COLUMNS = ["flight_number", "aircraft_id", "flight_duration", "travel_class", "seat_number"]
+# Bytes of keys that one task counts: those of about a million bookings.
+KEY_PART_BYTES = 16 * 1024 * 1024
 
 
 def _grouped_null_counts(tables: dict[str, DataFrame], pairs: list[tuple[str, str]]) -> DataFrame:
@@ -258,7 +261,7 @@ def constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
 
 def raw_constraint_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Violation counts of the 28 declared constraints of the raw tables."""
-    return constraint_violations(_raw_tables(TravelWarehouse(spark, source_dir)))
+    return constraint_violations(_raw_tables(TravelWarehouse(with_small_parts(spark, KEY_PART_BYTES), source_dir)))
 
 
 # -- the full report ---------------------------------------------------------------

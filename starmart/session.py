@@ -61,6 +61,23 @@ def storage_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def with_small_parts(spark: SparkSession, part_bytes: int) -> SparkSession:
+    """A session with the settings of ``spark`` whose tasks get at most about ``part_bytes`` each.
+
+    This holds for the parts of a table that are read and for shuffled partitions that are joined.
+    A task that counts by a nearly unique key keeps every key it gets in memory, and Spark's usual
+    part of 128 MB can hold more than ten million of them.
+    """
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if session.conf.isModifiable(key):
+            session.conf.set(key, value)
+    to_bytes = spark.sparkContext._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    for key in ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes"):
+        session.conf.set(key, str(min(part_bytes, to_bytes(spark.conf.get(key)))))
+    return session
+
+
 # Target bytes of input per shuffle partition when sizing shuffles from the input.
 PARTITION_BYTES = 128 * 1024 * 1024
 

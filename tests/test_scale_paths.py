@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from starmart.operators import graph, joins
-from starmart.plans import changes, marts, reference_sql, reports, warehouse
+from starmart.plans import changes, marts, quality, reference_sql, reports, warehouse
 from starmart.plans.warehouse import TravelWarehouse
 from tests.oracle import assert_same, duck
 
@@ -71,3 +71,16 @@ def test_rows_and_amounts_are_conserved(spark, sf_medium):
     by_service = {r.service_type_name: (r.total_bookings, float(r.total_booking_amount))
                   for r in reports.bookings_by_service(spark, sf_medium).collect()}
     assert by_service == {"flight": (lines, line_amount), "hotel": (stays, stay_amount)}
+
+
+def test_declared_keys_are_counted_in_small_parts(spark, sf_medium, monkeypatch):
+    """A task keeps every key it gets in memory, so its part must not grow with the table."""
+    sizes = ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    given = [spark.conf.get(size) for size in sizes]
+    whole = quality.raw_constraint_violations(spark, sf_medium)
+    assert [int(whole.sparkSession.conf.get(size)) for size in sizes] == [quality.KEY_PART_BYTES] * 2
+    monkeypatch.setattr(quality, "KEY_PART_BYTES", 50_000)
+    parted = quality.raw_constraint_violations(spark, sf_medium)
+    assert parted.sparkSession.read.parquet(f"{sf_medium}/flight_bookings.parquet").rdd.getNumPartitions() > 8
+    assert sorted(parted.collect()) == sorted(whole.collect())
+    assert [spark.conf.get(size) for size in sizes] == given
