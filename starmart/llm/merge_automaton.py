@@ -16,7 +16,6 @@ from __future__ import annotations
 import json
 from collections.abc import Iterable, Iterator
 from itertools import count
-from os.path import commonprefix
 
 _NEVER = 1 << 60
 # Cells of the transition table kept at once; beyond that the table starts anew.
@@ -58,6 +57,18 @@ def read_vocabulary(path: str) -> tuple[dict[str, int], list, str, dict[str, int
     return model["vocab"], model["merges"], model.get("end_of_word_suffix") or "", special
 
 
+class _Before(dict):
+    """Token -> whether one certain token may follow it; -1 stands for the start of a word."""
+
+    __slots__ = ("automaton", "token")
+
+    def __init__(self, automaton: MergeAutomaton, token: int):
+        self.automaton, self.token = automaton, token
+
+    def __missing__(self, before: int) -> bool:
+        return self.automaton._learn(self, before)
+
+
 class MergeAutomaton:
     """``labels`` holds each token's bytes; ``special`` maps added strings to their ids."""
 
@@ -69,7 +80,10 @@ class MergeAutomaton:
         self._left, self._right, self._born = [-1] * size, [-1] * size, [-1] * size
         self._gadgets: dict[tuple[int, int], int] = {}
         self._cells: dict[tuple[int, int], bool] = {}
-        self._steps: dict[bytes, tuple[bytes, list[int], list[int]]] = {}
+        # The same cells by the token that follows, for the counts of prefixes.
+        self._befores: dict[int, _Before] = {}
+        self._learned = 0
+        self._steps: dict[bytes, tuple[bytes, list[tuple[int, int, _Before]], list[tuple[int, _Before]]]] = {}
         merged = {a + b for a, b in merges}
         arcs = {}
         for token, i in vocabulary.items():
@@ -152,16 +166,32 @@ class MergeAutomaton:
             state = token
         return path
 
-    def _step(self, text: bytes) -> tuple[bytes, list[int], list[int]]:
+    def _learn(self, befores: _Before, before: int) -> bool:
+        if self._learned >= MAX_CELLS:
+            for known in self._befores.values():
+                known.clear()
+            self._learned = 0
+        self._learned += 1
+        cell = befores[before] = before < 0 or self._connects(before, befores.token)
+        return cell
+
+    def _before(self, token: int) -> _Before:
+        known = self._befores.get(token)
+        if known is None:
+            known = self._befores[token] = _Before(self, token)
+        return known
+
+    def _step(self, text: bytes) -> tuple[bytes, list[tuple[int, int, _Before]], list[tuple[int, _Before]]]:
         """The longest end of ``text`` that starts some label, and the tokens that ``text`` may end with.
 
-        Longest tokens first; the second list is for a word that stops there.
+        Longest tokens first, each with its length in ``text`` and what it may follow; the second list is
+        for a word that stops there.
         """
         arcs = self._arcs
         start = next(k for k in range(len(text) + 1) if text[k:] in arcs or k == len(text))
         ends = [text[k:] for k in range(start, len(text))]
-        inside = [arcs[e] for e in ends if arcs.get(e, -1) >= 0]
-        closing = [arcs[e + WORD_END] for e in ends if arcs.get(e + WORD_END, -1) >= 0] if self.closes else []
+        inside = [(len(e), t, self._before(t)) for e in ends if (t := arcs.get(e, -1)) >= 0]
+        closing = [(len(e), self._before(t)) for e in ends if (t := arcs.get(e + WORD_END, -1)) >= 0] if self.closes else []
         if len(self._steps) >= MAX_STEPS:
             self._steps.clear()
         step = self._steps[text] = text[start:], inside, closing
@@ -180,37 +210,32 @@ class MergeAutomaton:
         A prefix has one last token only, found from the last tokens of shorter prefixes.  What a
         word shares with the one before it is not worked out again, so sorted words go fastest.
         """
-        sizes, closes, follows = [len(label) for label in self.labels], self.closes, self._follows
-        steps, cells = self._steps.get, self._cells.get
+        closes, steps = self.closes, self._steps.get
         last, counts, closed, tails = [-1], [0], [0], [b""]
         before = b""
         for word in words:
-            shared = len(commonprefix((before, word)))
-            for known in (last, counts, closed, tails):
-                del known[shared + 1:]
+            shared = 0
+            for a, b in zip(before, word):
+                if a != b:
+                    break
+                shared += 1
+            if shared < len(before):
+                del last[shared + 1:], counts[shared + 1:], closed[shared + 1:], tails[shared + 1:]
             tail = tails[-1]
             for end in range(shared + 1, len(word) + 1):
                 tail += word[end - 1:end]
                 tail, inside, closing = steps(tail) or self._step(tail)
-                for token in inside:
-                    at = end - sizes[token]
-                    if not at:
-                        break
-                    cell = cells((last[at], token))
-                    if cell or cell is None and follows(last[at], token):
+                for size, token, befores in inside:
+                    if befores[last[end - size]]:
                         break
                 last.append(token)
-                counts.append(counts[at] + 1)
+                counts.append(counts[end - size] + 1)
                 tails.append(tail)
                 if closes:
                     # The mark at the end of a word is part of its last token.
-                    for token in closing:
-                        at = end + 1 - sizes[token]
-                        if not at:
-                            break
-                        cell = cells((last[at], token))
-                        if cell or cell is None and follows(last[at], token):
+                    for size, befores in closing:
+                        if befores[last[end - size]]:
                             break
-                    closed.append(counts[at] + 1)
+                    closed.append(counts[end - size] + 1)
             before = word
             yield closed if closes else counts

@@ -42,15 +42,20 @@ class _Inside(dict):
     def __init__(self, automaton: MergeAutomaton):
         self.automaton = automaton
         self.characters = 0
+        self.recurring: set[str] = set()
 
     def learn(self, words: set[str]) -> None:
-        """Add ``words``; if too many are known by then, those of earlier calls go."""
+        """Add ``words``; if too many are known by then, those that came in one call only go."""
+        again = {w for w in words if w in self}
+        self.recurring |= again
         if self.characters > MAX_KNOWN:
-            kept = {w: self[w] for w in words if w in self}
+            if sum(map(len, self.recurring)) > MAX_KNOWN // 2:
+                self.recurring = again
+            kept = {w: self[w] for w in self.recurring}
             self.clear()
             self.update(kept)
             self.characters = sum(map(len, kept))
-        new = sorted(w for w in words if w not in self)
+        new = sorted(words - again)
         self.characters += sum(map(len, new))
         for word, counts in zip(new, self.automaton.all_prefix_counts(map(str.encode, new))):
             if word.isascii():
@@ -58,9 +63,11 @@ class _Inside(dict):
             else:
                 # Bytes from 0x80 to 0xBF continue a character.
                 counts = [n for n, following in zip(counts[1:], word.encode()[1:] + b" ") if following & 0xC0 != 0x80]
-            if word in _LONG_SUFFIXES:
-                counts[1] = sum(len(self.automaton.encode(c.encode())) for c in word[:2])
             self[word] = array("i", counts).tobytes()
+        for word in _LONG_SUFFIXES.intersection(new):
+            counts = array("i", self[word])
+            counts[1] = sum(len(self.automaton.encode(c.encode())) for c in word[:2])
+            self[word] = counts.tobytes()
 
     def __missing__(self, word: str) -> bytes:
         self.learn({word})
@@ -204,9 +211,16 @@ def prefix_tokens(text: Column, vocabulary: str | None = None) -> Column:
 
     def count(texts: pa.Array) -> pa.Array:
         counter = _counter(vocabulary_path(vocabulary, VOCABULARY))
-        found = list(counter.prefixes(texts.to_pylist()))
-        ends, tokens, counts = [e for e, _ in found], [c[e] for e, c in found], [c for _, c in found]
-        return pa.StructArray.from_arrays([_lists(v) for v in (ends, tokens, counts)], ["ends", "tokens", "counts"])
+        # Gathered in one piece, since the counts are the larger part of a worker's memory.
+        ends, tokens, counts, sizes = [], [], array("i"), []
+        for word_ends, found in counter.prefixes(texts.to_pylist()):
+            ends.append(word_ends)
+            tokens.append(found[word_ends])
+            counts.frombytes(found.view("u1"))
+            sizes.append(len(found))
+        offsets = pa.array(np.cumsum([0, *sizes]).astype("i4"))
+        every = pa.ListArray.from_arrays(offsets, pa.array(np.frombuffer(counts, "i4")))
+        return pa.StructArray.from_arrays([_lists(ends), _lists(tokens), every], ["ends", "tokens", "counts"])
 
     return F.arrow_udf(count, "ends array<int>, tokens array<int>, counts array<int>")(F.coalesce(text, F.lit("")))
 

@@ -134,6 +134,14 @@ def test_counts_stay_exact_when_known_words_are_dropped(monkeypatch):
         assert counts.tolist() == [len(exact.encode(text[:n], add_special_tokens=False).ids) for n in range(len(text) + 1)]
 
 
+def test_words_that_come_back_are_not_worked_out_again(monkeypatch):
+    monkeypatch.setattr(token_counts, "MAX_KNOWN", 20)
+    inside = token_counts.PrefixCounter(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")).inside
+    for words in ({"budget", "once"}, {"budget", "internationalisation"}, {"other"}):
+        inside.learn(words)
+    assert set(inside) == {"budget", "other"}
+
+
 @pytest.mark.parametrize("partitions", [1, 3])
 def test_every_token_is_packed_once(docs, partitions):
     exact = library("byte_bpe_50k.json")
